@@ -211,3 +211,37 @@ def version_as_of(events: DataFrame, history: DataFrame, at: str, key: str = "cu
         raise ValueError("cols must include valid_from and valid_to")
     joined = events.join(h, cond, "left")
     return joined.select(*events.columns, *[F.col(f"_v_{c}").alias(c) for c in cols])
+
+
+def subscription_as_of(events: DataFrame, clean_subs: DataFrame, date_col: str, id_col: str,
+                       key: str = "customer_id") -> DataFrame:
+    """For each event, the subscription of the same customer valid on ``date_col``
+    (``start_date <= date <= effective_end_date``; latest start, then largest id).
+
+    A range join bucketed by calendar month: each subscription is expanded into the months it
+    covers within the events' date range, and events join on (customer, month) with the range
+    as a residual condition. Candidates per event are the customer's subscriptions overlapping
+    that month, never all of a customer's subscriptions. Adds ``asof_subscription_id`` and
+    ``asof_plan_id`` (NULL when none is valid).
+    """
+    lo, hi = events.agg(F.min(date_col), F.max(date_col)).first()
+    s_cols = ["subscription_id", "plan_id", "start_date", "effective_end_date"]
+    if lo is None:
+        return events.select("*", F.lit(None).cast("long").alias("asof_subscription_id"),
+                             F.lit(None).cast("long").alias("asof_plan_id"))
+    lo_m, hi_m = lo.replace(day=1), hi
+    subs = (clean_subs.filter((F.col("start_date") <= F.col("effective_end_date"))
+                              & (F.col("start_date") <= F.lit(hi_m)) & (F.col("effective_end_date") >= F.lit(lo_m)))
+            .select(F.col(key).alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in s_cols],
+                    F.explode(F.sequence(F.trunc(F.greatest("start_date", F.lit(lo_m)), "month"),
+                                         F.trunc(F.least("effective_end_date", F.lit(hi_m)), "month"),
+                                         F.expr("interval 1 month"))).alias("_m")))
+    ev = events.withColumn("_em", F.trunc(date_col, "month"))
+    cond = ((F.col(key) == F.col("_k")) & (F.col("_em") == F.col("_m"))
+            & (F.col("_s_start_date") <= F.col(date_col)) & (F.col(date_col) <= F.col("_s_effective_end_date")))
+    j = ev.join(subs, cond, "left")
+    order = F.struct(F.col("_s_start_date").isNotNull(), "_s_start_date", "_s_subscription_id")
+    best = j.groupBy(id_col).agg(
+        F.max_by(F.struct(F.col("_s_subscription_id").alias("s"), F.col("_s_plan_id").alias("p")), order).alias("_b"))
+    return events.join(best, id_col, "left").select(
+        *events.columns, F.col("_b.s").alias("asof_subscription_id"), F.col("_b.p").alias("asof_plan_id"))
