@@ -51,10 +51,13 @@ def history_violations(hist: DataFrame, key: str = "customer_id") -> dict[str, i
             "empty_interval": int(row["empty"])}
 
 
-def snapshot_run(store: TableStore, src: SourceTables, run_no: int, as_of: dt.date,
+def snapshot_run(store: TableStore, src: SourceTables, run_no: int | None, as_of: dt.date,
                  run_ts: dt.datetime) -> DataFrame:
     """One snapshot run: merge the state at ``as_of`` into the latest history, write the new
-    version and its rejected keys, check the laws, then commit."""
+    version and its rejected keys, check the laws, then commit (as the next version when
+    ``run_no`` is None)."""
+    if run_no is None:
+        run_no = store.latest(HISTORY)[0] + 1
     state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of)
     previous = store.read(HISTORY)
     if previous is None:

@@ -30,7 +30,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is given so an empty result (no files) reads back as an empty table.
+    schema = df.schema
+    if partition_by:
+        schema = T.StructType([f for f in schema.fields if f.name not in partition_by]
+                              + [f for f in schema.fields if f.name in partition_by])
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -39,6 +39,25 @@ class Warehouse:
         self.run_ts = run_ts or next_midnight(as_of)
         self._history = history_df
 
+    @classmethod
+    def from_tables(cls, spark: SparkSession, tables, as_of: dt.date = AS_OF,
+                    run_ts: dt.datetime | None = None) -> "Warehouse":
+        """A warehouse over any object with the source tables as attributes (for example the
+        landing tables of a store)."""
+        w = cls.__new__(cls)
+        w.spark, w.src, w.as_of = spark, tables, as_of
+        w.run_ts = run_ts or next_midnight(as_of)
+        w._history = None
+        return w
+
+    def with_history(self, history_df: DataFrame) -> "Warehouse":
+        """The same warehouse with the customer dimension built from a stored history."""
+        return Warehouse.from_tables(self.spark, self.src, self.as_of, self.run_ts)._set_history(history_df)
+
+    def _set_history(self, history_df: DataFrame) -> "Warehouse":
+        self._history = history_df
+        return self
+
     # cleaning views
     @cached_property
     def stg_customers(self) -> DataFrame:
