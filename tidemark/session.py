@@ -8,6 +8,7 @@ folder is shared by all executors, so written tables survive the loss of any exe
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -80,3 +81,23 @@ def local_path(path: str) -> str | None:
     if "://" not in path:
         return os.path.abspath(path)
     return None
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, as ``--py-files`` would.
+
+    Jobs whose Python code runs on executors (the stateful stream functions) call this once per
+    application; the zipped package is distributed by Spark with the job's other files.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive_dir = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(archive_dir, "tidemark"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
