@@ -178,8 +178,8 @@ def plan_change_impact(changes: DataFrame, clean_bills: DataFrame, clean_custome
         last.select("customer_id", "change_date"), "customer_id")
     before = F.col("billing_period_start") < F.col("change_date")
     sides = bills.groupBy("customer_id").agg(
-        F.avg(F.when(before, F.col("amount_due"))).alias("before"),
-        F.avg(F.when(~before, F.col("amount_due"))).alias("after"))
+        F.avg(F.when(before, F.col("amount_due").cast("double"))).alias("before"),
+        F.avg(F.when(~before, F.col("amount_due").cast("double"))).alias("after"))
     status = clean_customers_df.select("customer_id", "customer_status")
     per = (last.join(sides, "customer_id", "left").join(status, "customer_id", "left")
            .join(churn_dates(clean_subs), "customer_id", "left"))
@@ -287,7 +287,7 @@ def revenue_at_risk(clean_customers_df: DataFrame, clean_bills: DataFrame, clean
     tiers = last_billed_tier(clean_bills, clean_subs, clean_plans_df).filter(F.col("plan_tier") == tier)
     cohort = clean_customers_df.filter(churned_flag()).select("customer_id").join(tiers, "customer_id")
     monthly = (clean_bills.join(cohort.select("customer_id"), "customer_id", "left_semi")
-               .groupBy("customer_id").agg(F.avg("amount_due").alias("monthly")))
+               .groupBy("customer_id").agg(F.avg(F.col("amount_due").cast("double")).alias("monthly")))
     members = cohort.join(monthly, "customer_id", "left")
     out = members.agg(F.count(F.lit(1)).alias("cohort_customers"),
                       (F.coalesce(F.sum("monthly"), F.lit(0)).cast("double") * 12).alias("annual_revenue"))

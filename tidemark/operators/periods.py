@@ -61,4 +61,5 @@ def usage_gaps(clean_subs: DataFrame, clean_usage_df: DataFrame, first_monday: d
     weeks = expected_weeks(clean_subs, first_monday, last_monday)
     seen = (clean_usage_df.select("subscription_id", F.date_trunc("week", "usage_date").cast("date").alias("week_start"))
             .distinct())
-    return weeks.join(seen, ["subscription_id", "week_start"], "left_anti")
+    return weeks.join(seen, ["subscription_id", "week_start"], "left_anti").select(
+        "subscription_id", "customer_id", "week_start")
