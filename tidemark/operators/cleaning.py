@@ -32,7 +32,7 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     others = [c for c in df.columns if c != key]
     rank = F.struct(F.col(order).isNotNull(), F.col(order))
     picked = df.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_row"))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
+    return picked.select(key, "_row.*")
 
 
 def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.frames import empty_like
 from tidemark.functions import customer_segment
 from tidemark.operators.cleaning import (
     clean_customer_columns, clean_plans, clean_subscriptions, current_customer_rows, drop_null_keys,
 )
-from tidemark.operators.joins import small_side
+from tidemark.operators.joins import dimension
 
 STATE_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "gender", "city", "country", "age_group",
@@ -54,7 +55,7 @@ def customer_state(customers: DataFrame, subs: DataFrame, plans: DataFrame, as_o
         current_customer_rows(drop_null_keys(customers, ["customer_id"]),
                               before=dt.datetime.combine(day + dt.timedelta(days=1), dt.time())),
         day)
-    catalogue = small_side(clean_plans(plans).select("plan_id", "plan_name", "plan_tier"))
+    catalogue = dimension(clean_plans(plans).select("plan_id", "plan_name", "plan_tier"))
     order = Window.partitionBy("customer_id").orderBy(F.col("start_date").asc_nulls_last(), "subscription_id")
     active = (active_subscriptions(subs, day)
               .select("customer_id", "subscription_id", "plan_id", "start_date")
@@ -80,7 +81,8 @@ def history_schema(state_schema: T.StructType) -> T.StructType:
 
 def empty_history(state: DataFrame) -> DataFrame:
     """An empty history table for states shaped like ``state``."""
-    return state.sparkSession.createDataFrame([], history_schema(state.schema))
+    extra = T.StructType([T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())])
+    return empty_like(state, extra)
 
 
 @dataclass
@@ -119,40 +121,37 @@ def scd2_merge(history: DataFrame, state: DataFrame, run_ts: dt.datetime, key: s
         check_run_time(history, run_ts)
     state_cols = state.columns
     hist_cols = state_cols + ["valid_from", "valid_to"]
-    ts = F.lit(run_ts).cast("timestamp_ntz")
-
-    grouped = state.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
-                                     F.first(F.struct(*state_cols)).alias("_new"))
-    opened = history.filter(F.col("valid_to").isNull()).select(key, F.struct(*hist_cols).alias("_old"))
-    closed = history.filter(F.col("valid_to").isNotNull()).select(*hist_cols)
-
-    j = opened.join(grouped, key, "full")
-    has_old = F.col("_old").isNotNull()
-    rejected = F.coalesce(F.col("_n") > 1, F.lit(False))
-    has_new = F.coalesce(F.col("_n") == 1, F.lit(False))
-    same = F.lit(True)
-    for c in check_cols:
-        same = same & F.col("_old")[c].eqNullSafe(F.col("_new")[c])
-    keep_old = has_old & (rejected | (has_new & same) | (~has_new & F.lit(not close_missing)))
-    close_old = has_old & ~rejected & ((has_new & ~same) | (~has_new & F.lit(close_missing)))
-    insert_new = has_new & (~has_old | ~same)
-
-    def old_row(valid_to):
-        return F.struct(*[F.col("_old")[c].alias(c) for c in state_cols],
-                        F.col("_old")["valid_from"].alias("valid_from"), valid_to.alias("valid_to"))
-
-    new_row = F.struct(*[F.col("_new")[c].alias(c) for c in state_cols],
-                       ts.alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    outputs = F.array(
-        F.when(keep_old, old_row(F.col("_old")["valid_to"])),
-        F.when(close_old, old_row(ts)),
-        F.when(insert_new, new_row),
-    )
-    changed = (j.select(F.explode(F.filter(outputs, lambda r: r.isNotNull())).alias("r"))
-               .select(*[F.col("r")[c].alias(c) for c in hist_cols]))
+    ts = f"TIMESTAMP_NTZ '{run_ts:%Y-%m-%d %H:%M:%S.%f}'"
+
+    def q(c: str) -> str:
+        return f"`{c}`"
+
+    def row(prefix: str, valid_from: str, valid_to: str) -> str:
+        fields = ", ".join(f"'{c}', {prefix}.{q(c)}" for c in state_cols)
+        return f"named_struct({fields}, 'valid_from', {valid_from}, 'valid_to', {valid_to})"
+
+    grouped = state.groupBy(key).agg(
+        F.expr("count(1)").alias("_n"),
+        F.expr(f"first(struct({', '.join(q(c) for c in state_cols)}))").alias("_new"))
+    opened = history.where("valid_to IS NULL").selectExpr(
+        q(key), f"struct({', '.join(q(c) for c in hist_cols)}) AS _old")
+    closed = history.where("valid_to IS NOT NULL").selectExpr(*[q(c) for c in hist_cols])
+
+    has_old, has_new = "(_old IS NOT NULL)", "coalesce(_n = 1, false)"
+    rejected = "coalesce(_n > 1, false)"
+    same = "(" + " AND ".join(f"_old.{q(c)} <=> _new.{q(c)}" for c in check_cols) + ")"
+    close_flag = "true" if close_missing else "false"
+    keep_old = f"{has_old} AND ({rejected} OR ({has_new} AND {same}) OR (NOT {has_new} AND NOT {close_flag}))"
+    close_old = f"{has_old} AND NOT {rejected} AND (({has_new} AND NOT {same}) OR (NOT {has_new} AND {close_flag}))"
+    insert_new = f"{has_new} AND (NOT {has_old} OR NOT {same})"
+    outputs = (f"filter(array("
+               f"CASE WHEN {keep_old} THEN {row('_old', '_old.valid_from', '_old.valid_to')} END, "
+               f"CASE WHEN {close_old} THEN {row('_old', '_old.valid_from', ts)} END, "
+               f"CASE WHEN {insert_new} THEN {row('_new', ts, 'CAST(NULL AS TIMESTAMP_NTZ)')} END"
+               f"), r -> r IS NOT NULL)")
+    changed = opened.join(grouped, key, "full").selectExpr(f"explode({outputs}) AS r").selectExpr("r.*")
     next_history = closed.unionByName(changed)
-    rejected_keys = grouped.filter(F.col("_n") > 1).select(key, F.col("_n").alias("state_rows"),
-                                                            ts.alias("run_ts"))
+    rejected_keys = grouped.where("_n > 1").selectExpr(q(key), "_n AS state_rows", f"{ts} AS run_ts")
     return MergeResult(next_history, rejected_keys)
 
 
@@ -175,7 +174,7 @@ def previous_plan_history(subs: DataFrame, plans: DataFrame, as_of: dt.date | st
     Two ``max_by`` aggregations (latest subscription, then latest among the rest) instead of a
     window, so a customer with very many subscriptions is combined map-side.
     """
-    catalogue = small_side(clean_plans(plans).select("plan_id", "plan_name"))
+    catalogue = dimension(clean_plans(plans).select("plan_id", "plan_name"))
     s = clean_subscriptions(subs, as_of).select("customer_id", "subscription_id", "plan_id", "start_date")
     order = F.struct(F.col("start_date").isNotNull(), "start_date", "subscription_id")
     last = s.groupBy("customer_id").agg(

@@ -1,20 +1,18 @@
-"""Join helpers: size-checked broadcast and interval (as-of) lookups."""
+"""Join helpers.
+
+Dimension tables (the plan catalogue, fee ranks) are joined without a broadcast hint: Spark's
+planner broadcasts a side whose estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+and adaptive execution re-checks the real size after each shuffle, so a catalogue that grows
+past the threshold falls back to a shuffle join instead of being shipped to every executor.
+Only tables whose size is bounded by construction (the calendar built from two dates) are
+hinted explicitly.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Row bound under which a dimension side may be shipped to every executor.
-BROADCAST_MAX_ROWS = 100_000
-
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned unchanged, so
-    Catalyst and adaptive execution choose a shuffle join for it instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension side of a join; broadcast is left to the planner's size check."""
     return df

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.frames import literal_rows
 from tidemark.operators import quality
 from tidemark.plans import history_jobs, load_jobs
 from tidemark.plans.storage import TableStore, read_if_exists
@@ -123,13 +124,13 @@ class StepLog:
         return {r["step"]: r["detail"] for r in rows if r["status"] == "done"}
 
     def record(self, run_date: dt.date, step: str, status: str, detail: str) -> None:
-        self.spark.createDataFrame([(run_date, step, status, detail)], STEP_SCHEMA).coalesce(1) \
+        literal_rows(self.spark, [(run_date, step, status, detail)], STEP_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.path)
 
     def report(self, run_date: dt.date) -> DataFrame:
         df = read_if_exists(self.spark, self.path, STEP_SCHEMA)
         if df is None:
-            return self.spark.createDataFrame([], STEP_SCHEMA)
+            return literal_rows(self.spark, [], STEP_SCHEMA)
         return df.filter(F.col("run_date") == F.lit(run_date))
 
 

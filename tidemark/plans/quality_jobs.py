@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import cleaning, loads, quality
 from tidemark.plans.storage import write_table
-from tidemark.plans.warehouse import AS_OF, Warehouse
+from tidemark.plans.warehouse import warehouse_for
 from tidemark.session import new_work_dir
 from tidemark.sources import SourceTables
 
@@ -78,5 +78,5 @@ def staging_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 33 warehouse tests with failure counts."""
-    w = Warehouse(spark, source_dir, AS_OF)
+    w = warehouse_for(spark, source_dir)
     return quality.run_tests(w.tables(), quality.warehouse_test_suite())

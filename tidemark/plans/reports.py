@@ -6,16 +6,14 @@ DataFrame; nothing runs until the caller acts on it.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import analytics
-from tidemark.plans.warehouse import AS_OF, Warehouse
+from tidemark.plans.warehouse import AS_OF, Warehouse, warehouse_for
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir, AS_OF)
+    return warehouse_for(spark, source_dir)
 
 
 def plan_performance(spark: SparkSession, source_dir: str) -> DataFrame:

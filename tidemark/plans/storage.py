@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.frames import literal_rows
+
 LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.LongType()),
@@ -59,7 +61,7 @@ class TableStore:
 
     def log(self) -> DataFrame:
         df = read_if_exists(self.spark, self.log_path, LOG_SCHEMA)
-        return self.spark.createDataFrame([], LOG_SCHEMA) if df is None else df
+        return literal_rows(self.spark, [], LOG_SCHEMA) if df is None else df
 
     def latest(self, table: str) -> tuple[int, str | None]:
         """Version number and location of the latest committed version of ``table``."""
@@ -79,7 +81,7 @@ class TableStore:
     def commit(self, table: str, version: int, location: str) -> None:
         """Make a staged version the one readers see (one appended log row)."""
         row = [(table, int(version), location, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        literal_rows(self.spark, row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def publish(self, table: str, df: DataFrame, version: int | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.plans.storage import write_table
-from tidemark.plans.warehouse import AS_OF, Warehouse
+from tidemark.plans.warehouse import Warehouse, warehouse_for
 from tidemark.session import new_work_dir
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir, AS_OF)
+    return warehouse_for(spark, source_dir)
 
 
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -134,3 +134,24 @@ class Warehouse:
             "fact_service_usage": self.fact_service_usage,
             "fact_billing_events": self.fact_billing_events,
         }
+
+
+_PLANS: dict[tuple, Warehouse] = {}
+
+
+def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
+    """The warehouse model graph of a source folder, built once per application.
+
+    Only the lazy plans are shared between jobs (no rows are cached), which saves rebuilding
+    the same model graph for every report. Jobs that must see files added since the first
+    call use ``Warehouse`` directly or call ``forget_plans``.
+    """
+    key = (spark.sparkContext.applicationId, source_dir, as_of)
+    if key not in _PLANS:
+        _PLANS[key] = Warehouse(spark, source_dir, as_of)
+    return _PLANS[key]
+
+
+def forget_plans() -> None:
+    """Drop all shared model graphs (for example after source files changed)."""
+    _PLANS.clear()

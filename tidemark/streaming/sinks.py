@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.frames import literal_rows
 from tidemark.plans.storage import read_if_exists
 
 
@@ -30,7 +31,7 @@ def latest_versions(spark: SparkSession, path: str, schema: T.StructType, keys:
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
     df = read_if_exists(spark, path, full)
     if df is None:
-        return spark.createDataFrame([], schema).drop(*([active_col] if active_col else []))
+        return literal_rows(spark, [], schema).drop(*([active_col] if active_col else []))
     cols = [c for c in schema.names if c not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch").alias("_r"))
     out = latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
