@@ -55,9 +55,12 @@ def plan_performance(fact_bills: DataFrame, dim_plan: DataFrame, dim_cust: DataF
     them and billed and collected revenue; each bill's plan comes from the fact."""
     plans = dimension(dim_plan.select("plan_key", "plan_id", "plan_name", "plan_tier"))
     cust = dim_cust.select("customer_key", "customer_id", "customer_status")
-    rows = fact_bills.select("plan_key", "customer_key", "amount_due", "amount_paid").join(cust, "customer_key")
-    per_customer = rows.groupBy("plan_key", "customer_id").agg(
-        F.sum("amount_due").alias("due"), F.sum("amount_paid").alias("paid"),
+    # Bills are summed per (plan, customer version) before the customer lookup, so the join
+    # sees customer grain, not bill grain.
+    per_key = fact_bills.groupBy("plan_key", "customer_key").agg(
+        F.sum("amount_due").alias("due"), F.sum("amount_paid").alias("paid"))
+    per_customer = per_key.join(cust, "customer_key").groupBy("plan_key", "customer_id").agg(
+        F.sum("due").alias("due"), F.sum("paid").alias("paid"),
         F.max(churned_flag().cast("int")).alias("churned"))
     per_plan = per_customer.groupBy("plan_key").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("churned").alias("churned_customers"),
@@ -203,16 +206,19 @@ def late_payment_rates(clean_bills: DataFrame, clean_customers_df: DataFrame, cl
     group and by plan type."""
     plans = dimension(clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_type"))
     subs = clean_subs.select(F.col("subscription_id").alias("_sid"), F.col("plan_id").alias("_spid"))
-    base = (clean_bills.select("customer_id", "subscription_id", "days_to_payment", "is_overdue")
-            .join(clean_customers_df.select("customer_id", "age_group"), "customer_id", "left")
+    # Bills are counted per (customer, subscription) first; the lookups then join that grain.
+    pairs = clean_bills.groupBy("customer_id", "subscription_id").agg(
+        F.count(F.lit(1)).alias("_bills"),
+        F.count_if(F.coalesce(F.col("days_to_payment") > 14, F.lit(False))).alias("_late"),
+        F.count_if("is_overdue").alias("_overdue"))
+    base = (pairs.join(clean_customers_df.select("customer_id", "age_group"), "customer_id", "left")
             .join(subs, F.col("subscription_id") == F.col("_sid"), "left")
             .join(plans, F.col("_spid") == F.col("_pid"), "left"))
     out = _dimension_rates(
         base, [("all", F.lit(None).cast("string")), ("age_group", F.col("age_group")),
                ("plan_type", F.col("plan_type"))],
         "grouping", "value",
-        {"bills": F.lit(1), "late_bills": F.coalesce(F.col("days_to_payment") > 14, F.lit(False)).cast("int"),
-         "overdue_bills": F.col("is_overdue").cast("int")})
+        {"bills": F.col("_bills"), "late_bills": F.col("_late"), "overdue_bills": F.col("_overdue")})
     return out.select("grouping", "value", F.col("bills").cast("long"), F.col("late_bills").cast("long"),
                       _ratio("late_bills", "bills").alias("late_rate"),
                       F.col("overdue_bills").cast("long"), _ratio("overdue_bills", "bills").alias("overdue_rate"))
@@ -239,10 +245,12 @@ def ticket_churn(clean_customers_df: DataFrame, clean_subs: DataFrame, tickets:
     """Churn rate by number of tickets (0, 1, 2, 3+) in the ``days`` days up to the churn date
     (churned customers) or the report date."""
     ref = _reference_dates(clean_customers_df, clean_subs, _date(as_of))
-    t = tickets.select("customer_id", "created_date").join(ref.select("customer_id", "ref_date"), "customer_id")
+    # Tickets per customer and day first, so a customer with many tickets joins few rows.
+    daily = tickets.groupBy("customer_id", "created_date").agg(F.count(F.lit(1)).alias("_c"))
+    t = daily.join(ref.select("customer_id", "ref_date"), "customer_id")
     in_window = t.filter((F.col("created_date") <= F.col("ref_date"))
                          & (F.col("created_date") >= F.date_sub("ref_date", days - 1)))
-    counts = in_window.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = in_window.groupBy("customer_id").agg(F.sum("_c").alias("n"))
     per = ref.join(counts, "customer_id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     bucket = F.when(n >= 3, "3+").otherwise(n.cast("string"))

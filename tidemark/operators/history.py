@@ -240,7 +240,11 @@ def subscription_as_of(events: DataFrame, clean_subs: DataFrame, date_col: str,
             & (F.col("_s_start_date") <= F.col(date_col)) & (F.col(date_col) <= F.col("_s_effective_end_date")))
     j = ev.join(subs, cond, "left")
     order = F.struct(F.col("_s_start_date").isNotNull(), "_s_start_date", "_s_subscription_id")
+    # Candidates are grouped back to one row per event, carrying the event's own columns, so
+    # the events are not joined a second time.
+    others = [c for c in events.columns if c != id_col]
     best = j.groupBy(id_col).agg(
+        *[F.first(c).alias(c) for c in others],
         F.max_by(F.struct(F.col("_s_subscription_id").alias("s"), F.col("_s_plan_id").alias("p")), order).alias("_b"))
-    return events.join(best, id_col, "left").select(
-        *events.columns, F.col("_b.s").alias("asof_subscription_id"), F.col("_b.p").alias("asof_plan_id"))
+    return best.select(*events.columns, F.col("_b.s").alias("asof_subscription_id"),
+                       F.col("_b.p").alias("asof_plan_id"))
