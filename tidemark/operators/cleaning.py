@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
@@ -26,13 +26,12 @@ def _date(d: dt.date | str) -> dt.date:
 def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value, NULL ranking lowest.
 
-    Rows equal in key and order must be copies. Implemented as ``max_by`` over a struct of all
-    columns, which Spark aggregates partially on each executor before the shuffle.
+    Rows equal in key and order must be copies. A ``row_number() = 1`` filter over the key:
+    Spark keeps only the first row per key in each partition before the shuffle (window group
+    limit), and columns a caller never reads are pruned from the scan.
     """
-    others = [c for c in df.columns if c != key]
-    rank = F.struct(F.col(order).isNotNull(), F.col(order))
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_row"))
-    return picked.select(key, "_row.*")
+    w = Window.partitionBy(key).orderBy(F.col(order).desc_nulls_last())
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
