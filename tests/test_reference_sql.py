@@ -63,6 +63,7 @@ CASES = {
     "land_source_tables": (load_jobs.land_source_tables, R.LAND_SOURCE_TABLES_SQL),
     "plan_catalogue_refresh": (load_jobs.plan_catalogue_refresh, R.PLAN_CATALOGUE_REFRESH_SQL),
     "soft_delete_churned": (load_jobs.soft_delete_churned, R.SOFT_DELETE_CHURNED_SQL),
+    "source_contract_validation": (quality_jobs.source_contract_validation, R.SOURCE_CONTRACT_VALIDATION_SQL),
 }
 
 

@@ -52,23 +52,30 @@ def history_violations(hist: DataFrame, key: str = "customer_id") -> dict[str, i
 
 
 def snapshot_run(store: TableStore, src: SourceTables, run_no: int | None, as_of: dt.date,
-                 run_ts: dt.datetime) -> DataFrame:
+                 run_ts: dt.datetime, previous: DataFrame | None = None,
+                 previous_run_ts: dt.datetime | None = None) -> DataFrame:
     """One snapshot run: merge the state at ``as_of`` into the latest history, write the new
-    version and its rejected keys, check the laws, then commit (as the next version when
-    ``run_no`` is None)."""
+    version and its rejected keys, check the laws, then commit both with one log row each
+    (as the next version when ``run_no`` is None).
+
+    A caller that just wrote the previous version passes it (and its run time) to skip
+    reading the log and re-checking the run time against the stored history.
+    """
     if run_no is None:
         run_no = store.latest(HISTORY)[0] + 1
     state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of)
-    previous = store.read(HISTORY)
+    if previous is None:
+        previous = store.read(HISTORY)
     if previous is None:
         previous = history.empty_history(state)
-    result = history.scd2_merge(previous, state, run_ts)
+    known_order = previous_run_ts is not None and previous_run_ts < run_ts
+    result = history.scd2_merge(previous, state, run_ts, validate=not known_order)
     location, written = store.stage(HISTORY, result.history)
     bad = {k: v for k, v in history_violations(written).items() if v}
     if bad:
         raise ValueError(f"history run {run_no} breaks its laws: {bad}; not published")
-    store.publish(REJECTED, result.rejected, version=run_no)
-    store.commit(HISTORY, run_no, location)
+    rejected_location, _ = store.stage(REJECTED, result.rejected)
+    store.commit_many([(REJECTED, run_no, rejected_location), (HISTORY, run_no, location)])
     return written
 
 
@@ -80,12 +87,16 @@ def run_history(spark: SparkSession, source_dir: str, root: str, dates: list[dt.
     """
     store = TableStore(spark, root)
     src = SourceTables(spark, source_dir)
-    done, _ = store.latest(HISTORY)
+    done, location = store.latest(HISTORY)
+    current = None if location is None else spark.read.parquet(location)
+    last_ts = next_midnight(dates[done - 1]) if 0 < done <= len(dates) else None
     for run_no, day in enumerate(dates, start=1):
         if run_no <= done:
             continue
-        snapshot_run(store, src, run_no, day, next_midnight(day))
-    return store.read(HISTORY)
+        run_ts = next_midnight(day)
+        current = snapshot_run(store, src, run_no, day, run_ts, current, last_ts)
+        last_ts = run_ts
+    return current if current is not None else store.read(HISTORY)
 
 
 def customer_history_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:

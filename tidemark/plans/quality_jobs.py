@@ -20,17 +20,19 @@ LANDING_RUN_TS = dt.datetime(2024, 7, 31)
 
 
 def validate_sources(src: SourceTables, out_dir: str | None = None) -> DataFrame:
-    """Violations per table, rule and column; with ``out_dir``, violating rows are written to
-    ``quarantine/<table>`` with the rules they break and clean rows to ``passed/<table>``."""
+    """Violations per table, rule and column. With ``out_dir`` every row is written once to
+    ``<out_dir>/<table>``, partitioned by ``outcome``: ``outcome=quarantine`` holds violating
+    rows with the rules they break, ``outcome=passed`` the rows passed on; the counts are then
+    taken from what was written."""
     tables = {n: src.read(n) for n in schemas.SOURCE_SCHEMAS}
     counts = []
     for name, df in tables.items():
         flagged, checked = quality.contract_flags(name, df, tables)
         if out_dir is not None:
-            flagged = write_table(flagged, f"{out_dir}/flagged/{name}")
-            write_table(flagged.filter(F.size("_rules") > 0).withColumnRenamed("_rules", "broken_rules"),
-                        f"{out_dir}/quarantine/{name}")
-            write_table(flagged.filter(F.size("_rules") == 0).drop("_rules"), f"{out_dir}/passed/{name}")
+            outcome = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("passed")
+            staged = flagged.withColumnRenamed("_rules", "broken_rules").withColumn("outcome", outcome)
+            flagged = write_table(staged, f"{out_dir}/{name}", ["outcome"]).withColumnRenamed(
+                "broken_rules", "_rules")
         counts.append(quality.contract_counts(name, flagged, checked))
     out = counts[0]
     for c in counts[1:]:

@@ -755,3 +755,34 @@ SELECT c.customer_id,
        CASE WHEN e.customer_id IS NOT NULL THEN TIMESTAMP '2024-07-31 00:00:00' ELSE c.updated_at END AS updated_at,
        e.customer_id IS NOT NULL AS changed
 FROM c LEFT JOIN ended e USING (customer_id)"""
+
+
+def _contract_sql() -> str:
+    from tidemark import schemas
+
+    checked = {k: v for k, v in schemas.ACCEPTED_VALUES.items() if k != ("billing_events", "payment_method")}
+    parts = []
+    for table, pk in schemas.PRIMARY_KEYS.items():
+        def count(rule: str, col: str, cond: str) -> str:
+            return (f"SELECT '{table}' AS table_name, '{rule}' AS rule, '{col}' AS column_name, "
+                    f"count_if({cond}) AS violations FROM {table}")
+        parts.append(count("primary_key", pk, f"{pk} IS NULL OR {pk} IN (SELECT {pk} FROM {table} "
+                                              f"WHERE {pk} IS NOT NULL GROUP BY {pk} HAVING count(*) > 1)"))
+        parts += [count("not_null", c, f"{c} IS NULL") for c in schemas.NOT_NULL[table]]
+        parts += [count("max_length", c, f"coalesce(length({c}) > {n}, false)")
+                  for c, n in schemas.MAX_LENGTHS.get(table, {}).items()]
+        for (t, c), values in checked.items():
+            if t == table:
+                listed = ", ".join(f"'{v}'" for v in values)
+                parts.append(count("accepted_values", c, f"{c} IS NOT NULL AND {c} NOT IN ({listed})"))
+        for (t, c), (lo, hi) in schemas.RANGES.items():
+            if t == table:
+                parts.append(count("range", c, f"{c} IS NOT NULL AND {c} NOT BETWEEN {lo} AND {hi}"))
+        for child, c, parent, field in schemas.FOREIGN_KEYS:
+            if child == table:
+                parts.append(count("foreign_key", c, f"{c} IS NOT NULL AND {c} NOT IN "
+                                                     f"(SELECT {field} FROM {parent} WHERE {field} IS NOT NULL)"))
+    return "\nUNION ALL\n".join(parts)
+
+
+SOURCE_CONTRACT_VALIDATION_SQL = _contract_sql()

@@ -80,8 +80,13 @@ class TableStore:
 
     def commit(self, table: str, version: int, location: str) -> None:
         """Make a staged version the one readers see (one appended log row)."""
-        row = [(table, int(version), location, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        literal_rows(self.spark, row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commit_many([(table, version, location)])
+
+    def commit_many(self, versions: list[tuple[str, int, str]]) -> None:
+        """Make several staged versions visible together, with one appended log file."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(t, int(v), loc, now) for t, v, loc in versions]
+        literal_rows(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
     def publish(self, table: str, df: DataFrame, version: int | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
