@@ -6,8 +6,8 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
 from tidemark.plans import (
-    alert_jobs, cohort_jobs, feature_jobs, history_jobs, load_jobs, quality_jobs, reference_sql as R, reports,
-    tables,
+    alert_jobs, cohort_jobs, feature_jobs, history_jobs, load_jobs, pipeline, quality_jobs, reference_sql as R,
+    reports, tables,
 )
 
 CASES = {
@@ -64,6 +64,9 @@ CASES = {
     "plan_catalogue_refresh": (load_jobs.plan_catalogue_refresh, R.PLAN_CATALOGUE_REFRESH_SQL),
     "soft_delete_churned": (load_jobs.soft_delete_churned, R.SOFT_DELETE_CHURNED_SQL),
     "source_contract_validation": (quality_jobs.source_contract_validation, R.SOURCE_CONTRACT_VALIDATION_SQL),
+    "warehouse_tests": (quality_jobs.warehouse_tests, R.WAREHOUSE_TESTS_SQL),
+    "warehouse_build": (pipeline.warehouse_build, R.WAREHOUSE_BUILD_SQL),
+    "customer_history_snapshot": (history_jobs.customer_history_snapshot, R.CUSTOMER_HISTORY_SNAPSHOT_SQL),
 }
 
 

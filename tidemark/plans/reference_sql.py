@@ -786,3 +786,80 @@ def _contract_sql() -> str:
 
 
 SOURCE_CONTRACT_VALIDATION_SQL = _contract_sql()
+
+
+def _test_sql(model: str, kind: str, col: str, values: tuple, parent: str | None, parent_col: str | None) -> str:
+    if kind == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {col} FROM {model} WHERE {col} IS NOT NULL "
+                    f"GROUP BY {col} HAVING count(*) > 1) t)")
+    elif kind == "not_null":
+        failures = f"(SELECT count_if({col} IS NULL) FROM {model})"
+    elif kind == "accepted_values":
+        listed = ", ".join(f"'{v}'" for v in values)
+        failures = f"(SELECT count(DISTINCT {col}) FROM {model} WHERE {col} IS NOT NULL AND {col} NOT IN ({listed}))"
+    elif kind == "non_negative":
+        failures = f"(SELECT count_if({col} < 0) FROM {model})"
+    elif kind == "date_range":
+        lo, hi = values
+        failures = f"(SELECT count_if({col} NOT BETWEEN DATE '{lo}' AND DATE '{hi}') FROM {model})"
+    else:
+        failures = (f"(SELECT count(*) FROM {model} WHERE {col} IS NOT NULL AND {col} NOT IN "
+                    f"(SELECT {parent_col} FROM {parent} WHERE {parent_col} IS NOT NULL))")
+    return f"SELECT '{model}' AS model, '{kind}' AS test_name, '{col}' AS column_name, {failures} AS failures"
+
+
+def _tests_cte() -> str:
+    from tidemark.operators.quality import warehouse_test_suite
+
+    rows = [_test_sql(t.model, t.kind, t.column, t.values, t.parent, t.parent_column) for t in warehouse_test_suite()]
+    return "test_results AS (\n" + "\nUNION ALL\n".join(rows) + "\n)"
+
+
+WAREHOUSE_TESTS_SQL = _with(_tests_cte(), """
+SELECT model, test_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM test_results""")
+
+WAREHOUSE_BUILD_SQL = _with(_tests_cte() + """,
+row_counts AS (
+    SELECT 'stg_customers' AS table_name, count(*) AS rows FROM stg_customers
+    UNION ALL SELECT 'stg_service_plans', count(*) FROM stg_service_plans
+    UNION ALL SELECT 'stg_subscriptions', count(*) FROM stg_subscriptions
+    UNION ALL SELECT 'stg_service_usage', count(*) FROM stg_service_usage
+    UNION ALL SELECT 'stg_billing_events', count(*) FROM stg_billing_events
+    UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+    UNION ALL SELECT 'dim_service_plan', count(*) FROM dim_service_plan
+    UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+    UNION ALL SELECT 'fact_service_usage', count(*) FROM fact_service_usage
+    UNION ALL SELECT 'fact_billing_events', count(*) FROM fact_billing_events
+)""", """
+SELECT r.table_name, r.rows,
+       CAST((SELECT count(*) FROM test_results t WHERE t.model = r.table_name AND t.failures > 0) AS BIGINT)
+           AS failed_tests,
+       (SELECT count(*) FROM test_results WHERE failures > 0) = 0 AS published
+FROM row_counts r""")
+
+_HISTORY_COLUMNS = ("customer_id, first_name, last_name, email, gender, city, country, age_group, registration_date, "
+                    "customer_status, current_plan_name, plan_start_date, previous_plan_name, customer_segment")
+
+CUSTOMER_HISTORY_SNAPSHOT_SQL = _with(_state("state_0331", "2024-03-31") + """,
+run1 AS (
+    SELECT * FROM state_0331
+    WHERE customer_id IN (SELECT customer_id FROM state_0331 GROUP BY customer_id HAVING count(*) = 1)
+),
+counts2 AS (SELECT customer_id, count(*) AS n FROM state_0731 GROUP BY customer_id),
+run2 AS (SELECT s.* FROM state_0731 s JOIN counts2 c USING (customer_id) WHERE c.n = 1),
+changed AS (
+    SELECT a.customer_id FROM run1 a JOIN run2 b USING (customer_id)
+    WHERE NOT (a.customer_status IS NOT DISTINCT FROM b.customer_status AND a.city IS NOT DISTINCT FROM b.city
+               AND a.email IS NOT DISTINCT FROM b.email
+               AND a.current_plan_name IS NOT DISTINCT FROM b.current_plan_name)
+)""", f"""
+SELECT {_HISTORY_COLUMNS}, TIMESTAMP '2024-04-01 00:00:00' AS valid_from,
+       CASE WHEN customer_id IN (SELECT customer_id FROM changed)
+              OR customer_id NOT IN (SELECT customer_id FROM counts2)
+            THEN TIMESTAMP '2024-08-01 00:00:00' END AS valid_to
+FROM run1
+UNION ALL
+SELECT {_HISTORY_COLUMNS}, TIMESTAMP '2024-08-01 00:00:00', CAST(NULL AS TIMESTAMP)
+FROM run2
+WHERE customer_id NOT IN (SELECT customer_id FROM run1) OR customer_id IN (SELECT customer_id FROM changed)""")
