@@ -137,8 +137,7 @@ def test_backfill_resumes_and_matches_fresh_run(spark):
     # Replaying a run with the same state changes nothing.
     src = SourceTables(spark, folder)
     last = customer_state(src.customers, src.subscriptions, src.plans, dates[-1])
-    from tidemark.plans.storage import TableStore
-    hist = TableStore(spark, root).read(history_jobs.HISTORY)
+    hist = history_jobs.HistoryStore(spark, root).history()
     again = scd2_merge(hist, last, dt.datetime(2024, 8, 2), validate=False).history
     assert key(as_dicts(again)) == key(as_dicts(hist))
 

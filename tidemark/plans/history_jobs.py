@@ -1,9 +1,9 @@
 """Customer history jobs: snapshot runs, a resumable monthly backfill, type 1 overwrite and
 point-in-time lookups.
 
-History lives in a ``TableStore``: every run writes a new version, checks it and only then
-logs it, so a stopped backfill resumes after its last logged run and readers never see a
-version that failed its checks.
+History lives in a ``HistoryStore``: every run writes only the versions it opened or closed,
+checks them and only then logs the run, so a stopped backfill resumes after its last logged
+run and readers never see a run that failed its checks.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning, history
-from tidemark.plans.storage import TableStore
+from tidemark.plans.storage import TableStore, read_if_exists
 from tidemark.plans.warehouse import AS_OF, next_midnight
 from tidemark.session import new_work_dir
 from tidemark.sources import SourceTables
@@ -32,71 +33,125 @@ def month_ends(year: int, first_month: int, last_month: int) -> list[dt.date]:
     return [dt.date(year, m, calendar.monthrange(year, m)[1]) for m in range(first_month, last_month + 1)]
 
 
-def history_violations(hist: DataFrame, key: str = "customer_id") -> dict[str, int]:
-    """Counts of keys breaking the history laws: more than one open version, overlapping
-    versions, or an interval that ends at or before it starts. A key has at most one version
-    per run, so the window per key is bounded by the number of runs."""
-    w = Window.partitionBy(key).orderBy("valid_from")
-    marked = hist.select(
-        key, "valid_from", "valid_to",
-        F.lead("valid_from").over(w).alias("_next_from"))
-    row = marked.agg(
+class HistoryStore:
+    """Customer history kept as append-only run folders below ``root``.
+
+    Run k writes one folder ``runs/run=k`` partitioned by ``segment``: ``closed`` holds the
+    versions run k closed, ``open`` the open versions after run k. Closed versions never change,
+    so the history after run k is the closed segments of runs ``base..k`` plus the open segment
+    of run k, and each run writes only what it changed (customer-sized, not history-sized). A
+    rewrite of old versions (type 1 overwrite) writes a compacted run that becomes the new
+    ``base``. The run log (a ``TableStore``) records the committed run and its base; folders of
+    runs that failed before their commit are ignored and overwritten by the retry.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = TableStore(spark, root)
+
+    def latest(self) -> tuple[int, int]:
+        """The last committed run and the first run its history reads (0, 0 before any run)."""
+        run, base = self.log.latest(HISTORY)
+        return (run, int(base)) if base is not None else (0, 0)
+
+    def _runs(self) -> DataFrame | None:
+        return read_if_exists(self.spark, f"{self.root}/runs")
+
+    def _segments(self, run: int, base: int, closed: bool) -> DataFrame | None:
+        df = self._runs()
+        if df is None or run == 0:
+            return None
+        keep = (F.col("segment") == "open") & (F.col("run") == run)
+        if closed:
+            keep = keep | ((F.col("segment") == "closed") & F.col("run").between(base, run))
+        return df.filter(keep).drop("run", "segment")
+
+    def history(self) -> DataFrame | None:
+        run, base = self.latest()
+        return self._segments(run, base, closed=True)
+
+    def open_versions(self) -> DataFrame | None:
+        run, base = self.latest()
+        return self._segments(run, base, closed=False)
+
+    def write_run(self, run: int, rows: DataFrame) -> DataFrame:
+        """Write one run's rows (open and newly closed versions) and return what was written."""
+        path = f"{self.root}/runs/run={run}"
+        segment = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        rows.withColumn("segment", segment).write.mode("overwrite").partitionBy("segment").parquet(path)
+        return self.spark.read.schema(rows.schema.add("segment", "string")).parquet(path).drop("segment")
+
+    def commit(self, run: int, base: int, rejected_location: str) -> None:
+        self.log.commit_many([(REJECTED, run, rejected_location), (HISTORY, run, str(base))])
+
+
+def run_violations(written: DataFrame, key: str = "customer_id") -> dict[str, int]:
+    """Law checks on the rows one run wrote: at most one open version per key, and every
+    version it closed ends after it starts. Together with a run time after every open start,
+    these keep a key's versions from overlapping."""
+    row = written.agg(
         F.count_if(F.col("valid_to").isNull()).alias("open_rows"),
         F.countDistinct(F.when(F.col("valid_to").isNull(), F.col(key))).alias("open_keys"),
-        F.count_if(F.col("_next_from").isNotNull()
-                   & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("_next_from")))).alias("overlaps"),
         F.count_if(F.col("valid_to").isNotNull() & (F.col("valid_to") <= F.col("valid_from"))).alias("empty"),
     ).first()
-    return {"multiple_open": int(row["open_rows"] - row["open_keys"]), "overlapping": int(row["overlaps"]),
-            "empty_interval": int(row["empty"])}
+    return {"multiple_open": int(row["open_rows"] - row["open_keys"]), "empty_interval": int(row["empty"])}
 
 
-def snapshot_run(store: TableStore, src: SourceTables, run_no: int | None, as_of: dt.date,
-                 run_ts: dt.datetime, previous: DataFrame | None = None,
+def snapshot_run(hs: HistoryStore, src: SourceTables, run_no: int | None, as_of: dt.date,
+                 run_ts: dt.datetime, open_prev: DataFrame | None = None,
                  previous_run_ts: dt.datetime | None = None) -> DataFrame:
-    """One snapshot run: merge the state at ``as_of`` into the latest history, write the new
-    version and its rejected keys, check the laws, then commit both with one log row each
-    (as the next version when ``run_no`` is None).
-
-    A caller that just wrote the previous version passes it (and its run time) to skip
-    reading the log and re-checking the run time against the stored history.
+    """One snapshot run: merge the state at ``as_of`` into the open versions, write the run's
+    rows and its rejected keys, check the laws, then commit both with one log file (as the
+    next run when ``run_no`` is None). Returns the open versions after the run.
+
+    The state is persisted for the run (memory and disk), so the history and the rejected
+    keys are computed from one evaluation of it. A caller that just wrote the previous run
+    passes its open versions and run time, which skips reading the log and re-checking the
+    run time against stored versions.
     """
+    last, base = hs.latest()
     if run_no is None:
-        run_no = store.latest(HISTORY)[0] + 1
-    state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of)
-    if previous is None:
-        previous = store.read(HISTORY)
-    if previous is None:
-        previous = history.empty_history(state)
-    known_order = previous_run_ts is not None and previous_run_ts < run_ts
-    result = history.scd2_merge(previous, state, run_ts, validate=not known_order)
-    location, written = store.stage(HISTORY, result.history)
-    bad = {k: v for k, v in history_violations(written).items() if v}
-    if bad:
-        raise ValueError(f"history run {run_no} breaks its laws: {bad}; not published")
-    rejected_location, _ = store.stage(REJECTED, result.rejected)
-    store.commit_many([(REJECTED, run_no, rejected_location), (HISTORY, run_no, location)])
-    return written
+        run_no = last + 1
+    state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        if open_prev is None:
+            open_prev = hs.open_versions()
+        if open_prev is None:
+            open_prev = history.empty_history(state)
+        known_order = previous_run_ts is not None and previous_run_ts < run_ts
+        result = history.scd2_merge(open_prev, state, run_ts, validate=not known_order)
+        written = hs.write_run(run_no, result.history)
+        bad = {k: v for k, v in run_violations(written).items() if v}
+        if bad:
+            raise ValueError(f"history run {run_no} breaks its laws: {bad}; not published")
+        rejected_location, _ = hs.log.stage(REJECTED, result.rejected)
+        hs.commit(run_no, base or run_no, rejected_location)
+    finally:
+        state.unpersist()
+    return written.filter(F.col("valid_to").isNull())
 
 
 def run_history(spark: SparkSession, source_dir: str, root: str, dates: list[dt.date]) -> DataFrame:
     """Apply snapshot runs at ``dates`` in order, resuming after the last committed run.
 
-    Run k uses the state at ``dates[k-1]`` and runs at midnight after it. Each run reads the
-    previous version back from storage, which also cuts the lineage between runs.
+    Run k uses the state at ``dates[k-1]`` and runs at midnight after it. Each run merges into
+    the open versions the previous run wrote, read back from storage, which also cuts the
+    lineage between runs.
     """
-    store = TableStore(spark, root)
+    hs = HistoryStore(spark, root)
     src = SourceTables(spark, source_dir)
-    done, location = store.latest(HISTORY)
-    current = None if location is None else spark.read.parquet(location)
+    done, _ = hs.latest()
+    current = None
     last_ts = next_midnight(dates[done - 1]) if 0 < done <= len(dates) else None
     for run_no, day in enumerate(dates, start=1):
         if run_no <= done:
             continue
         run_ts = next_midnight(day)
-        current = snapshot_run(store, src, run_no, day, run_ts, current, last_ts)
+        current = snapshot_run(hs, src, run_no, day, run_ts, current, last_ts)
         last_ts = run_ts
-    return current if current is not None else store.read(HISTORY)
+    return hs.history()
 
 
 def customer_history_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,8 +176,12 @@ def customer_scd1_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     hist = run_history(spark, source_dir, root, backfill_dates())
     current = cleaning.clean_customers(SourceTables(spark, source_dir).customers, AS_OF)
     rewritten = history.scd1_overwrite(hist, current, ["email", "city"])
-    store = TableStore(spark, root)
-    written = store.publish(HISTORY, rewritten)
+    hs = HistoryStore(spark, root)
+    run, _ = hs.latest()
+    # Old versions change, so the rewrite is a compacted run that becomes the new base.
+    written = hs.write_run(run + 1, rewritten)
+    rejected_location, _ = hs.log.stage(REJECTED, rewritten.limit(0).select("customer_id"))
+    hs.commit(run + 1, run + 1, rejected_location)
     return written.select("customer_id", "valid_from", "valid_to", "email", "city")
 
 

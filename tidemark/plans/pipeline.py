@@ -181,11 +181,11 @@ def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date
 
     as_of = run_date - dt.timedelta(days=1)
     w = Warehouse.from_tables(spark, landed, as_of, next_midnight(as_of))
+    history_store = history_jobs.HistoryStore(spark, f"{root}/history")
     step("history_snapshot", lambda: history_jobs.snapshot_run(
-        TableStore(spark, f"{root}/history"), landed, None, as_of, next_midnight(as_of)).count())
+        history_store, landed, None, as_of, next_midnight(as_of)).count())
     step("warehouse_build", lambda: [r.asDict() for r in build_and_publish(
-        w.with_history(TableStore(spark, f"{root}/history").read(history_jobs.HISTORY)),
-        TableStore(spark, f"{root}/warehouse")).collect()])
+        w.with_history(history_store.history()), TableStore(spark, f"{root}/warehouse")).collect()])
     return steps.report(run_date)
 
 
