@@ -180,3 +180,14 @@ def test_version_as_of_brute_force(spark):
         assert len(match) <= 1
         want = match[0]["valid_from"] if match else None
         assert got[b.billing_id].valid_from == want
+
+
+def test_rejected_keys_are_written_beside_the_run(spark):
+    folder = data_dir("sf0.01")
+    root = new_work_dir(spark, "test-history")
+    history_jobs.run_history(spark, folder, root, history_jobs.SNAPSHOT_DATES)
+    src = SourceTables(spark, folder)
+    state = customer_state(src.customers, src.subscriptions, src.plans, history_jobs.SNAPSHOT_DATES[1])
+    want = sorted((r.customer_id, r["count"]) for r in state.groupBy("customer_id").count().filter("count > 1").collect())
+    got = sorted((r.customer_id, r.state_rows) for r in history_jobs.HistoryStore(spark, root).rejected(2).collect())
+    assert got == want and want

@@ -11,7 +11,6 @@ from __future__ import annotations
 import calendar
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +21,6 @@ from tidemark.session import new_work_dir
 from tidemark.sources import SourceTables
 
 HISTORY = "customer_history"
-REJECTED = "customer_history_rejected"
 
 # The two snapshot runs of the history demonstration: end of March, end of July.
 SNAPSHOT_DATES = [dt.date(2024, 3, 31), dt.date(2024, 7, 31)]
@@ -37,7 +35,8 @@ class HistoryStore:
     """Customer history kept as append-only run folders below ``root``.
 
     Run k writes one folder ``runs/run=k`` partitioned by ``segment``: ``closed`` holds the
-    versions run k closed, ``open`` the open versions after run k. Closed versions never change,
+    versions run k closed, ``open`` the open versions after run k and ``rejected`` the keys the
+    run left out (with their number of state rows). Closed versions never change,
     so the history after run k is the closed segments of runs ``base..k`` plus the open segment
     of run k, and each run writes only what it changed (customer-sized, not history-sized). A
     rewrite of old versions (type 1 overwrite) writes a compacted run that becomes the new
@@ -65,7 +64,15 @@ class HistoryStore:
         keep = (F.col("segment") == "open") & (F.col("run") == run)
         if closed:
             keep = keep | ((F.col("segment") == "closed") & F.col("run").between(base, run))
-        return df.filter(keep).drop("run", "segment")
+        return df.filter(keep).drop("run", "segment", "state_rows")
+
+    def rejected(self, run: int) -> DataFrame | None:
+        """Keys run ``run`` rejected, with their number of state rows."""
+        df = self._runs()
+        if df is None:
+            return None
+        return df.filter((F.col("segment") == "rejected") & (F.col("run") == run)).select(
+            "customer_id", "state_rows", F.col("valid_from").alias("run_ts"))
 
     def history(self) -> DataFrame | None:
         run, base = self.latest()
@@ -75,15 +82,25 @@ class HistoryStore:
         run, base = self.latest()
         return self._segments(run, base, closed=False)
 
-    def write_run(self, run: int, rows: DataFrame) -> DataFrame:
-        """Write one run's rows (open and newly closed versions) and return what was written."""
+    def write_run(self, run: int, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+        """Write one run's rows (open and newly closed versions) and its rejected keys in one
+        job, and return the versions written."""
         path = f"{self.root}/runs/run={run}"
         segment = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
-        rows.withColumn("segment", segment).write.mode("overwrite").partitionBy("segment").parquet(path)
-        return self.spark.read.schema(rows.schema.add("segment", "string")).parquet(path).drop("segment")
-
-    def commit(self, run: int, base: int, rejected_location: str) -> None:
-        self.log.commit_many([(REJECTED, run, rejected_location), (HISTORY, run, str(base))])
+        out = rows.withColumn("state_rows", F.lit(None).cast("long")).withColumn("segment", segment)
+        if rejected is not None:
+            side = rejected.select(
+                *[F.col(f.name) if f.name == "customer_id" else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in rows.schema.fields if f.name not in ("valid_from", "valid_to")],
+                F.col("run_ts").alias("valid_from"), F.lit(None).cast("timestamp_ntz").alias("valid_to"),
+                F.col("state_rows").cast("long").alias("state_rows"), F.lit("rejected").alias("segment"))
+            out = out.unionByName(side)
+        out.write.mode("overwrite").partitionBy("segment").parquet(path)
+        written = self.spark.read.schema(out.schema).parquet(path)
+        return written.filter(F.col("segment") != "rejected").drop("segment", "state_rows")
+
+    def commit(self, run: int, base: int) -> None:
+        self.log.commit(HISTORY, run, str(base))
 
 
 def run_violations(written: DataFrame, key: str = "customer_id") -> dict[str, int]:
@@ -105,31 +122,26 @@ def snapshot_run(hs: HistoryStore, src: SourceTables, run_no: int | None, as_of:
     rows and its rejected keys, check the laws, then commit both with one log file (as the
     next run when ``run_no`` is None). Returns the open versions after the run.
 
-    The state is persisted for the run (memory and disk), so the history and the rejected
-    keys are computed from one evaluation of it. A caller that just wrote the previous run
-    passes its open versions and run time, which skips reading the log and re-checking the
-    run time against stored versions.
+    The history rows and the rejected keys come from one plan written by one job, so the
+    state is evaluated once. A caller that just wrote the previous run passes its open versions
+    and run time, which skips reading the log and re-checking the run time against stored
+    versions.
     """
     last, base = hs.latest()
     if run_no is None:
         run_no = last + 1
-    state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
-        if open_prev is None:
-            open_prev = hs.open_versions()
-        if open_prev is None:
-            open_prev = history.empty_history(state)
-        known_order = previous_run_ts is not None and previous_run_ts < run_ts
-        result = history.scd2_merge(open_prev, state, run_ts, validate=not known_order)
-        written = hs.write_run(run_no, result.history)
-        bad = {k: v for k, v in run_violations(written).items() if v}
-        if bad:
-            raise ValueError(f"history run {run_no} breaks its laws: {bad}; not published")
-        rejected_location, _ = hs.log.stage(REJECTED, result.rejected)
-        hs.commit(run_no, base or run_no, rejected_location)
-    finally:
-        state.unpersist()
+    state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of)
+    if open_prev is None:
+        open_prev = hs.open_versions()
+    if open_prev is None:
+        open_prev = history.empty_history(state)
+    known_order = previous_run_ts is not None and previous_run_ts < run_ts
+    result = history.scd2_merge(open_prev, state, run_ts, validate=not known_order)
+    written = hs.write_run(run_no, result.history, result.rejected)
+    bad = {k: v for k, v in run_violations(written).items() if v}
+    if bad:
+        raise ValueError(f"history run {run_no} breaks its laws: {bad}; not published")
+    hs.commit(run_no, base or run_no)
     return written.filter(F.col("valid_to").isNull())
 
 
@@ -180,8 +192,7 @@ def customer_scd1_overwrite(spark: SparkSession, source_dir: str) -> DataFrame:
     run, _ = hs.latest()
     # Old versions change, so the rewrite is a compacted run that becomes the new base.
     written = hs.write_run(run + 1, rewritten)
-    rejected_location, _ = hs.log.stage(REJECTED, rewritten.limit(0).select("customer_id"))
-    hs.commit(run + 1, run + 1, rejected_location)
+    hs.commit(run + 1, run + 1)
     return written.select("customer_id", "valid_from", "valid_to", "email", "city")
 
 
