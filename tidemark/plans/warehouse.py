@@ -120,6 +120,16 @@ class Warehouse:
         return star.fact_rejects(self.stg_service_usage, self.stg_billing_events, self.stg_subscriptions,
                                  self.dim_customer, self.dim_service_plan, self.dim_date)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Publish the cleaning models and dimensions as temporary views of this session (the
+        cleaning models are views, not stored tables), so SQL users can query them by name."""
+        names = []
+        for name in ("stg_customers", "stg_service_plans", "stg_subscriptions", "stg_service_usage",
+                     "stg_billing_events", "dim_date", "dim_service_plan", "dim_customer"):
+            getattr(self, name).createOrReplaceTempView(prefix + name)
+            names.append(prefix + name)
+        return names
+
     def tables(self) -> dict[str, DataFrame]:
         """The ten built tables, in dependency order."""
         return {
