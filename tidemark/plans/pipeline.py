@@ -153,8 +153,7 @@ def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date
         detail = action()
         steps.record(run_date, name, "done", str(detail))
 
-    step("load_customers", lambda: load_jobs.load_customers(spark, source_dir, landing, since, run_ts)[1]
-         .first().asDict())
+    step("load_customers", lambda: load_jobs.load_customers(spark, source_dir, landing, since, run_ts)[1])
     step("load_plans", lambda: load_jobs.refresh_plans(spark, source_dir, landing, run_ts).count())
     step("load_subscriptions", lambda: load_jobs.append_created(
         spark, source_dir, landing, "stg_subscriptions", "customer_subscriptions", "subscription_id", since,

@@ -90,9 +90,9 @@ def start_downgrade_stream(spark: SparkSession, source_dir: str, clean_plans_df:
                            output: str, files_per_batch: int = 1, available_now: bool = True):
     """Start the downgrade alert stream over Parquet subscription files arriving in ``source_dir``."""
     ship_package(spark)
-    plans = F.broadcast(clean_plans_df.select("plan_id", "monthly_fee").join(fee_ranks(clean_plans_df), "monthly_fee")
-                        .select(F.col("plan_id").alias("_p"), (F.col("monthly_fee") * 100).cast("long").alias("fee_cents"),
-                                "fee_rank"))
+    plans = (clean_plans_df.select("plan_id", "monthly_fee").join(fee_ranks(clean_plans_df), "monthly_fee")
+             .select(F.col("plan_id").alias("_p"), (F.col("monthly_fee") * 100).cast("long").alias("fee_cents"),
+                     "fee_rank"))
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["customer_subscriptions"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     rows = (stream.filter(F.col("subscription_id").isNotNull())

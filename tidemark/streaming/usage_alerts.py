@@ -119,8 +119,7 @@ def alert_input(stream: DataFrame, clean_subs: DataFrame, clean_plans_df: DataFr
     tables), with exact integer data (thousandths of a GB) and limit (hundredths)."""
     subs = clean_subs.select(F.col("subscription_id").alias("_sid"), F.col("customer_id").alias("_cid"),
                              F.col("plan_id").alias("_pid"))
-    plans = F.broadcast(clean_plans_df.filter(F.col("data_limit_gb") > 0)
-                        .select(F.col("plan_id").alias("_p"), "data_limit_gb"))
+    plans = clean_plans_df.filter(F.col("data_limit_gb") > 0).select(F.col("plan_id").alias("_p"), "data_limit_gb")
     rows = (stream.filter(F.col("usage_id").isNotNull() & F.col("customer_id").isNotNull()
                           & F.col("usage_date").isNotNull())
             .withColumn("_event", F.col("usage_date").cast("timestamp"))
