@@ -1,4 +1,4 @@
-"""Text normalisation expressions."""
+"""Text normalisation expressions over column names, each one Spark SQL expression."""
 
 from __future__ import annotations
 
@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def _q(name: str) -> str:
+    return f"`{name}`"
 
 
-def trim_spaces(c: Column | str) -> Column:
+def trim_spaces(c: str) -> Column:
     """Remove leading and trailing space characters only; tabs and other white space stay."""
-    return F.trim(_col(c))
+    return F.expr(f"trim({_q(c)})")
 
 
-def initcap_words(c: Column | str) -> Column:
+def initcap_words(c: str) -> Column:
     """Upper-case the first letter of every word and lower-case the rest.
 
     A word starts at the beginning of the text or after any character that is not a letter
@@ -23,12 +23,11 @@ def initcap_words(c: Column | str) -> Column:
     trimming is done. The text is split after each separator (keeping it), each piece is
     capitalised and the pieces are joined again, all inside the JVM.
     """
-    pieces = F.split(F.lower(_col(c)), r"(?<=[^\p{L}\p{N}])")
-    capitalised = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substr(p, F.lit(2))))
-    return F.array_join(capitalised, "")
+    return F.expr(f"array_join(transform(split(lower({_q(c)}), '(?<=[^\\\\p{{L}}\\\\p{{N}}])'), "
+                  f"p -> concat(upper(substring(p, 1, 1)), substring(p, 2))), '')")
 
 
-def capitalize_first(c: Column | str) -> Column:
+def capitalize_first(c: str) -> Column:
     """Strip edge white space, upper-case the first character and lower-case the rest."""
-    stripped = F.regexp_replace(_col(c), r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
-    return F.concat(F.upper(F.substring(stripped, 1, 1)), F.lower(F.substr(stripped, F.lit(2))))
+    stripped = f"regexp_replace({_q(c)}, '(?U)^[\\\\s\\\\x1c-\\\\x1f]+|[\\\\s\\\\x1c-\\\\x1f]+$', '')"
+    return F.expr(f"concat(upper(substring({stripped}, 1, 1)), lower(substring({stripped}, 2)))")

@@ -67,7 +67,7 @@ def customer_state(customers: DataFrame, subs: DataFrame, plans: DataFrame, as_o
     joined = profile.join(active, "customer_id", "left")
     return joined.select(
         *[c for c in STATE_COLUMNS if c != "customer_segment"],
-        customer_segment(F.col("customer_status"), F.col("plan_tier")).alias("customer_segment"),
+        customer_segment("customer_status", "plan_tier").alias("customer_segment"),
     )
 
 
