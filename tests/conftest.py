@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import duckdb
@@ -80,4 +80,4 @@ def assert_same_rows(spark_df, duck_rows, columns=None, rel_tol: float = 1e-9):
     assert not unexpected, f"{len(unexpected)} unexpected rows, e.g. {unexpected[:3]}; missing e.g. {missing[:3]}"
 
 
-__all__ = ["assert_same_rows", "data_dir", "duck_for", "date"]
+__all__ = ["assert_same_rows", "data_dir", "duck_for"]

@@ -7,8 +7,6 @@ import datetime as dt
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from tests.conftest import data_dir
 from tidemark.operators import cleaning
 from tidemark.operators.history import CHECK_COLUMNS, customer_state, empty_history, scd1_overwrite, scd2_merge

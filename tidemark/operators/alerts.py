@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.joins import dimension
 
-ALERT_COLUMNS = ["subscription_id", "customer_id", "month", "usage_id", "usage_date", "cumulative_gb",
-                 "data_limit_gb"]
-
-
 def alert_rows(clean_usage_df: DataFrame, clean_subs: DataFrame, clean_plans_df: DataFrame) -> DataFrame:
     """Usage rows of subscriptions whose plan has a positive data limit, with the
     subscription's customer, the plan's limit and the calendar month."""

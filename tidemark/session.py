@@ -71,18 +71,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/tidemark/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file system path of a ``file:`` URI, or None for other schemes."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" not in path:
-        return os.path.abspath(path)
-    return None
-
-
 _SHIPPED: set[str] = set()
 
 
