@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.repeated_passages import remove_repeated_passages
+from tidemark.llm.sharding import shuffled_shards
+from tidemark.llm.tokenizer_quality import judge_texts
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +17,22 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies, over two-word shingles, and whether it stays."""
     return near_duplicate_groups(spark, documents(spark, folder), words=2)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, tokeniser measures and the quality verdict of every document."""
+    return judge_texts(spark, documents(spark, folder), carry=["doc_id"]).select("doc_id", "verdict.*")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 40 shuffled shards whose row counts differ by one at most."""
+    sized = documents(spark, folder).selectExpr(
+        "doc_id", "cast(coalesce(octet_length(text), 0) + 16 as long) as size", "crc32(coalesce(text, '')) as text_crc32")
+    return shuffled_shards(spark, sized, 40).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' as law", "shard", "slot", "cast(null as int) as grown_shard")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur again anywhere."""
+    return remove_repeated_passages(spark, documents(spark, folder).select("doc_id", "text")).selectExpr(
+        "doc_id", "stripped.n_bytes", "stripped.n_removed", "stripped.n_spans", "sha2(stripped.kept, 256) as kept_sha256")

@@ -23,7 +23,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Ar
     for batch in batches:
         data, borders = column_bytes(batch.column(1))
         for lo, hi in row_groups(borders):
-            hashes, splits = word_hashes(data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo], lower=True)
+            hashes, splits, _ = word_hashes(data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo], lower=True)
             yield batch.column(0)[lo:hi], *shingles(hashes, splits, words)
 
 

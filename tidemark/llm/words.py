@@ -70,8 +70,8 @@ def row_groups(borders: np.ndarray, most: int = BLOCK) -> Iterator[tuple[int, in
         row = end
 
 
-def word_hashes(data: np.ndarray, borders: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, in order, and the number of words before each row border.
+def word_hashes(data: np.ndarray, borders: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word, in order, the number of words before each row border, and each word's first byte.
 
     The bytes are worked through in blocks that end at a word's end, so memory stays bounded by the
     block, the longest word and eight bytes a word.
@@ -94,7 +94,7 @@ def word_hashes(data: np.ndarray, borders: np.ndarray, lower: bool = False) -> t
         firsts.append(starts + at)
         at = end
     starts = np.concatenate(firsts)
-    return np.concatenate(hashes), np.searchsorted(starts, borders)
+    return np.concatenate(hashes), np.searchsorted(starts, borders), starts
 
 
 def shingles(hashes: np.ndarray, splits: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
