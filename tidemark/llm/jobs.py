@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.llm.decontamination import find_benchmark_passages
 from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.pieces import with_text, with_tokens
 from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.sharding import shuffled_shards
 from tidemark.llm.tokenizer_quality import judge_texts
@@ -36,3 +38,15 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that occur again anywhere."""
     return remove_repeated_passages(spark, documents(spark, folder).select("doc_id", "text")).selectExpr(
         "doc_id", "stripped.n_bytes", "stripped.n_removed", "stripped.n_spans", "sha2(stripped.kept, 256) as kept_sha256")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item, the place and the similarity."""
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return find_benchmark_passages(spark, documents(spark, folder).select("doc_id", "text"), benchmark).selectExpr("doc_id", "inline(leaks)")
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its very text."""
+    tokens = with_tokens(spark, documents(spark, folder).select("doc_id", "text"))
+    return with_text(spark, tokens).selectExpr("doc_id", "size(token_ids) as n_tokens", "token_ids", "decoded <=> text as exact")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.components import components, written
 from tidemark.llm.superminhash import band_keys, signatures
-from tidemark.llm.words import column_bytes, mix, row_groups, shingles, word_hashes
+from tidemark.llm.words import LOWER, column_bytes, mix, row_groups, shingles, word_hashes
 from tidemark.session import ship_package
 
 SLOTS, BANDS, WIDTH = 163, 32, 5
@@ -23,7 +23,7 @@ def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.Ar
     for batch in batches:
         data, borders = column_bytes(batch.column(1))
         for lo, hi in row_groups(borders):
-            hashes, splits, _ = word_hashes(data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo], lower=True)
+            hashes, splits, _ = word_hashes(data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo], LOWER)
             yield batch.column(0)[lo:hi], *shingles(hashes, splits, words)
 
 

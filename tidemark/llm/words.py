@@ -20,6 +20,9 @@ IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Lower case, and a space for every ASCII character that is no letter or digit.
+PLAIN = np.where(np.isin(np.arange(256), np.frombuffer(b"0123456789abcdefghijklmnopqrstuvwxyz", np.uint8)[None])
+                 | (np.arange(256) > 127) | ((np.arange(256) >= 65) & (np.arange(256) < 91)), LOWER, 0x20).astype(np.uint8)
 
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -70,10 +73,10 @@ def row_groups(borders: np.ndarray, most: int = BLOCK) -> Iterator[tuple[int, in
         row = end
 
 
-def word_hashes(data: np.ndarray, borders: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, borders: np.ndarray, table: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word, in order, the number of words before each row border, and each word's first byte.
 
-    The bytes are worked through in blocks that end at a word's end, so memory stays bounded by the
+    ``table`` maps each byte before words are told apart. The bytes are worked through in blocks that end at a word's end, so memory stays bounded by the
     block, the longest word and eight bytes a word.
     """
     hashes, firsts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
@@ -82,9 +85,9 @@ def word_hashes(data: np.ndarray, borders: np.ndarray, lower: bool = False) -> t
     breaks[borders] = True
     while at < len(data):
         end = min(at + BLOCK, len(data))
-        while end < len(data) and not (IS_SPACE[data[end]] or breaks[end]):
+        while end < len(data) and not (IS_SPACE[data[end]] or breaks[end]):  # a word stays whole
             end += 1
-        part = LOWER[data[at:end]] if lower else data[at:end]
+        part = data[at:end] if table is None else table[data[at:end]]
         solid = np.zeros(len(part) + 2, bool)
         solid[1:-1] = ~IS_SPACE[part]
         starts = np.flatnonzero(solid[1:-1] & (~solid[:-2] | breaks[at:end]))
