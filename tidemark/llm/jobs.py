@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.llm.decontamination import find_benchmark_passages
+from tidemark.llm.language import identify_languages
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.pieces import with_text, with_tokens
 from tidemark.llm.repeated_passages import remove_repeated_passages
+from tidemark.llm.repeated_sentences import repeated_paragraphs
 from tidemark.llm.sharding import shuffled_shards
 from tidemark.llm.tokenizer_quality import judge_texts
 
@@ -50,3 +52,15 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its very text."""
     tokens = with_tokens(spark, documents(spark, folder).select("doc_id", "text"))
     return with_text(spark, tokens).selectExpr("doc_id", "size(token_ids) as n_tokens", "token_ids", "decoded <=> text as exact")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from learning."""
+    docs = documents(spark, folder).withColumn("held_out", F.expr("coalesce(crc32(cast(doc_id as string)) % 4 = 2, false)"))
+    labelled = docs.filter("not held_out").select("text", "lang")
+    return identify_languages(spark, docs.select("doc_id", "held_out", "text"), labelled).select("doc_id", "held_out", "language.*")
+
+
+def repeated_document_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sentence or line that documents share or nearly share, with its group and whether it stays."""
+    return repeated_paragraphs(spark, documents(spark, folder))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,8 +65,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(F.expr(f"100 * both >= {percent} * (size(sa) + size(sb) - both)")).select("a", "b"))
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Links between members of different components that share a bucket but not its pivot.
+def _across(members: DataFrame) -> DataFrame:
+    """Members of buckets that hold several components, dealt out for comparison.
 
     ``members`` has (key, id, component, n_shingles). All members of a bucket outside its largest
     component are compared with every member, in blocks: a bucket's outsiders and its members are
@@ -133,23 +133,30 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, id_col: str = "d
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     prints = written(spark, fingerprints(texts, words), "near-duplicates")
-    sets = prints.filter("n_shingles > 0 and id is not null").groupBy("d1", "d2").agg(F.min("id").alias("id"))
-    banded = prints.join(sets, ["id", "d1", "d2"]).select("id", "n_shingles", F.explode("keys").alias("key")).distinct()
+    sets = written(spark, prints.filter("n_shingles > 0 and id is not null").groupBy("d1", "d2").agg(
+        F.min("id").alias("rep")), "near-duplicates")
+    members = prints.join(sets, ["d1", "d2"])
+    banded = members.filter("id = rep").select("id", "n_shingles", F.explode("keys").alias("key")).distinct()
+    links = similar_links(spark, banded, lambda ids: shingle_sets(texts.join(ids, "id", "left_semi"), words), percent)
+    found = components(spark, links.union(members.filter("id <> rep").select("rep", "id")))
+    return (prints.join(found.toDF("id", "component"), "id", "left")
+            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+            .withColumn("kept", F.expr(f"{id_col} is null or {id_col} = component_id")))
+
+
+def similar_links(spark: SparkSession, banded: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """Links (a, b) that connect all ids sharing a band ``key`` whose sets are similar.
+
+    ``banded`` has (id, n_shingles, key) without repeats; ``sets_of`` gives (id, shingles) for a table of
+    ids and is asked only for those that share a key. Not every similar pair is returned, but every one
+    is connected.
+    """
     pivots = banded.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("z")).filter("a < z").drop("z")
-    shared = written(spark, banded.join(pivots, "key"), "near-duplicates")
+    shared = written(spark, banded.join(written(spark, pivots, "near-duplicates"), "key"), "near-duplicates")
     pairs = shared.filter("id <> a").select("a", F.col("id").alias("b")).distinct()
-    full = written(spark, shingle_sets(texts.join(shared.select("id").distinct(), "id", "left_semi"), words), "near-duplicates")
-    links = written(spark, _similar(pairs, full, percent), "near-duplicates")
-    found = components(spark, links)
+    full = written(spark, sets_of(shared.select("id").distinct()), "near-duplicates")
+    found = components(spark, written(spark, _similar(pairs, full, percent), "near-duplicates"))
     members = shared.join(found.toDF("id", "component"), "id", "left").select(
         "key", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
-    across = _across(members, percent).join(full, "id").groupBy("key", "row", "column").applyInArrow(_compare(percent), "a long, b long")
-    same = prints.filter("n_shingles > 0").join(sets.withColumnRenamed("id", "rep"), ["d1", "d2"]).filter("id <> rep")
-    return _labelled(prints, components(spark, found.toDF("a", "b").union(across).union(
-        same.select("rep", "id"))), id_col)
-
-
-def _labelled(prints: DataFrame, found: DataFrame, id_col: str) -> DataFrame:
-    return (prints.join(found.toDF("id", "component"), "id", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
-            .withColumn("kept", F.expr(f"{id_col} is null or {id_col} = component_id")))
+    across = _across(members).join(full, "id").groupBy("key", "row", "column").applyInArrow(_compare(percent), "a long, b long")
+    return found.toDF("a", "b").union(across)

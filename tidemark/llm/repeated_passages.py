@@ -186,7 +186,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, text_col: str
     keys = {"k1": F.xxhash64(text), "k2": F.hash(text)}
     runs = docs.select(*(v.alias(k) for k, v in keys.items()), text.alias("t")).filter(f"octet_length(t) >= {length}").mapInArrow(
         _runs(length), "k1 long, k2 int, start long, n int, shift int, anchor long, content long")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("seen")).filter("seen > 1").select("anchor")
+    shared = written(spark, runs.groupBy("anchor").agg(F.count("*").alias("seen")).filter("seen > 1").select("anchor"), "passages")
     runs = written(spark, runs.join(shared, "anchor"), "passages")
 
     contents = runs.groupBy("anchor", "content").agg(F.count("*").alias("seen"), F.min(F.struct(*KEY, "start", "n", "shift")).alias("one"))

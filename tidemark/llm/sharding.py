@@ -61,15 +61,12 @@ def numbered(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, int]:
     columns = [F.col(f"`{c}`") for c in rows.columns]
     counted = written(spark, rows.groupBy(*columns).agg(F.count("*").alias("_n")).withColumn(
         "_group", F.pmod(F.xxhash64(*columns), F.lit(NUMBER_GROUPS)).cast("int")), "row-numbers")
-    groups = {r["_group"]: r["n"] for r in counted.groupBy("_group").agg(F.sum("_n").alias("n")).collect()}
-    before, total = [], 0
-    for group in range(NUMBER_GROUPS):
-        before.append(total)
-        total += groups.get(group, 0)
+    total = counted.agg(F.sum("_n")).first()[0] or 0
     names = ", ".join(f"`{c}`" for c in rows.columns)
     last = F.expr(f"sum(_n) over (partition by _group order by {names} rows unbounded preceding)")
-    offsets = spark.createDataFrame(list(enumerate(before)), "_group int, _before long")
-    placed = counted.withColumn("_last", last).join(F.broadcast(offsets), "_group").withColumn("_last", F.col("_last") + F.col("_before"))
+    before = counted.groupBy("_group").agg(F.sum("_n").alias("n")).selectExpr(
+        "_group", "sum(n) over (order by _group rows unbounded preceding) - n as _before")
+    placed = counted.withColumn("_last", last).join(F.broadcast(before), "_group").withColumn("_last", F.col("_last") + F.col("_before"))
     return placed.select(*columns, F.explode(F.expr("sequence(_last - _n, _last - 1)")).alias("number")), total
 
 
