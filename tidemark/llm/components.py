@@ -18,6 +18,14 @@ def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def once(function):
+    """The column function, evaluated once per row however often its result is used.
+
+    Spark repeats a deterministic one for every use that the optimiser moves its column into.
+    """
+    return function.asNondeterministic()
+
+
 def components(spark: SparkSession, links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b) that isn't its component's smallest id.
 

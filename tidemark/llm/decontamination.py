@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.llm.components import once
 from tidemark.llm.words import PLAIN, column_bytes, mix, row_groups, word_hashes
 from tidemark.session import ship_package
 
@@ -143,7 +144,7 @@ def _matches(found_items: list[tuple[int, str]], least: float):
                 for (r, i), (score, at) in sorted(search(items, hashes, splits, least).items()):
                     out[lo + r].append({"item_id": items.ids[i], "first_word": -at, "similarity": score})
             yield pa.array(out, kind)
-    return F.arrow_udf(run, "array<struct<item_id: long, first_word: long, similarity: double>>")
+    return once(F.arrow_udf(run, "array<struct<item_id: long, first_word: long, similarity: double>>"))
 
 
 def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, text_col: str = "text",

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.llm.components import once
 from tidemark.llm.words import column_bytes
 from tidemark.session import ship_package
 
@@ -128,7 +129,7 @@ def _predictions(network: ByteNetwork):
             yield pa.StructArray.from_arrays([
                 pa.array([network.languages[b] if s else "und" for b, s in zip(best, spoken)], pa.string()),
                 pa.array([min(1.0, float(c[b])) if s else 0.0 for c, b, s in zip(chance, best, spoken)], pa.float64())], ["lang_pred", "score"])
-    return F.arrow_udf(run, "lang_pred string, score double")
+    return once(F.arrow_udf(run, "lang_pred string, score double"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame, text_col: str = "text") -> DataFrame:

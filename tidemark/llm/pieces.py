@@ -14,6 +14,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.llm.components import once
 from tidemark.llm.tokenizer_quality import read_vocabulary
 from tidemark.llm.words import column_bytes, mix, powers, row_groups
 from tidemark.session import ship_package
@@ -168,7 +169,7 @@ def encoder(vocabulary: bytes):
                 missing = pa.array(column[lo:hi].is_null().to_numpy(zero_copy_only=False))
                 parts.append(pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(tokens, pa.int32()), mask=missing))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-    return F.arrow_udf(run, "array<int>")
+    return once(F.arrow_udf(run, "array<int>"))
 
 
 def decoder(vocabulary: bytes):
@@ -179,7 +180,7 @@ def decoder(vocabulary: bytes):
             lengths = column.value_lengths().fill_null(0).to_numpy()
             texts = pieces.decode(column.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lengths)]))
             yield pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
-    return F.arrow_udf(run, "string")
+    return once(F.arrow_udf(run, "string"))
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, text_col: str = "text", vocabulary: str | None = None) -> DataFrame:

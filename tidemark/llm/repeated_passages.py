@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm.components import written
+from tidemark.llm.components import once, written
 from tidemark.llm.suffixes import Suffixes
 from tidemark.llm.words import BLOCK, column_bytes, mix, powers, prefix_hashes
 from tidemark.session import ship_package
@@ -168,7 +168,7 @@ def _strip(length: int):
                 kept.append(data[lo + at:hi].tobytes())
                 out.append({"n_bytes": hi - lo, "n_removed": removed, "n_spans": parts, "kept": b"".join(kept)})
             yield pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
-    return F.arrow_udf(run, "n_bytes long, n_removed long, n_spans long, kept binary")
+    return once(F.arrow_udf(run, "n_bytes long, n_removed long, n_spans long, kept binary"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, text_col: str = "text", length: int = 200) -> DataFrame:
@@ -193,8 +193,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, text_col: str
     contents = written(spark, contents, "passages")
     whole = runs.join(contents.filter("seen > 1").select("anchor", "content"), ["anchor", "content"]).select(
         *KEY, "start", F.expr(f"start + n - 1 + {length}").alias("stop"))
-    open_anchors = contents.groupBy("anchor").agg(F.count("*").alias("different"), F.min("seen").alias("least")).filter(
-        "different > 1 and least = 1").select("anchor", "different")
+    open_anchors = written(spark, contents.groupBy("anchor").agg(F.count("*").alias("different"), F.min("seen").alias("least")).filter(
+        "different > 1 and least = 1").select("anchor", "different"), "passages")
     wanted = contents.join(open_anchors, "anchor").select("anchor", "different", "one.*").groupBy(*KEY).agg(
         F.collect_list(F.struct("anchor", "different", "start", "n", "shift")).alias("wanted"))
 

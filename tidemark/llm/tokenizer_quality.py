@@ -17,7 +17,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.llm.components import written
+from tidemark.llm.components import once, written
 from tidemark.llm.words import IS_SPACE, column_bytes, mix, row_groups, word_hashes
 from tidemark.session import ship_package
 
@@ -96,7 +96,7 @@ def text_measures(vocabulary: bytes):
             parts = [_measure(model, data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo], language[lo:hi])
                      for lo, hi in row_groups(borders, BLOCK_BYTES)]
             yield pa.concat_arrays(parts) if parts else pa.array([], _struct())
-    return F.arrow_udf(run, MEASURES)
+    return once(F.arrow_udf(run, MEASURES))
 
 
 def _struct() -> pa.StructType:
@@ -147,9 +147,9 @@ def judge_texts(spark: SparkSession, docs: DataFrame, text_col: str = "text", la
     rows = written(spark, docs.withColumn("verdict", measure(F.col(text_col).cast("string"), F.col(lang_col).cast("string")))
                    .select(*columns, F.struct("verdict.*", F.coalesce(F.col(lang_col), "verdict.script").alias("band")).alias("verdict")), "quality")
     m = rows.select("verdict.*").filter("n_tokens > 0").withColumn("size", F.expr("cast(log2(n_tokens) as int)"))
-    middle = m.groupBy("band").agg(F.percentile_approx("chars_per_token", 0.5).alias("chars_mid"),
-                                   F.percentile_approx("byte_share", 0.5).alias("bytes_mid"))
-    by_size = m.groupBy("band", "size").agg(F.percentile_approx("entropy", 0.5).alias("entropy_mid"))
+    middle = written(spark, m.groupBy("band").agg(
+        F.percentile_approx("chars_per_token", 0.5).alias("chars_mid"), F.percentile_approx("byte_share", 0.5).alias("bytes_mid")), "quality-bands")
+    by_size = written(spark, m.groupBy("band", "size").agg(F.percentile_approx("entropy", 0.5).alias("entropy_mid")), "quality-bands")
     spread = m.join(middle, "band").join(by_size, ["band", "size"]).groupBy("band").agg(
         F.percentile_approx(F.expr("abs(chars_per_token - chars_mid) * sqrt(n_tokens)"), 0.5).alias("chars_dev"),
         F.percentile_approx(F.expr("abs(byte_share - bytes_mid) * sqrt(n_tokens)"), 0.5).alias("bytes_dev"),
