@@ -4,6 +4,8 @@ failing input, plus the publish gate and restart of the daily run."""
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 from decimal import Decimal
 
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.helpers import d, rows_of
+from tidemark.functions import moment
 from tidemark.operators import loads, quality
 from tidemark.plans import load_jobs, pipeline
 from tidemark.plans.storage import TableStore
@@ -31,9 +34,9 @@ def test_upsert_and_append_are_idempotent(spark):
     twice = loads.upsert(once, batch.dropDuplicates(["id"]), ["id"])
     assert rows(once) == rows(twice) == [(1, "a"), (2, "B"), (3, "C")]
     assert rows(loads.upsert(target, batch.limit(0), ["id"])) == rows(target)
-    app = loads.append_new(target, batch, "id")
+    app = target.union(loads.new_rows(target, batch, "id"))
     assert rows(app) == [(1, "a"), (2, "b"), (3, "C")]
-    assert rows(loads.append_new(app, batch, "id")) == rows(app)
+    assert loads.new_rows(app, batch, "id").count() == 0
 
 
 def test_full_refresh_keeps_target_on_empty_source(spark):
@@ -97,7 +100,7 @@ def test_run_tests_reports_every_failure_and_enforce_names_them(spark):
 
 def test_failed_build_keeps_previous_warehouse(spark):
     root = new_work_dir(spark, "test-daily")
-    report = pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None, stop_on_gate=False)
+    report = pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None, ("positive_amount_due",))
     steps = {r.step: r.status for r in report.collect()}
     assert steps["warehouse_build"] == "done"
     store = TableStore(spark, f"{root}/warehouse")
@@ -122,8 +125,70 @@ def test_daily_run_resumes_after_a_failed_step(spark, monkeypatch):
 
     monkeypatch.setattr(load_jobs, "append_created", flaky)
     with pytest.raises(RuntimeError):
-        pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None, stop_on_gate=False)
-    report = pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None, stop_on_gate=False)
+        pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None, ("positive_amount_due",))
+    report = pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None, ("positive_amount_due",))
     steps = [r.step for r in report.collect()]
     assert steps.count("load_customers") == 1 and "warehouse_build" in steps
     assert TableStore(spark, f"{root}/landing").latest("stg_customers")[0] == 1
+
+
+def test_second_day_takes_over_ended_subscriptions_and_resumes_after_any_commit(spark, tmp_path, monkeypatch):
+    """Day one sees the subscriptions as they stood then; day two is stopped behind each step's work."""
+    source, first = data_dir("sf0.001"), tmp_path / "first"
+    first.mkdir()
+    for name in os.listdir(source):
+        if name != "customer_subscriptions.parquet":
+            (first / name).symlink_to(os.path.join(source, name))
+    subs = spark.read.parquet(f"{source}/customer_subscriptions.parquet")
+    subs.withColumn("end_date", F.expr("if(end_date >= date'2024-06-01', null, end_date)")).write.parquet(str(first / "customer_subscriptions.parquet"))
+    root, waived = new_work_dir(spark, "test-daily"), ("positive_amount_due",)
+    pipeline.daily_run(spark, str(first), root, dt.date(2024, 7, 30), None, waived)
+
+    record, stopped = pipeline.StepLog.record, set()
+
+    def stop_once(self, run_date, step, status, detail):
+        if step not in stopped:
+            stopped.add(step)
+            raise RuntimeError(f"stopped before {step} was logged")
+        record(self, run_date, step, status, detail)
+
+    monkeypatch.setattr(pipeline.StepLog, "record", stop_once)
+    for _ in range(9):
+        with pytest.raises(RuntimeError, match="stopped before"):
+            pipeline.daily_run(spark, source, root, dt.date(2024, 7, 31), dt.datetime(2024, 7, 30), waived)
+    report = pipeline.daily_run(spark, source, root, dt.date(2024, 7, 31), dt.datetime(2024, 7, 30), waived)
+    assert report.count() == 9
+    landing = TableStore(spark, f"{root}/landing")
+    ends = ["subscription_id", "end_date", "subscription_status"]
+    assert rows(landing.read("stg_subscriptions").select(*ends)) == rows(subs.select(*ends))
+    assert landing.read("stg_service_usage").count() == spark.read.parquet(f"{source}/service_usage.parquet").select("usage_id").distinct().count()
+
+
+def test_failed_gate_stops_the_build(spark):
+    root = new_work_dir(spark, "test-daily")
+    with pytest.raises(quality.QualityError, match="positive_amount_due"):
+        pipeline.daily_run(spark, data_dir("sf0.001"), root, dt.date(2024, 7, 31), None)
+    assert TableStore(spark, f"{root}/warehouse").read("dim_customer") is None
+
+
+def test_append_writes_only_new_rows_and_a_replay_none(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-append"))
+    first = spark.range(5)
+    store.publish("t", first)
+    assert store.append("t", loads.new_rows(store.read("t"), spark.range(8), "id")).count() == 8
+    version, location = store.latest("t")
+    assert version == 2 and spark.read.parquet(location).count() == 3
+    assert store.append("t", loads.new_rows(store.read("t"), spark.range(8), "id")).count() == 8
+    assert store.latest("t")[0] == 2
+    assert store.publish("t", first).count() == store.read("t").count() == 5
+
+
+def test_time_literals_ignore_the_machine_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        got = spark.range(1).select(moment(dt.datetime(2024, 7, 1)).cast("string")).first()[0]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert got == "2024-07-01 00:00:00"

@@ -6,11 +6,14 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_dir, duck_for
 from tidemark.plans import (
-    alert_jobs, cohort_jobs, feature_jobs, history_jobs, load_jobs, pipeline, quality_jobs, reference_sql as R,
+    alert_jobs, cohort_jobs, feature_jobs, history_jobs, insight_jobs, load_jobs, pipeline, quality_jobs, reference_sql as R,
     reports, tables,
 )
 
 CASES = {
+    "cohort_retention": (insight_jobs.cohort_retention, R.COHORT_RETENTION_SQL),
+    "revenue_leakage": (insight_jobs.revenue_leakage, R.REVENUE_LEAKAGE_SQL),
+    "customer_timeline": (insight_jobs.customer_timeline, R.CUSTOMER_TIMELINE_SQL),
     "clean_customers": (tables.clean_customers, R.CLEAN_CUSTOMERS_SQL),
     "clean_plans": (tables.clean_plans, R.CLEAN_PLANS_SQL),
     "clean_subscriptions": (tables.clean_subscriptions, R.CLEAN_SUBSCRIPTIONS_SQL),
@@ -81,3 +84,11 @@ def test_job_matches_reference(spark, name, folder):
     want_cols = rel.columns
     assert list(result.columns) == list(want_cols), f"columns {result.columns} != {want_cols}"
     assert_same_rows(result, rel.fetchall())
+
+
+def test_signal_strength_equals_counted_pairs(spark):
+    """The area under the curve of one feature, against a count over all pairs."""
+    folder = data_dir("sf0.01")
+    got = insight_jobs.churn_signal_strength(spark, folder)
+    assert got.count() == 21
+    assert_same_rows(got.filter("feature = 'tickets_30d'").drop("strength"), duck_for(folder).sql(R.CHURN_SIGNAL_STRENGTH_SQL).fetchall())

@@ -6,9 +6,10 @@ from tidemark.functions.business import (
 )
 from tidemark.functions.keys import hash_fraction_below, md5_hex, surrogate_key
 from tidemark.functions.text import capitalize_first, initcap_words, trim_spaces
+from tidemark.functions.times import moment
 
 __all__ = [
     "age_group", "age_in_years", "capitalize_first", "customer_segment", "floor_zero",
-    "hash_fraction_below", "initcap_words", "md5_hex", "plan_tier", "surrogate_key",
+    "hash_fraction_below", "initcap_words", "md5_hex", "moment", "plan_tier", "surrogate_key",
     "tier_segment", "trim_spaces", "utilization_pct",
 ]

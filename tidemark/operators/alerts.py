@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import dimension
 
 def alert_rows(clean_usage_df: DataFrame, clean_subs: DataFrame, clean_plans_df: DataFrame) -> DataFrame:
     """Usage rows of subscriptions whose plan has a positive data limit, with the
     subscription's customer, the plan's limit and the calendar month."""
     subs = clean_subs.select(F.col("subscription_id").alias("_sid"), F.col("customer_id").alias("_cid"),
                              F.col("plan_id").alias("_pid"))
-    plans = dimension(clean_plans_df.filter(F.col("data_limit_gb") > 0)
+    plans = (clean_plans_df.filter(F.col("data_limit_gb") > 0)
                        .select(F.col("plan_id").alias("_p"), "data_limit_gb"))
     return (clean_usage_df.select("usage_id", "subscription_id", "usage_date", "data_used_gb")
             .join(subs, F.col("subscription_id") == F.col("_sid"))

@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import dimension
 
 
 def _date(d: dt.date | str) -> dt.date:
@@ -43,7 +42,7 @@ def last_billed_tier(clean_bills: DataFrame, clean_subs: DataFrame, clean_plans_
     billing date, then largest id); NULL when the subscription or plan is unknown."""
     last = clean_bills.groupBy("customer_id").agg(
         F.max_by("subscription_id", F.struct("billing_date", "billing_id")).alias("_sub"))
-    plans = dimension(clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_tier"))
+    plans = clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_tier")
     subs = clean_subs.select(F.col("subscription_id").alias("_sid"), F.col("plan_id").alias("_spid"))
     return (last.join(subs, F.col("_sub") == F.col("_sid"), "left")
             .join(plans, F.col("_spid") == F.col("_pid"), "left")
@@ -53,7 +52,7 @@ def last_billed_tier(clean_bills: DataFrame, clean_subs: DataFrame, clean_plans_
 def plan_performance(fact_bills: DataFrame, dim_plan: DataFrame, dim_cust: DataFrame) -> DataFrame:
     """Per billed plan: distinct customers, their share of all billed customers, churn among
     them and billed and collected revenue; each bill's plan comes from the fact."""
-    plans = dimension(dim_plan.select("plan_key", "plan_id", "plan_name", "plan_tier"))
+    plans = dim_plan.select("plan_key", "plan_id", "plan_name", "plan_tier")
     cust = dim_cust.select("customer_key", "customer_id", "customer_status")
     # Bills are summed per (plan, customer version) before the customer lookup, so the join
     # sees customer grain, not bill grain.
@@ -149,7 +148,7 @@ def plan_changes(clean_subs: DataFrame, clean_plans_df: DataFrame) -> DataFrame:
     """Every subscription after a customer's first is a change from its predecessor (by start
     date, then id), labelled upgrade, downgrade, none or unknown by fee, with fee steps moved."""
     ranked = clean_plans_df.select("plan_id", "monthly_fee").join(fee_ranks(clean_plans_df), "monthly_fee", "left")
-    plans = dimension(ranked)
+    plans = ranked
     order = Window.partitionBy("customer_id").orderBy("start_date", "subscription_id")
     seq = clean_subs.select("customer_id", "subscription_id", "plan_id", "start_date",
                             F.lag("plan_id").over(order).alias("from_plan_id"),
@@ -204,7 +203,7 @@ def late_payment_rates(clean_bills: DataFrame, clean_customers_df: DataFrame, cl
                        clean_plans_df: DataFrame) -> DataFrame:
     """Late (paid after more than 14 days) and overdue rates of bills, overall, by customer age
     group and by plan type."""
-    plans = dimension(clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_type"))
+    plans = clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_type")
     subs = clean_subs.select(F.col("subscription_id").alias("_sid"), F.col("plan_id").alias("_spid"))
     # Bills are counted per (customer, subscription) first; the lookups then join that grain.
     pairs = clean_bills.groupBy("customer_id", "subscription_id").agg(
@@ -304,7 +303,7 @@ def revenue_at_risk(clean_customers_df: DataFrame, clean_bills: DataFrame, clean
 
 
 def _bill_tiers(clean_bills: DataFrame, clean_subs: DataFrame, clean_plans_df: DataFrame) -> DataFrame:
-    plans = dimension(clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_tier"))
+    plans = clean_plans_df.select(F.col("plan_id").alias("_pid"), "plan_tier")
     subs = clean_subs.select(F.col("subscription_id").alias("_sid"), F.col("plan_id").alias("_spid"))
     return (clean_bills.join(subs, F.col("subscription_id") == F.col("_sid"), "left")
             .join(plans, F.col("_spid") == F.col("_pid"), "left"))
@@ -363,7 +362,7 @@ def approx_monthly_active_customers(clean_usage_df: DataFrame, clean_subs: DataF
 def utilisation_quantiles(fact_usage: DataFrame, dim_plan: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of weekly utilisation per plan, from
     mergeable quantile sketches (rank error about 1 / ``accuracy``)."""
-    plans = dimension(dim_plan.select("plan_key", "plan_id"))
+    plans = dim_plan.select("plan_key", "plan_id")
     j = fact_usage.select("plan_key", F.col("data_utilization_pct").cast("double").alias("u")).join(plans, "plan_key")
     q = F.percentile_approx("u", [0.5, 0.9, 0.99], accuracy)
     out = j.groupBy("plan_id").agg(F.count(F.lit(1)).alias("rows"), q.alias("_q"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
-    age_group, capitalize_first, floor_zero, initcap_words, plan_tier, trim_spaces,
+    moment, age_group, capitalize_first, floor_zero, initcap_words, plan_tier, trim_spaces,
 )
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -42,7 +42,7 @@ def drop_null_keys(df: DataFrame, cols: list[str]) -> DataFrame:
 def current_customer_rows(customers: DataFrame, before: dt.datetime | None = None) -> DataFrame:
     """Latest row per customer_id by ``updated_at`` (NULL lowest), optionally only rows before a time."""
     if before is not None:
-        customers = customers.filter(F.col("updated_at").isNull() | (F.col("updated_at") < F.lit(before)))
+        customers = customers.filter(F.col("updated_at").isNull() | (F.col("updated_at") < moment(before)))
     return latest_per_key(customers, "customer_id", "updated_at")
 
 

@@ -19,7 +19,6 @@ from tidemark.functions import customer_segment
 from tidemark.operators.cleaning import (
     clean_customer_columns, clean_plans, clean_subscriptions, current_customer_rows, drop_null_keys,
 )
-from tidemark.operators.joins import dimension
 
 STATE_COLUMNS = [
     "customer_id", "first_name", "last_name", "email", "gender", "city", "country", "age_group",
@@ -55,7 +54,7 @@ def customer_state(customers: DataFrame, subs: DataFrame, plans: DataFrame, as_o
         current_customer_rows(drop_null_keys(customers, ["customer_id"]),
                               before=dt.datetime.combine(day + dt.timedelta(days=1), dt.time())),
         day)
-    catalogue = dimension(clean_plans(plans).select("plan_id", "plan_name", "plan_tier"))
+    catalogue = clean_plans(plans).select("plan_id", "plan_name", "plan_tier")
     order = Window.partitionBy("customer_id").orderBy(F.col("start_date").asc_nulls_last(), "subscription_id")
     active = (active_subscriptions(subs, day)
               .select("customer_id", "subscription_id", "plan_id", "start_date")
@@ -174,7 +173,7 @@ def previous_plan_history(subs: DataFrame, plans: DataFrame, as_of: dt.date | st
     Two ``max_by`` aggregations (latest subscription, then latest among the rest) instead of a
     window, so a customer with very many subscriptions is combined map-side.
     """
-    catalogue = dimension(clean_plans(plans).select("plan_id", "plan_name"))
+    catalogue = clean_plans(plans).select("plan_id", "plan_name")
     s = clean_subscriptions(subs, as_of).select("customer_id", "subscription_id", "plan_id", "start_date")
     order = F.struct(F.col("start_date").isNotNull(), "start_date", "subscription_id")
     last = s.groupBy("customer_id").agg(

@@ -126,9 +126,10 @@ CUSTOMER_STATUSES = ("active", "churned", "suspended")
 AGE_GROUPS = ("18-25", "26-35", "36-50", "50+")
 
 
-def warehouse_test_suite() -> list[Test]:
-    """The warehouse's 33 declared tests over cleaning views, dimensions and facts."""
-    lo, hi = dt.date(2024, 1, 1), dt.date(2024, 12, 31)
+def warehouse_test_suite(last_day: dt.date = dt.date(2024, 12, 31)) -> list[Test]:
+    """The warehouse's 33 declared tests over cleaning views, dimensions and facts; bills are dated
+    within the calendar, which ends on ``last_day``."""
+    lo, hi = dt.date(2024, 1, 1), last_day
     return [
         Test("stg_customers", "unique", "customer_id"),
         Test("stg_customers", "not_null", "customer_id"),
@@ -172,12 +173,20 @@ class QualityError(RuntimeError):
     """Raised when checks fail; names every failed check at once."""
 
 
-def enforce(report: DataFrame, name_cols: list[str]) -> None:
-    """Raise one error naming every failed row of a check report (``passed`` false)."""
+def enforce(report: DataFrame, name_cols: list[str], waived: tuple[str, ...] = ()) -> str:
+    """Raise one error naming every failed row of a check report (``passed`` false).
+
+    Checks named in ``waived`` (by the first of ``name_cols``) may fail; they are returned as text.
+    """
     failed = report.filter(~F.col("passed")).select(*name_cols, "failures").collect()
-    if failed:
-        names = ", ".join(f"{'/'.join(str(r[c]) for c in name_cols)} ({r['failures']})" for r in failed)
-        raise QualityError(f"{len(failed)} checks failed: {names}")
+
+    def names(rows) -> str:
+        return ", ".join(f"{'/'.join(str(r[c]) for c in name_cols)} ({r['failures']})" for r in rows)
+
+    hard = [r for r in failed if r[0] not in waived]
+    if hard:
+        raise QualityError(f"{len(hard)} checks failed: {names(hard)}")
+    return f"waived: {names(failed)}" if failed else "all passed"
 
 
 # source contracts ------------------------------------------------------------------------

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import surrogate_key, utilization_pct
-from tidemark.operators.joins import dimension
 
 
 def date_spine(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
@@ -71,7 +70,7 @@ def _lookups(events: DataFrame, date_col: str, subs: DataFrame, dim_cust: DataFr
     sub = subs.select(F.col("subscription_id").alias("_sub_id"), F.col("plan_id").alias("_plan_id"))
     cust = (dim_cust.filter("is_current")
             .select(F.col("customer_id").alias("_cust_id"), "customer_key"))
-    plan = dimension(dim_plan.select(F.col("plan_id").alias("_p_id"), "plan_key", "data_limit_gb"))
+    plan = dim_plan.select(F.col("plan_id").alias("_p_id"), "plan_key", "data_limit_gb")
     # The calendar is built from two dates, so its size is bounded by construction.
     cal = F.broadcast(dim_dt.select(F.col("full_date").alias("_day"), "date_key"))
     return (events

@@ -52,7 +52,12 @@ class HistoryStore:
     def latest(self) -> tuple[int, int]:
         """The last committed run and the first run its history reads (0, 0 before any run)."""
         run, base = self.log.latest(HISTORY)
-        return (run, int(base)) if base is not None else (0, 0)
+        return (run, int(base.split(" ")[0])) if base is not None else (0, 0)
+
+    def last_run_ts(self) -> str | None:
+        """Run time of the last committed run, if it was recorded."""
+        _, base = self.log.latest(HISTORY)
+        return base.split(" ")[1] if base and " " in base else None
 
     def _runs(self) -> DataFrame | None:
         return read_if_exists(self.spark, f"{self.root}/runs")
@@ -99,8 +104,8 @@ class HistoryStore:
         written = self.spark.read.schema(out.schema).parquet(path)
         return written.filter(F.col("segment") != "rejected").drop("segment", "state_rows")
 
-    def commit(self, run: int, base: int) -> None:
-        self.log.commit(HISTORY, run, str(base))
+    def commit(self, run: int, base: int, run_ts: dt.datetime | None = None) -> None:
+        self.log.commit(HISTORY, run, f"{base} {run_ts.isoformat()}" if run_ts else str(base))
 
 
 def run_violations(written: DataFrame, key: str = "customer_id") -> dict[str, int]:
@@ -120,7 +125,8 @@ def snapshot_run(hs: HistoryStore, src: SourceTables, run_no: int | None, as_of:
                  previous_run_ts: dt.datetime | None = None) -> DataFrame:
     """One snapshot run: merge the state at ``as_of`` into the open versions, write the run's
     rows and its rejected keys, check the laws, then commit both with one log file (as the
-    next run when ``run_no`` is None). Returns the open versions after the run.
+    next run when ``run_no`` is None, unless the last run had this very run time, as after a stop
+    just behind its commit). Returns the open versions after the run.
 
     The history rows and the rejected keys come from one plan written by one job, so the
     state is evaluated once. A caller that just wrote the previous run passes its open versions
@@ -129,6 +135,8 @@ def snapshot_run(hs: HistoryStore, src: SourceTables, run_no: int | None, as_of:
     """
     last, base = hs.latest()
     if run_no is None:
+        if hs.last_run_ts() == run_ts.isoformat():
+            return hs.open_versions()
         run_no = last + 1
     state = history.customer_state(src.customers, src.subscriptions, src.plans, as_of)
     if open_prev is None:
@@ -141,7 +149,7 @@ def snapshot_run(hs: HistoryStore, src: SourceTables, run_no: int | None, as_of:
     bad = {k: v for k, v in run_violations(written).items() if v}
     if bad:
         raise ValueError(f"history run {run_no} breaks its laws: {bad}; not published")
-    hs.commit(run_no, base or run_no)
+    hs.commit(run_no, base or run_no, run_ts)
     return written.filter(F.col("valid_to").isNull())
 
 

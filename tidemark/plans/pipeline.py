@@ -20,7 +20,7 @@ from tidemark.operators import quality
 from tidemark.plans import history_jobs, load_jobs
 from tidemark.plans.storage import TableStore, read_if_exists
 from tidemark.plans.tables import write_fact
-from tidemark.plans.warehouse import AS_OF, Warehouse, next_midnight
+from tidemark.plans.warehouse import AS_OF, Warehouse, calendar_end, next_midnight
 from tidemark.session import new_work_dir
 
 FACTS = ("fact_service_usage", "fact_billing_events")
@@ -40,14 +40,13 @@ def build_and_publish(w: Warehouse, store: TableStore) -> DataFrame:
         else:
             staged[name] = store.stage(name, df)
     written = {name: df for name, (_, df) in staged.items()}
-    report = quality.run_tests(written, quality.warehouse_test_suite()).persist()
+    report = quality.run_tests(written, quality.warehouse_test_suite(calendar_end(w.as_of))).persist()
     per_model = {r["model"]: r["failed"] for r in report.groupBy("model").agg(
         F.count_if(~F.col("passed")).alias("failed")).collect()}
     published = all(v == 0 for v in per_model.values())
     report.unpersist()
     if published:
-        for name, (location, _) in staged.items():
-            store.commit(name, store.latest(name)[0] + 1, location)
+        store.commit_many([(name, store.latest(name)[0] + 1, location) for name, (location, _) in staged.items()])
     counts = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(
@@ -135,12 +134,14 @@ class StepLog:
 
 
 def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date,
-              since: dt.datetime | None, stop_on_gate: bool = True) -> DataFrame:
+              since: dt.datetime | None, waived: tuple[str, ...] = ()) -> DataFrame:
     """Run one day: incremental loads into landing, the staging gate, the history snapshot and
     the tested warehouse build. Each finished step is logged; calling again for the same day
     after a failure or stop resumes at the first unfinished step.
 
-    ``since`` is the start of the previous successful run (None loads everything).
+    ``since`` is the start of the previous successful run (None loads everything). A failed gate check
+    or warehouse test raises an error that names all of them and is not logged as done, so the next
+    call tries again. Gate checks named in ``waived`` may fail; the log shows them.
     """
     landing = TableStore(spark, f"{root}/landing")
     steps = StepLog(spark, root)
@@ -155,9 +156,7 @@ def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date
 
     step("load_customers", lambda: load_jobs.load_customers(spark, source_dir, landing, since, run_ts)[1])
     step("load_plans", lambda: load_jobs.refresh_plans(spark, source_dir, landing, run_ts).count())
-    step("load_subscriptions", lambda: load_jobs.append_created(
-        spark, source_dir, landing, "stg_subscriptions", "customer_subscriptions", "subscription_id", since,
-        run_ts).count())
+    step("load_subscriptions", lambda: load_jobs.load_subscriptions(spark, source_dir, landing, run_ts).count())
     step("load_usage", lambda: load_jobs.append_created(
         spark, source_dir, landing, "stg_service_usage", "service_usage", "usage_id", since, run_ts).count())
     step("load_bills", lambda: (load_jobs.reload_bills(spark, source_dir, landing, since, 60, run_ts)
@@ -168,29 +167,30 @@ def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date
         spark, source_dir, landing, "stg_support_tickets", "support_tickets", "ticket_id", since, run_ts).count())
 
     landed = LandedTables(landing)
-    if "staging_gate" not in done:
-        gate = quality.staging_gate({n: landing.read(n) for n in
-                                     ("stg_customers", "stg_service_plans", "stg_service_usage", "stg_billing_events")})
-        failed = gate.filter(~F.col("passed")).collect()
-        if failed and stop_on_gate:
-            names = ", ".join(f"{r['check_name']}/{r['table_name']} ({r['failures']})" for r in failed)
-            steps.record(run_date, "staging_gate", "failed", names)
-            return steps.report(run_date)
-        steps.record(run_date, "staging_gate", "done", f"{len(failed)} failed checks")
+    step("staging_gate", lambda: quality.enforce(quality.staging_gate(
+        {n: landing.read(n) for n in ("stg_customers", "stg_service_plans", "stg_service_usage", "stg_billing_events")}),
+        ["check_name", "table_name"], waived))
 
     as_of = run_date - dt.timedelta(days=1)
     w = Warehouse.from_tables(spark, landed, as_of, next_midnight(as_of))
     history_store = history_jobs.HistoryStore(spark, f"{root}/history")
     step("history_snapshot", lambda: history_jobs.snapshot_run(
         history_store, landed, None, as_of, next_midnight(as_of)).count())
-    step("warehouse_build", lambda: [r.asDict() for r in build_and_publish(
-        w.with_history(history_store.history()), TableStore(spark, f"{root}/warehouse")).collect()])
+
+    def build() -> str:
+        rows = build_and_publish(w.with_history(history_store.history()), TableStore(spark, f"{root}/warehouse")).collect()
+        if not rows[0]["published"]:
+            failed = ", ".join(f"{r['table_name']} ({r['failed_tests']})" for r in rows if r["failed_tests"])
+            raise quality.QualityError(f"warehouse not published, tests failed on {failed}")
+        return str([r.asDict() for r in rows])
+
+    step("warehouse_build", build)
     return steps.report(run_date)
 
 
 def daily_warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """One day's run from empty landing tables: full loads, gate, snapshot and tested build.
 
-    The gate reports failures without stopping so the report shows every step."""
+    Credits are legitimate bills with a negative amount here, so that one check is waived."""
     root = new_work_dir(spark, "daily")
-    return daily_run(spark, source_dir, root, dt.date(2024, 7, 31), None, stop_on_gate=False)
+    return daily_run(spark, source_dir, root, dt.date(2024, 7, 31), None, waived=("positive_amount_due",))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
+from tidemark.functions import moment
 from tidemark.operators import cleaning, loads, quality
 from tidemark.plans.storage import write_table
 from tidemark.plans.warehouse import warehouse_for
@@ -64,7 +65,7 @@ def enumeration_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_load_metrics(spark: SparkSession, source_dir: str, since: dt.datetime = EXTRACT_SINCE) -> DataFrame:
     """What the customer extract since ``since`` brought, before repairs."""
     src = SourceTables(spark, source_dir)
-    extract = src.read("customers", F.col("updated_at") >= F.lit(since))
+    extract = src.read("customers", F.col("updated_at") >= moment(since))
     return loads.extract_metrics(extract)
 
 

@@ -863,3 +863,52 @@ UNION ALL
 SELECT {_HISTORY_COLUMNS}, TIMESTAMP '2024-08-01 00:00:00', CAST(NULL AS TIMESTAMP)
 FROM run2
 WHERE customer_id NOT IN (SELECT customer_id FROM run1) OR customer_id IN (SELECT customer_id FROM changed)""")
+
+COHORT_RETENTION_SQL = f"""
+WITH s AS (SELECT * FROM ({CLEAN_SUBSCRIPTIONS_SQL}) t WHERE effective_end_date >= start_date),
+first AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort_month FROM s GROUP BY 1),
+months AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2015-01-01', DATE '2024-07-02', INTERVAL 1 MONTH)),
+sizes AS (SELECT cohort_month, count(*) AS customers FROM first GROUP BY 1)
+SELECT *, retained / customers AS retention FROM (
+SELECT z.cohort_month, CAST(datediff('month', z.cohort_month, m.month) AS INTEGER) AS months_after, z.customers,
+       (SELECT count(DISTINCT f.customer_id) FROM first f JOIN s USING (customer_id)
+        WHERE f.cohort_month = z.cohort_month AND last_day(m.month) BETWEEN s.start_date AND s.effective_end_date) AS retained
+FROM sizes z JOIN months m ON m.month >= z.cohort_month) r"""
+
+REVENUE_LEAKAGE_SQL = f"""
+WITH b AS (SELECT subscription_id, CAST(date_trunc('month', billing_period_start) AS DATE) AS month, count(*) AS bills,
+                  sum(amount_due) AS billed FROM ({CLEAN_BILLING_SQL}) t GROUP BY 1, 2),
+u AS (SELECT subscription_id, CAST(date_trunc('month', usage_date) AS DATE) AS month, sum(overage_charges) AS overage
+      FROM ({CLEAN_USAGE_SQL}) t WHERE overage_charges > 0 GROUP BY 1, 2),
+k AS (SELECT subscription_id, month FROM b UNION SELECT subscription_id, month FROM u)
+SELECT k.subscription_id, k.month, s.customer_id, p.monthly_fee AS plan_fee,
+       CAST(coalesce(u.overage, 0) AS DECIMAL(20,2)) AS overage, coalesce(b.bills, 0) AS bills,
+       CAST(coalesce(b.billed, 0) AS DECIMAL(20,2)) AS billed,
+       CAST(p.monthly_fee + coalesce(u.overage, 0) - coalesce(b.billed, 0) AS DECIMAL(22,2)) AS unbilled
+FROM k LEFT JOIN b USING (subscription_id, month) LEFT JOIN u USING (subscription_id, month)
+LEFT JOIN ({CLEAN_SUBSCRIPTIONS_SQL}) s USING (subscription_id) LEFT JOIN ({CLEAN_PLANS_SQL}) p USING (plan_id)"""
+
+CHURN_SIGNAL_STRENGTH_SQL = f"""
+WITH t AS (SELECT * REPLACE (coalesce(churned_within_horizon, false) AS churned_within_horizon) FROM ({CHURN_FEATURE_TABLE_SQL}) x),
+n AS (SELECT churned_within_horizon AS churned, round(CAST(tickets_30d AS DOUBLE), 9) AS value FROM t)
+SELECT 'tickets_30d' AS feature, count(*) AS customers, count(*) FILTER (churned) AS churners,
+       (SELECT avg(CASE WHEN a.value > b.value THEN 1.0 WHEN a.value = b.value THEN 0.5 ELSE 0 END)
+        FROM n a, n b WHERE a.churned AND NOT b.churned AND a.value IS NOT NULL AND b.value IS NOT NULL) AS auc
+FROM n WHERE value IS NOT NULL"""
+
+CUSTOMER_TIMELINE_SQL = f"""
+WITH b AS ({CLEAN_BILLING_SQL}), s AS ({CLEAN_SUBSCRIPTIONS_SQL}),
+e AS (
+    SELECT customer_id, registration_date AS event_date, 'registered' AS event_type, 0 AS place,
+           CAST(NULL AS BIGINT) AS source_id, CAST(NULL AS VARCHAR) AS detail FROM ({CLEAN_CUSTOMERS_SQL}) t
+    UNION ALL SELECT customer_id, change_date, 'plan_change', 1, subscription_id, direction FROM ({PLAN_CHANGES_SQL}) t
+    UNION ALL SELECT customer_id, usage_date, 'overage', 2, usage_id, NULL FROM ({CLEAN_USAGE_SQL}) t WHERE overage_charges > 0
+    UNION ALL SELECT customer_id, created_date, 'ticket', 3, ticket_id, issue_type FROM support_tickets
+    UNION ALL SELECT customer_id, billing_date, 'overdue_bill', 4, billing_id, NULL FROM b WHERE is_overdue
+    UNION ALL SELECT customer_id, payment_date, 'late_payment', 5, billing_id, NULL FROM b WHERE days_to_payment > 14
+    UNION ALL SELECT customer_id, end_date, 'cancelled', 6, subscription_id, NULL FROM s
+              WHERE subscription_status = 'cancelled' AND end_date IS NOT NULL
+)
+SELECT customer_id, row_number() OVER w AS event_number, event_date, event_type, source_id, detail,
+       CAST(event_date - lag(event_date) OVER w AS INTEGER) AS days_since_previous
+FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY event_date, place, source_id)"""

@@ -22,6 +22,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.LongType()),
     T.StructField("location", T.StringType()),
+    T.StructField("base", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
@@ -70,8 +71,12 @@ class TableStore:
         return (0, None) if row is None else (int(row["version"]), row["location"])
 
     def read(self, table: str) -> DataFrame | None:
-        _, location = self.latest(table)
-        return None if location is None else self.spark.read.parquet(location)
+        """The latest version: its own rows and, if it was appended, those of the versions before it
+        back to the last whole one."""
+        versions = self.log().filter(F.col("table_name") == table)
+        last = versions.agg(F.max_by("base", "version").alias("base")).select("base")
+        rows = versions.join(last.withColumnRenamed("base", "from"), F.col("version") >= F.col("from")).select("location").collect()
+        return self.spark.read.parquet(*[r["location"] for r in rows]) if rows else None
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
         """Write a candidate version to a fresh folder; readers do not see it yet."""
@@ -82,12 +87,23 @@ class TableStore:
         """Make a staged version the one readers see (one appended log row)."""
         self.commit_many([(table, version, location)])
 
-    def commit_many(self, versions: list[tuple[str, int, str]]) -> None:
-        """Make several staged versions visible together, with one appended log file."""
+    def commit_many(self, versions: list[tuple[str, int, str]], base: int | None = None) -> None:
+        """Make several staged versions visible together, with one appended log file. Each replaces
+        the table, or with ``base`` adds to the versions from that one on."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, int(v), loc, now) for t, v, loc in versions]
+        rows = [(t, int(v), loc, int(v if base is None else base), now) for t, v, loc in versions]
         literal_rows(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def append(self, table: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table by writing only them; without rows nothing is committed. Returns the
+        whole table."""
+        location, written = self.stage(table, df)
+        last = self.log().filter(F.col("table_name") == table).agg(F.max("version"), F.max_by("base", "version")).first()
+        if last[0] is None or not written.isEmpty():
+            version = (last[0] or 0) + 1
+            self.commit_many([(table, version, location)], last[1] or version)
+        return self.read(table)
+
     def publish(self, table: str, df: DataFrame, version: int | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
         """Stage and commit in one step; returns the written table."""

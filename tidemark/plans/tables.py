@@ -55,6 +55,11 @@ def write_fact(df: DataFrame, path: str, customer_col: str = "customer_key") ->
     return written.select(*df.columns)
 
 
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar dimension, written whole."""
+    return write_table(_wh(spark, source_dir).dim_date, f"{new_work_dir(spark, 'dim')}/dim_date")
+
+
 def dim_service_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The plan dimension, written whole."""
     return write_table(_wh(spark, source_dir).dim_service_plan, f"{new_work_dir(spark, 'dim')}/dim_service_plan")

@@ -16,7 +16,11 @@ from tidemark.sources import SourceTables
 
 AS_OF = dt.date(2024, 7, 31)
 CALENDAR_START = dt.date(2024, 1, 1)
-CALENDAR_END = dt.date(2024, 12, 31)
+
+
+def calendar_end(as_of: dt.date) -> dt.date:
+    """The calendar's last day: the end of the reporting date's year."""
+    return dt.date(as_of.year, 12, 31)
 
 
 def next_midnight(day: dt.date) -> dt.datetime:
@@ -94,7 +98,7 @@ class Warehouse:
     # dimensions
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.spark, CALENDAR_START, CALENDAR_END)
+        return star.dim_date(self.spark, CALENDAR_START, calendar_end(self.as_of))
 
     @cached_property
     def dim_service_plan(self) -> DataFrame:
@@ -146,22 +150,6 @@ class Warehouse:
         }
 
 
-_PLANS: dict[tuple, Warehouse] = {}
-
-
 def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
-    """The warehouse model graph of a source folder, built once per application.
-
-    Only the lazy plans are shared between jobs (no rows are cached), which saves rebuilding
-    the same model graph for every report. Jobs that must see files added since the first
-    call use ``Warehouse`` directly or call ``forget_plans``.
-    """
-    key = (spark.sparkContext.applicationId, source_dir, as_of)
-    if key not in _PLANS:
-        _PLANS[key] = Warehouse(spark, source_dir, as_of)
-    return _PLANS[key]
-
-
-def forget_plans() -> None:
-    """Drop all shared model graphs (for example after source files changed)."""
-    _PLANS.clear()
+    """The model graph of a source folder, with the files that it holds now."""
+    return Warehouse(spark, source_dir, as_of)

@@ -87,7 +87,7 @@ def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> It
 
 
 def start_downgrade_stream(spark: SparkSession, source_dir: str, clean_plans_df: DataFrame, checkpoint: str,
-                           output: str, files_per_batch: int = 1, available_now: bool = True):
+                           output: str, files_per_batch: int = 1000, available_now: bool = True):
     """Start the downgrade alert stream over Parquet subscription files arriving in ``source_dir``."""
     ship_package(spark)
     plans = (clean_plans_df.select("plan_id", "monthly_fee").join(fee_ranks(clean_plans_df), "monthly_fee")

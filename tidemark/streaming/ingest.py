@@ -1,9 +1,7 @@
 """Continuous landing of usage rows, each usage id exactly once.
 
-The stream reads arriving Parquet files with the declared schema, drops repeats of a usage id
-within the watermark (repeated rows are identical, so a repeat is never newer than the
-original and, once past the watermark, is dropped as late), stamps the landing time and
-appends to a Parquet file sink, whose commit log makes restarts exactly-once.
+Every micro-batch appends the rows whose usage id hasn't landed yet, however late they arrive. A batch
+that is repeated after a stop finds its ids landed and adds nothing.
 """
 
 from __future__ import annotations
@@ -11,28 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.loads import new_rows
+from tidemark.plans.storage import TableStore
 from tidemark.schemas import SOURCE_SCHEMAS, SOURCE_TAG
 
 LANDING_COLUMNS = ["usage_id", "customer_id", "subscription_id", "usage_date", "data_used_gb",
                    "call_minutes_used", "sms_used", "overage_charges"]
+TABLE = "stg_service_usage"
 
 
 def start_usage_ingest(spark: SparkSession, source_dir: str, checkpoint: str, landing: str,
-                       dedupe_window: str = "7 days", files_per_batch: int = 1, available_now: bool = True):
-    """Start landing usage files arriving in ``source_dir`` into ``landing``."""
-    stream = (spark.readStream.schema(SOURCE_SCHEMAS["service_usage"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    rows = (stream.withColumn("_arrival", F.col("created_at").cast("timestamp"))
-            .withWatermark("_arrival", dedupe_window)
-            .dropDuplicatesWithinWatermark(["usage_id"])
-            .select(*LANDING_COLUMNS, F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"),
-                    F.lit(SOURCE_TAG).alias("_source")))
-    writer = (rows.writeStream.format("parquet").option("path", landing)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+                       files_per_batch: int | None = None, available_now: bool = True):
+    """Start landing usage files arriving in ``source_dir`` into the table store ``landing``."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["service_usage"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+
+    def land(batch: DataFrame, _: int) -> None:
+        store = TableStore(batch.sparkSession, landing)
+        rows = batch.select(*LANDING_COLUMNS, F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"),
+                            F.lit(SOURCE_TAG).alias("_source"))
+        target = store.read(TABLE)
+        store.append(TABLE, new_rows(rows.limit(0) if target is None else target, rows, "usage_id"))
+
+    writer = reader.parquet(source_dir).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_landed_usage(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed usage table (only files the sink committed)."""
-    return spark.read.parquet(landing)
+    """The landed usage table."""
+    return TableStore(spark, landing).read(TABLE)

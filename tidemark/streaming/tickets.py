@@ -78,7 +78,7 @@ def make_ticket_function(n: int, window: int):
 
 
 def start_ticket_stream(spark: SparkSession, source_dir: str, checkpoint: str, output: str, n: int = 2,
-                        window: int = 30, files_per_batch: int = 1, available_now: bool = True):
+                        window: int = 30, files_per_batch: int = 1000, available_now: bool = True):
     """Start the ticket alert stream over Parquet ticket files arriving in ``source_dir``."""
     ship_package(spark)
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["support_tickets"])

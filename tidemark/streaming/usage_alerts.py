@@ -135,7 +135,7 @@ def alert_input(stream: DataFrame, clean_subs: DataFrame, clean_plans_df: DataFr
 
 def start_usage_alert_stream(spark: SparkSession, source_dir: str, clean_subs: DataFrame,
                              clean_plans_df: DataFrame, checkpoint: str, output: str, pct: int = 80,
-                             files_per_batch: int = 1, available_now: bool = True):
+                             files_per_batch: int = 1000, available_now: bool = True):
     """Start the alert stream over Parquet usage files arriving in ``source_dir``."""
     ship_package(spark)
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["service_usage"])
