@@ -25,7 +25,9 @@ LITERAL = 0x110000
 #: Added to the lowest piece score for a character that no piece has.
 PENALTY = 10.0
 FILTER_BITS = 20
-WORDS_AT_ONCE = 1 << 19
+#: Bound the matrices of one step: code points of words to encode, and tokens to decode.
+WORDS_AT_ONCE = 1 << 18
+TOKENS_AT_ONCE = 1 << 18
 
 
 class Pieces:
@@ -163,12 +165,10 @@ def encoder(vocabulary: bytes):
         pieces = Pieces(vocabulary)
         for column in columns:
             data, borders = column_bytes(column)
-            parts = []
             for lo, hi in row_groups(borders):
                 tokens, splits = pieces.encode(data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo])
                 missing = pa.array(column[lo:hi].is_null().to_numpy(zero_copy_only=False))
-                parts.append(pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(tokens, pa.int32()), mask=missing))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(tokens, pa.int32()), mask=missing)
     return once(F.arrow_udf(run, "array<int>"))
 
 
@@ -177,9 +177,11 @@ def decoder(vocabulary: bytes):
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = Pieces(vocabulary)
         for column in columns:
-            lengths = column.value_lengths().fill_null(0).to_numpy()
-            texts = pieces.decode(column.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lengths)]))
-            yield pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
+            borders = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy())])
+            for lo, hi in row_groups(borders, TOKENS_AT_ONCE):
+                part = column[lo:hi]
+                texts = pieces.decode(part.flatten().to_numpy().astype(np.int64), borders[lo:hi + 1] - borders[lo])
+                yield pa.array(texts, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False))
     return once(F.arrow_udf(run, "string"))
 
 
