@@ -70,11 +70,12 @@ def _across(members: DataFrame) -> DataFrame:
 
     ``members`` has (key, id, component, n_shingles). All members of a bucket outside its largest
     component are compared with every member, in blocks: a bucket's outsiders and its members are
-    dealt into as many parts as their shingles need, and each pair of parts meets in one task.
+    dealt into as many parts as their shingles need, and each pair of parts meets in one task. Buckets of
+    two are done, as one of them was the pivot.
     """
-    parts = members.groupBy("key", "component").agg(F.sum("n_shingles").alias("n")).groupBy("key").agg(
+    parts = members.groupBy("key", "component").agg(F.sum("n_shingles").alias("n"), F.count("*").alias("ids")).groupBy("key").agg(
         F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("n"),
-        F.max("n").alias("n_main"), F.count("*").alias("components")).filter("components > 1").select(
+        F.max("n").alias("n_main"), F.count("*").alias("components"), F.sum("ids").alias("ids")).filter("components > 1 and ids > 2").select(
         "key", "main", F.expr(f"ceil((n - n_main) / {BLOCK_SHINGLES})").alias("rows"),
         F.expr(f"ceil(n / {BLOCK_SHINGLES})").alias("columns"))
     dealt = members.join(parts, "key").withColumn("h", F.xxhash64("id"))
