@@ -6,15 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.session import new_work_dir
 
+#: Spark's switch for removing a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared work folder and read it back.
 
     Later steps start from the files, so neither a lost executor nor a second use repeats the work
-    before them.
+    before them. The shuffle files of the write are removed at its end instead of when the driver
+    happens to collect garbage; nothing else reads them.
     """
     folder = new_work_dir(spark, purpose)
-    df.write.parquet(folder)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(df.schema).parquet(folder)
 
 
