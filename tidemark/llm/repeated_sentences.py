@@ -83,8 +83,10 @@ def repeated_paragraphs(spark: SparkSession, docs: DataFrame, id_col: str = "doc
     ship_package(spark)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     rows = written(spark, texts.mapInArrow(_paragraph_rows(least_words), "doc long, start long, size long, id long, n_shingles long, keys array<long>"), "paragraphs")
-    copies = rows.groupBy("id").agg(F.count("*").alias("seen")).filter("seen > 1").select("id")
-    banded = rows.select("id", "n_shingles", F.explode("keys").alias("key")).distinct()
+    keys = [F.min(F.col("keys")[k]).alias(f"key{k}") for k in range(BANDS)]
+    different = written(spark, rows.groupBy("id").agg(F.count("*").alias("seen"), F.min("n_shingles").alias("n_shingles"), *keys), "paragraphs")
+    copies = different.filter("seen > 1").select("id")
+    banded = different.select("id", "n_shingles", F.explode(F.array(*[f"key{k}" for k in range(BANDS)])).alias("key"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         sets = texts.mapInArrow(_paragraph_sets(least_words), "id long, shingles array<long>")
