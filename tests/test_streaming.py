@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
+
 from tests.helpers import d, rows_of, ts
 from tidemark.operators import alerts, analytics, cleaning
 from tidemark.session import new_work_dir
@@ -22,7 +24,7 @@ def _plans(spark):
 
 def _usage(uid, sub, day, gb, cust="C1"):
     return {"usage_id": uid, "customer_id": cust, "subscription_id": sub, "usage_date": d(day),
-            "data_used_gb": Decimal(gb), "created_at": ts("2024-07-01 00:00:00")}
+            "data_used_gb": Decimal(gb), "created_at": ts("2024-03-01 00:00:00")}
 
 
 def test_usage_alert_stream_matches_batch_with_late_and_repeated_rows(spark):
@@ -55,6 +57,43 @@ def test_usage_alert_stream_matches_batch_with_late_and_repeated_rows(spark):
                                                    (2, d("2024-01-01"), 21)]
 
 
+def test_usage_alert_stream_judges_lateness_by_row(spark):
+    plans = cleaning.clean_plans(_plans(spark))
+    subs = cleaning.clean_subscriptions(rows_of(spark, "customer_subscriptions", [
+        {"subscription_id": 1, "customer_id": "C1", "plan_id": 1, "start_date": d("2024-01-01")}]), "2024-07-31")
+    # Made-up usage: a row dated ten years ahead comes first and must close no month; one row arrives
+    # more than 60 days late, one has no arrival time.
+    batches = [[_usage(1, 1, "2034-01-05", "9.000") | {"created_at": ts("2024-01-06 00:00:00")}],
+               [_usage(2, 1, "2024-01-05", "5.000") | {"created_at": ts("2024-01-20 00:00:00")}],
+               [_usage(3, 1, "2024-01-12", "4.000") | {"created_at": ts("2024-03-01 00:00:00")},
+                _usage(4, 1, "2024-01-01", "9.000") | {"created_at": ts("2024-03-02 00:00:00")},
+                _usage(5, 1, "2024-02-12", "8.000") | {"created_at": None}]]
+    work = new_work_dir(spark, "test-stream")
+    for i, rows in enumerate(batches):
+        rows_of(spark, "service_usage", rows).coalesce(1).write.parquet(f"{work}/input/part{i:03d}")
+        usage_alerts.start_usage_alert_stream(spark, f"{work}/input/*/*.parquet", subs, plans, f"{work}/cp", f"{work}/out") \
+            .awaitTermination()
+    got = sorted((r["month"], r["usage_id"]) for r in usage_alerts.read_usage_alerts(spark, f"{work}/out").collect())
+    assert got == [(d("2024-01-01"), 3), (d("2024-02-01"), 5), (d("2034-01-01"), 1)]
+
+
+class _State:
+    """Stands in for the state of one group."""
+
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+def test_ticket_state_stops_growing_after_the_alert():
+    step, state = tickets.make_ticket_function(2, 30), _State()
+    first = list(step(("A",), iter([pd.DataFrame({"ticket_id": [1, 2], "day": [100, 110]})]), state))
+    assert first[0]["tickets_in_window"].tolist() == [2]
+    assert not list(step(("A",), iter([pd.DataFrame({"ticket_id": range(3, 1000), "day": 200})]), state))
+    assert state.get == ([1, 2], [100, 110], 110, 2)
+
+
 def test_ticket_stream_restart_keeps_one_alert_per_customer(spark):
     def t(tid, cust, day):
         return {"ticket_id": tid, "customer_id": cust, "created_date": d(day),

@@ -58,15 +58,17 @@ def plan_performance(fact_bills: DataFrame, dim_plan: DataFrame, dim_cust: DataF
     # sees customer grain, not bill grain.
     per_key = fact_bills.groupBy("plan_key", "customer_key").agg(
         F.sum("amount_due").alias("due"), F.sum("amount_paid").alias("paid"))
-    per_customer = per_key.join(cust, "customer_key").groupBy("plan_key", "customer_id").agg(
+    per_customer = per_key.join(cust, "customer_key").repartition("customer_id").groupBy("customer_id", "plan_key").agg(
         F.sum("due").alias("due"), F.sum("paid").alias("paid"),
         F.max(churned_flag().cast("int")).alias("churned"))
-    per_plan = per_customer.groupBy("plan_key").agg(
+    # One row of every customer is marked, so the marks of all plans add up to all billed customers.
+    marked = per_customer.withColumn("_one", F.row_number().over(Window.partitionBy("customer_id").orderBy("plan_key")) == 1)
+    per_plan = marked.groupBy("plan_key").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("churned").alias("churned_customers"),
         F.sum("due").cast("decimal(20,2)").alias("billed_revenue"),
-        F.sum("paid").cast("decimal(20,2)").alias("collected_revenue"))
-    total = per_customer.agg(F.countDistinct("customer_id").alias("_all"))
-    return (per_plan.join(plans, "plan_key").crossJoin(F.broadcast(total))
+        F.sum("paid").cast("decimal(20,2)").alias("collected_revenue"), F.count_if("_one").alias("_ones"))
+    # This window holds one row per plan.
+    return (per_plan.withColumn("_all", F.sum("_ones").over(Window.partitionBy())).join(plans, "plan_key")
             .select("plan_id", "plan_name", "plan_tier", "customers",
                     _ratio("customers", "_all").alias("customer_share"),
                     F.col("churned_customers").cast("long").alias("churned_customers"),

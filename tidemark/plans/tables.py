@@ -1,8 +1,9 @@
 """Jobs that return the warehouse's own tables: cleaning views, dimensions and facts.
 
-Dimension and fact jobs write their table to a fresh folder below the shared checkpoint
-folder (facts partitioned by month and clustered by customer inside each file) and return a
-scan of what was written.
+Dimension jobs publish a new version of their table in the store ``dimensions`` below the shared
+checkpoint folder; readers of the store see it once it is complete. Fact jobs write theirs to a fresh
+folder, partitioned by month and clustered by customer inside each file. All return a scan of what
+was written.
 """
 
 from __future__ import annotations
@@ -10,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.plans.storage import write_table
+from tidemark.plans.storage import TableStore, write_table
 from tidemark.plans.warehouse import Warehouse, warehouse_for
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, shared_dir
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -47,27 +48,32 @@ def clean_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_fact(df: DataFrame, path: str, customer_col: str = "customer_key") -> DataFrame:
     """Write a fact partitioned by month of its date key, customers clustered within files.
 
-    Rows are not shuffled for the write: each task sorts its own rows by month and customer
-    and writes one file per month it holds, so no month lands in a single task.
+    Rows are brought together by month, so that a month has few files; adaptive execution splits
+    months that are too large for one task.
     """
     staged = df.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-    written = write_table(staged.sortWithinPartitions("month_key", customer_col), path, ["month_key"])
+    written = write_table(staged.hint("rebalance", "month_key").sortWithinPartitions("month_key", customer_col), path, ["month_key"])
     return written.select(*df.columns)
 
 
+def dimensions(spark: SparkSession) -> TableStore:
+    """The published dimension tables."""
+    return TableStore(spark, f"{shared_dir(spark)}/tidemark/dimensions")
+
+
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """The calendar dimension, written whole."""
-    return write_table(_wh(spark, source_dir).dim_date, f"{new_work_dir(spark, 'dim')}/dim_date")
+    return dimensions(spark).publish("dim_date", _wh(spark, source_dir).dim_date)
 
 
 def dim_service_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     """The plan dimension, written whole."""
-    return write_table(_wh(spark, source_dir).dim_service_plan, f"{new_work_dir(spark, 'dim')}/dim_service_plan")
+    return dimensions(spark).publish("dim_service_plan", _wh(spark, source_dir).dim_service_plan)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension from a first history run, written whole."""
-    return write_table(_wh(spark, source_dir).dim_customer, f"{new_work_dir(spark, 'dim')}/dim_customer")
+    return dimensions(spark).publish("dim_customer", _wh(spark, source_dir).dim_customer)
 
 
 def fact_service_usage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -42,48 +42,31 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 MISSING = -1
+COLUMNS = ["start_day", "subscription_id", "plan_id", "fee_cents", "fee_rank"]
 
 
-def _downgrades(subs: list[tuple]) -> dict[int, tuple]:
-    """Map subscription id -> (from plan, to plan, steps) for every downgrade in the list."""
-    out = {}
-    for prev, cur in zip(subs, subs[1:]):
-        _, _, p_plan, p_fee, p_rank = prev
-        start, sid, plan, fee, rank = cur
-        if p_fee != MISSING and fee != MISSING and fee < p_fee:
-            out[sid] = (p_plan, plan, rank - p_rank)
-    return out
+def _downgrades(subs: pd.DataFrame) -> pd.DataFrame:
+    """The downgrades among one customer's subscriptions, which are in order of start date and id."""
+    before, after = subs.iloc[:-1].reset_index(drop=True), subs.iloc[1:].reset_index(drop=True)
+    found = pd.DataFrame({
+        "subscription_id": after["subscription_id"], "change_date": after["start_day"], "from_plan_id": before["plan_id"],
+        "to_plan_id": after["plan_id"], "steps": after["fee_rank"] - before["fee_rank"]})
+    return found[(before["fee_cents"] != MISSING) & (after["fee_cents"] != MISSING) & (after["fee_cents"] < before["fee_cents"])]
 
 
 def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (customer_id,) = key
-    if state.exists:
-        subs = list(zip(*state.get)) if state.get[0] else []
-        subs = [tuple(int(v) for v in s) for s in subs]
-    else:
-        subs = []
-    before = _downgrades(sorted(subs))
-    known = {s[1] for s in subs}
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            if int(row.subscription_id) in known:
-                continue
-            known.add(int(row.subscription_id))
-            fee = MISSING if pd.isna(row.fee_cents) else int(row.fee_cents)
-            rank = MISSING if pd.isna(row.fee_rank) else int(row.fee_rank)
-            subs.append((int(row.start_day), int(row.subscription_id), int(row.plan_id), fee, rank))
-    subs.sort()
-    after = _downgrades(subs)
-    starts = {s[1]: s[0] for s in subs}
-    rows = []
-    for sid in set(before) | set(after):
-        if before.get(sid) == after.get(sid):
-            continue
-        frm, to, steps = after.get(sid, before.get(sid))
-        rows.append((customer_id, sid, pd.Timestamp(starts[sid], unit="D").date(), frm, to, steps, sid in after))
-    state.update(tuple(list(col) for col in zip(*subs)) if subs else ([], [], [], [], []))
-    if rows:
-        yield pd.DataFrame(rows, columns=ALERT_SCHEMA.names)
+    known = pd.DataFrame(dict(zip(COLUMNS, state.get if state.exists else [[]] * len(COLUMNS))), dtype="int64")
+    new = pd.concat(batches)[COLUMNS].fillna(MISSING).astype("int64")
+    subs = pd.concat([known, new]).drop_duplicates("subscription_id").sort_values(COLUMNS[:2])
+    state.update(tuple(subs[c].tolist() for c in COLUMNS))
+    # What holds now and didn't before is emitted; of what no longer holds, only ids without a new alert.
+    old, now = _downgrades(known), _downgrades(subs)
+    changed = now.merge(old, how="left", indicator=True).query("_merge == 'left_only'").drop(columns="_merge")
+    gone = old[~old["subscription_id"].isin(now["subscription_id"])]
+    out = pd.concat([changed.assign(active=True), gone.assign(active=False)])
+    if len(out):
+        out["change_date"] = pd.to_datetime(out["change_date"], unit="D").dt.date
+        yield out.assign(customer_id=key[0])[ALERT_SCHEMA.names]
 
 
 def start_downgrade_stream(spark: SparkSession, source_dir: str, clean_plans_df: DataFrame, checkpoint: str,

@@ -1,9 +1,9 @@
 """Repeated-ticket alerts as a stateful stream over arriving support tickets.
 
-State per customer holds its ticket count per created date. After each batch the first day on
-which the customer had ``n`` tickets within ``days`` days is recomputed; when it changes (a
-late ticket can move it earlier) the new alert is emitted and the versioned sink keeps the
-latest, so each customer appears once and restarts never repeat an alert.
+State per customer holds its tickets up to the first day on which it had ``n`` tickets within
+``days`` days. Later tickets can't change that day, so they are dropped and the state stops growing
+with the alert. A late ticket can move the day earlier; the new alert is then emitted and the
+versioned sink keeps the latest, so each customer appears once and restarts never repeat an alert.
 """
 
 from __future__ import annotations
@@ -53,24 +53,20 @@ def make_ticket_function(n: int, window: int):
         (customer_id,) = key
         if state.exists:
             ids, days, alert_day, alert_count = state.get
-            ids, days = list(ids), list(days)
         else:
             ids, days, alert_day, alert_count = [], [], None, None
-        seen = set(ids)
-        for pdf in batches:
-            for tid, day in zip(pdf["ticket_id"].tolist(), pdf["day"].tolist()):
-                if int(tid) not in seen:
-                    seen.add(int(tid))
-                    ids.append(int(tid))
-                    days.append(int(day))
-        found = first_alert(np.array(days, dtype=np.int64), n, window)
+        new = pd.concat(batches)
+        ids, first = np.unique(np.concatenate([np.array(ids, np.int64), new["ticket_id"]]), return_index=True)
+        days = np.concatenate([np.array(days, np.int64), new["day"]])[first]
+        found = first_alert(days, n, window)
         out = None
         if found is not None and (found[0], found[1]) != (alert_day, alert_count):
             alert_day, alert_count = found
             out = pd.DataFrame({"customer_id": [customer_id],
                                 "first_alert_date": [pd.Timestamp(alert_day, unit="D").date()],
                                 "tickets_in_window": [alert_count]})
-        state.update((ids, days, alert_day, alert_count))
+        needed = days <= (found[0] if found else np.inf)
+        state.update((ids[needed].tolist(), days[needed].tolist(), alert_day, alert_count))
         if out is not None:
             yield out
 

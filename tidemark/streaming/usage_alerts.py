@@ -4,9 +4,12 @@ State is kept per (subscription, month) in the checkpoint. Cleaned data is never
 adding rows can only move the crossing row earlier, never later; the state therefore keeps
 only the rows up to the current crossing (all rows until the month first crosses), and a
 repeated row changes nothing. A late row before the crossing raises its cumulative total or
-moves it earlier; either way the revised alert is emitted again. Rows may arrive out of date order and up to
-60 days late: the watermark trails the latest usage date by 60 days, and a month's state
-expires once the watermark passes the month's end, when no accepted row can reach it.
+moves it earlier; either way the revised alert is emitted again.
+
+Lateness is judged per row, by its own ``created_at``: a row created more than 60 days after its
+usage date is ignored. The watermark trails the latest ``created_at`` by 60 days and a month's
+state expires once it passes the month's end, so a usage date that is wrong closes no other month.
+Rows without ``created_at`` count as long as their month is open.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from tidemark.session import ship_package
 from tidemark.streaming.sinks import latest_versions, versioned_writer
 
 EPOCH = dt.date(1970, 1, 1)
-LATENESS = "60 days"
+LATENESS_DAYS = 60
 
 STATE_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
@@ -69,27 +72,21 @@ def make_alert_function(pct: int):
             return
         if state.exists:
             customer_id, limit_h, ids, days, data_th, alert_id, alert_th = state.get
-            ids, days, data_th = list(ids), list(days), list(data_th)
         else:
             if state.getCurrentWatermarkMs() >= _month_end_ms(month):
                 return  # the month closed and expired; late rows are ignored
             customer_id, limit_h, ids, days, data_th, alert_id, alert_th = None, None, [], [], [], None, None
-        seen = set(ids)
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.usage_id in seen:
-                    continue
-                seen.add(row.usage_id)
-                ids.append(int(row.usage_id))
-                days.append(int(row.day))
-                data_th.append(int(row.data_th))
-                customer_id, limit_h = row.customer_id, int(row.limit_h)
-        if not ids:
+        new = pd.concat(batches)
+        if len(new):
+            customer_id, limit_h = new["customer_id"].iloc[-1], int(new["limit_h"].iloc[-1])
+        # The first row of an id counts; unique ids in order of day, then id.
+        ids_s, first = np.unique(np.concatenate([np.array(ids, np.int64), new["usage_id"]]), return_index=True)
+        if not len(ids_s):
             return
-        order = np.lexsort((np.array(ids), np.array(days)))
-        ids_s = np.array(ids, dtype=np.int64)[order]
-        days_s = np.array(days, dtype=np.int64)[order]
-        data_s = np.array(data_th, dtype=np.int64)[order]
+        days_s = np.concatenate([np.array(days, np.int64), new["day"]])[first]
+        data_s = np.concatenate([np.array(data_th, np.int64), new["data_th"]])[first]
+        order = np.argsort(days_s, kind="stable")
+        ids_s, days_s, data_s = ids_s[order], days_s[order], data_s[order]
         cum = np.cumsum(data_s)
         hit = np.nonzero(cum * 10 >= limit_h * pct)[0]
         out = None
@@ -105,8 +102,7 @@ def make_alert_function(pct: int):
         if state.getCurrentWatermarkMs() >= _month_end_ms(month):
             state.remove()
         else:
-            state.update((customer_id, limit_h, ids_s.tolist(), [int(d) for d in days_s], data_s.tolist(), alert_id,
-                          alert_th))
+            state.update((customer_id, limit_h, ids_s.tolist(), days_s.tolist(), data_s.tolist(), alert_id, alert_th))
             state.setTimeoutTimestamp(_month_end_ms(month))
         if out is not None:
             yield out
@@ -122,8 +118,9 @@ def alert_input(stream: DataFrame, clean_subs: DataFrame, clean_plans_df: DataFr
     plans = clean_plans_df.filter(F.col("data_limit_gb") > 0).select(F.col("plan_id").alias("_p"), "data_limit_gb")
     rows = (stream.filter(F.col("usage_id").isNotNull() & F.col("customer_id").isNotNull()
                           & F.col("usage_date").isNotNull())
-            .withColumn("_event", F.col("usage_date").cast("timestamp"))
-            .withWatermark("_event", LATENESS))
+            .filter(f"created_at is null or datediff(created_at, usage_date) <= {LATENESS_DAYS}")
+            .withColumn("_event", F.col("created_at").cast("timestamp"))
+            .withWatermark("_event", f"{LATENESS_DAYS} days"))
     return (rows.join(subs, F.col("subscription_id") == F.col("_sid"))
             .join(plans, F.col("_pid") == F.col("_p"))
             .select("subscription_id", F.trunc("usage_date", "month").alias("month"), "_event",
