@@ -32,21 +32,23 @@ def build_and_publish(w: Warehouse, store: TableStore) -> DataFrame:
     Returns one row per table: rows, failed tests on that model, and whether the run was
     published (the same for every row).
     """
-    staged: dict[str, tuple[str, DataFrame]] = {}
-    for name, df in w.tables().items():
+    locations: dict[str, str] = {}
+
+    def write(name: str, df: DataFrame) -> DataFrame:
         if name in FACTS:
-            location = f"{store.root}/{name}/{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-            staged[name] = (location, write_fact(df, location))
-        else:
-            staged[name] = store.stage(name, df)
-    written = {name: df for name, (_, df) in staged.items()}
+            locations[name] = f"{store.root}/{name}/{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+            return write_fact(df, locations[name])
+        locations[name], scan = store.stage(name, df)
+        return scan
+
+    written = w.write_tables(write)
     report = quality.run_tests(written, quality.warehouse_test_suite(calendar_end(w.as_of))).persist()
     per_model = {r["model"]: r["failed"] for r in report.groupBy("model").agg(
         F.count_if(~F.col("passed")).alias("failed")).collect()}
     published = all(v == 0 for v in per_model.values())
     report.unpersist()
     if published:
-        store.commit_many([(name, store.latest(name)[0] + 1, location) for name, (location, _) in staged.items()])
+        store.commit_many([(name, store.latest(name)[0] + 1, location) for name, location in locations.items()])
     counts = None
     for name, df in written.items():
         part = df.agg(F.count(F.lit(1)).alias("rows")).select(

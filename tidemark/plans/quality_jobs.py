@@ -80,6 +80,7 @@ def staging_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 33 warehouse tests with failure counts."""
-    w = warehouse_for(spark, source_dir)
-    return quality.run_tests(w.tables(), quality.warehouse_test_suite())
+    """The 33 warehouse tests with failure counts, run on tables that are each written once."""
+    work = new_work_dir(spark, "warehouse-tests")
+    tables = warehouse_for(spark, source_dir).write_tables(lambda name, df: write_table(df, f"{work}/{name}"))
+    return quality.run_tests(tables, quality.warehouse_test_suite())

@@ -7,6 +7,7 @@ asks only for the tables it needs and Catalyst sees the whole plan.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ from tidemark.sources import SourceTables
 AS_OF = dt.date(2024, 7, 31)
 CALENDAR_START = dt.date(2024, 1, 1)
 
+#: The built tables, in dependency order.
+TABLES = ("stg_customers", "stg_service_plans", "stg_subscriptions", "stg_service_usage", "stg_billing_events",
+          "dim_date", "dim_service_plan", "dim_customer", "fact_service_usage", "fact_billing_events")
+
 
 def calendar_end(as_of: dt.date) -> dt.date:
     """The calendar's last day: the end of the reporting date's year."""
@@ -136,18 +141,14 @@ class Warehouse:
 
     def tables(self) -> dict[str, DataFrame]:
         """The ten built tables, in dependency order."""
-        return {
-            "stg_customers": self.stg_customers,
-            "stg_service_plans": self.stg_service_plans,
-            "stg_subscriptions": self.stg_subscriptions,
-            "stg_service_usage": self.stg_service_usage,
-            "stg_billing_events": self.stg_billing_events,
-            "dim_date": self.dim_date,
-            "dim_service_plan": self.dim_service_plan,
-            "dim_customer": self.dim_customer,
-            "fact_service_usage": self.fact_service_usage,
-            "fact_billing_events": self.fact_billing_events,
-        }
+        return {name: getattr(self, name) for name in TABLES}
+
+    def write_tables(self, write: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+        """The ten built tables, each written once by ``write(name, table)``, which returns a scan of
+        what it wrote. Tables further on are built from those scans, not from the sources again."""
+        for name in TABLES:
+            setattr(self, name, write(name, getattr(self, name)))
+        return self.tables()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
