@@ -1,12 +1,13 @@
 """Stages of the corpus pipeline: each takes (spark, documents, folder of tables) and returns a DataFrame.
 
-All but the last return the columns they were given. Rows are told apart by ``doc_id``.
+All but the last return the columns they were given.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tidemark.llm.components import written
 from tidemark.llm.decontamination import find_benchmark_passages
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.pieces import with_tokens
@@ -20,9 +21,16 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies, over five-word shingles."""
-    copies = near_duplicate_groups(spark, docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[f"`{c}`" for c in docs.columns])
+    """One row of every group of near copies, over five-word shingles: that with the smallest id.
+
+    Every row counts by itself, so of rows with equal ids or none one stays as well; a row without an
+    id stays only where its group has no id at all.
+    """
+    rows = written(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "one-of-each-group")
+    groups = near_duplicate_groups(spark, rows, "_row").select("_row", "component_id")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(first, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
