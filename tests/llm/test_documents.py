@@ -125,6 +125,14 @@ def test_benchmark_items_are_found_whole_and_slightly_changed(spark):
     assert got == {1: [(1, 90)], 2: [(1, 0)], 3: [], 4: [], 5: [], 6: [(4, 9)], 7: [(5, 0)], 8: []}
 
 
+def test_benchmark_items_are_found_without_their_last_words(spark):
+    items = {n: words(20 + n, n) for n in (51, 100)}
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    docs = spark.createDataFrame([(51, " ".join(items[51][:50])), (100, " ".join(items[100][:90]))], "doc_id long, text string")
+    got = {r.doc_id: [(m.item_id, m.first_word, m.similarity) for m in r.leaks] for r in find_benchmark_passages(spark, docs, benchmark).collect()}
+    assert got == {51: [(51, 0, 46 / 47)], 100: [(100, 0, 86 / 96)]}
+
+
 def test_languages_of_held_out_texts(spark):
     def text(letters: str, seed: int) -> str:
         pick = random.Random(seed)

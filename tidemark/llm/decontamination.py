@@ -1,9 +1,9 @@
-"""Benchmark passages in a corpus: SimHash windows find candidates, exact shingles confirm them."""
+"""Benchmark passages in a corpus: SimHashes of short windows find candidates, exact shingles confirm them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -13,22 +13,13 @@ from tidemark.llm.components import once
 from tidemark.llm.words import PLAIN, column_bytes, mix, row_groups, word_hashes
 from tidemark.session import ship_package
 
-#: Bits in which a window's fingerprint may differ from an item's.
-RADIUS = 11
-BLOCKS = 4
 #: Bytes of benchmark text that one pass over the corpus looks for.
 PASS_BYTES = 4 << 20
 WORDS = 5
 #: Text searched at once; its window sums stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
-
-
-def window_sizes(longest: int) -> list[int]:
-    """Window sizes in steps of about a quarter; an item uses the largest that fits into it."""
-    sizes = [1]
-    while sizes[-1] < longest:
-        sizes.append(max(sizes[-1] + 1, sizes[-1] * 5 // 4))
-    return sizes
+#: Low bits of a fingerprint that are looked up in a table first.
+LOW_BITS = np.uint64((1 << 22) - 1)
 
 
 def bit_sums(hashes: np.ndarray, longest: int) -> list[np.ndarray]:
@@ -53,81 +44,103 @@ def simhashes(sums: list[np.ndarray], size: int) -> np.ndarray:
     return np.packbits(counts > pairs // 2, axis=1, bitorder="little").view(np.uint64).ravel()
 
 
-def near_blocks(prints: np.ndarray) -> np.ndarray:
-    """For each 16-bit block of a fingerprint, whether a value is near enough to one in ``prints``.
+def window_prints(hashes: np.ndarray, size: int) -> np.ndarray:
+    """SimHashes of all windows of ``size`` words."""
+    return simhashes(bit_sums(hashes, size), size) if size > 1 else hashes
 
-    Fingerprints within RADIUS bits differ by at most RADIUS // BLOCKS bits in one block at least, so
-    a window without a marked block is within the radius of none.
-    """
-    flips = [sum(1 << b for b in c) for k in range(RADIUS // BLOCKS + 1) for c in combinations(range(16), k)]
-    table = np.zeros((BLOCKS, 1 << 16), bool)
-    for block, values in enumerate(prints.view(np.uint16).reshape(-1, BLOCKS).T):
-        table[block, (values[:, None] ^ np.array(flips, np.uint16)).ravel()] = True
-    return table
 
-
-def weights(hashes: np.ndarray) -> dict[int, int]:
-    """Five-word shingles with how often they occur; fewer words are one shingle."""
-    size = min(WORDS, len(hashes))
+def shingle_values(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` words from each word on."""
     value = np.zeros(len(hashes) - size + 1, np.uint64)
     for k in range(size):
         value = mix(value + hashes[k:k + len(value)])
-    return dict(zip(*(x.tolist() for x in np.unique(value, return_counts=True))))
-
-
-def weighted_similarity(a: dict[int, int], b: dict[int, int]) -> float:
-    both = sum(min(n, b.get(k, 0)) for k, n in a.items())
-    return both / (sum(a.values()) + sum(b.values()) - both)
+    return value
 
 
 class Items:
-    """Benchmark items ready for the search, by window size."""
+    """Benchmark items ready for the search.
+
+    A stretch that is similar to ``least`` has at least that share of an item's shingles. So of any
+    choice of more than the other shingles it has one, wherever the edits are; the choice is those
+    that the fewest items have. ``anchors`` has their fingerprints by window size.
+    """
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], least: float):
         data, borders = column_bytes(pa.array([text for _, text in items], pa.large_string()))
         hashes, splits, _ = word_hashes(data, borders, PLAIN)
         self.ids = [item for item, _ in items]
-        self.words = [hashes[lo:hi] for lo, hi in zip(splits[:-1], splits[1:])]
-        self.weights = [weights(w) if len(w) else {} for w in self.words]
-        self.longest = max(map(len, self.words), default=0)
-        self.sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = {}
-        grid = np.array(window_sizes(self.longest))
-        by_size: dict[int, list[tuple[int, int, int]]] = {}
-        for i, own in enumerate(self.words):
-            if len(own):
-                size = int(grid[np.searchsorted(grid, len(own), side="right") - 1])
-                prints = simhashes(bit_sums(own, self.longest), size) if size > 1 else own[:1]
-                by_size.setdefault(size, []).extend({(i, 0, int(prints[0])), (i, len(own) - size, int(prints[-1]))})
-        for size, found in by_size.items():
-            prints = np.array([p for _, _, p in found], np.uint64)
-            self.sizes[size] = (np.array([i for i, _, _ in found]), np.array([s for _, s, _ in found]), prints, near_blocks(prints))
+        self.lengths = np.maximum(np.diff(splits) - WORDS + 1, np.minimum(np.diff(splits), 1))
+        self.shingles: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.anchors: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size in range(1, WORDS + 1):
+            mine = np.flatnonzero(np.diff(splits) >= size if size == WORDS else np.diff(splits) == size)
+            if not len(mine):
+                continue
+            values, prints = shingle_values(hashes, size), window_prints(hashes, size)
+            at = np.concatenate([np.arange(splits[i], splits[i] + self.lengths[i]) for i in mine])
+            _, which, seen = np.unique(values[at], return_inverse=True, return_counts=True)
+            often = np.zeros(len(values), np.int64)
+            often[at] = seen[which]
+            chosen, owner = [], []
+            for i in mine.tolist():
+                lo, n = splits[i], int(self.lengths[i])
+                self.shingles[i] = np.unique(values[lo:lo + n], return_counts=True)
+                rare = np.argsort(often[lo:lo + n], kind="stable")[:n - max(1, math.ceil(least * n - 1e-9)) + 1]
+                chosen.append(np.unique(prints[lo + rare]))
+                owner.append(np.full(len(chosen[-1]), i))
+            chosen, owner = np.concatenate(chosen), np.concatenate(owner)
+            order = np.argsort(chosen, kind="stable")
+            table = np.zeros(int(LOW_BITS) + 1, bool)
+            table[chosen & LOW_BITS] = True
+            self.anchors[size] = (chosen[order], owner[order], table)
+
+
+def similarities(values: np.ndarray, shingles: tuple[np.ndarray, np.ndarray], length: int) -> np.ndarray:
+    """Weighted Jaccard similarity of an item to the ``length`` shingles from each of ``values`` on, or to the rest.
+
+    An occurrence counts for the stretches that hold it and fewer earlier ones than the item has.
+    """
+    known, times = shingles
+    which = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    at = np.flatnonzero(known[which] == values)
+    at = at[np.argsort(which[at], kind="stable")]
+    which = which[at]
+    back = np.arange(len(at)) - times[which]
+    earlier = np.maximum(back, 0)
+    full = np.where((back >= 0) & (which[earlier] == which), at[earlier], -1)
+    change = np.bincount(np.maximum(full, at - length) + 1, minlength=len(values) + 1)
+    both = np.cumsum(change - np.bincount(at + 1, minlength=len(values) + 1))[:-1]
+    return both / (length + np.minimum(length, len(values) - np.arange(len(values))) - both)
 
 
 def search(items: Items, hashes: np.ndarray, splits: np.ndarray, least: float) -> dict[tuple[int, int], tuple[float, int]]:
-    """Best (similarity, first word) of every (row, item) that reaches ``least``."""
+    """Best (similarity, first word) of every (row, item) that reaches ``least``; of equals the first."""
     row = np.repeat(np.arange(len(splits) - 1), np.diff(splits))
-    sums = bit_sums(hashes, items.longest)
-    seen, best = set(), {}
-    for size, (item, shift, prints, table) in items.sizes.items():
+    best: dict[tuple[int, int], tuple[float, int]] = {}
+    for size, (prints, owner, table) in items.anchors.items():
         if size > len(hashes):
             continue
-        found = simhashes(sums, size) if size > 1 else hashes
-        blocks = found.view(np.uint16).reshape(-1, BLOCKS)
-        near = table[0][blocks[:, 0]]
-        for k in range(1, BLOCKS):
-            near |= table[k][blocks[:, k]]
-        near = np.flatnonzero(near & (row[:len(found)] == row[size - 1:]))
-        for i, s, own in zip(item, shift, prints):
-            for at in (near[np.bitwise_count(found[near] ^ own) <= RADIUS] - s).tolist():
-                r = row[at + s]
-                at = max(at, int(splits[r]))
-                if (at, i) in seen:
-                    continue
-                seen.add((at, i))
-                window = hashes[at:min(at + len(items.words[i]), splits[r + 1])]
-                score = weighted_similarity(items.weights[i], weights(window))
-                if score >= least and (score, splits[r] - at) > best.get((r, i), (0, 0)):
-                    best[r, i] = (score, splits[r] - at)
+        found = window_prints(hashes, size)
+        at = np.flatnonzero(table[found & LOW_BITS] & (row[:len(found)] == row[size - 1:]))
+        lo, hi = np.searchsorted(prints, found[at], "left"), np.searchsorted(prints, found[at], "right")
+        n = hi - lo
+        if not n.any():
+            continue
+        item = owner[np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        at = np.repeat(at, n)
+        order = np.lexsort((at, item))
+        at, item = at[order], item[order]
+        # Anchors of one item that no stretch can share are looked at apart.
+        new = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (row[at[1:]] != row[at[:-1]]) | (np.diff(at) >= items.lengths[item[1:]])]))
+        values = shingle_values(hashes, size)
+        for i, first, last in zip(item[new].tolist(), at[new].tolist(), at[np.append(new[1:], len(at)) - 1].tolist()):
+            r, length = int(row[first]), int(items.lengths[i])
+            start = max(first - length + 1, int(splits[r]))
+            stop = min(last + length, int(splits[r + 1]) - size + 1)
+            scores = similarities(values[start:stop], items.shingles[i], length)[:last - start + 1]
+            top = int(np.argmax(scores))
+            if scores[top] >= least and scores[top] > best.get((r, i), (0, 0))[0]:
+                best[r, i] = (float(scores[top]), start + top - int(splits[r]))
     return best
 
 
@@ -135,14 +148,14 @@ def _matches(found_items: list[tuple[int, str]], least: float):
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("first_word", pa.int64()), ("similarity", pa.float64())]))
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        items = Items(found_items)
+        items = Items(found_items, least)
         for column in columns:
             data, borders = column_bytes(column)
             out: list[list[dict]] = [[] for _ in range(len(column))]
             for lo, hi in row_groups(borders, BLOCK_BYTES):
                 hashes, splits, _ = word_hashes(data[borders[lo]:borders[hi]], borders[lo:hi + 1] - borders[lo], PLAIN)
                 for (r, i), (score, at) in sorted(search(items, hashes, splits, least).items()):
-                    out[lo + r].append({"item_id": items.ids[i], "first_word": -at, "similarity": score})
+                    out[lo + r].append({"item_id": items.ids[i], "first_word": at, "similarity": score})
             yield pa.array(out, kind)
     return once(F.arrow_udf(run, "array<struct<item_id: long, first_word: long, similarity: double>>"))
 
@@ -152,9 +165,10 @@ def find_benchmark_passages(spark: SparkSession, docs: DataFrame, benchmark: Dat
     """All rows of ``docs`` with ``leaks``: the benchmark items (item_id, text) that the text holds.
 
     A text holds an item if a stretch of as many words has the same five-word shingles, weighted by
-    their counts, to a similarity of ``least`` or more; case and ASCII punctuation don't count. Every
-    item's best stretch is given. Every window of about an item's size gets a SimHash, and all within
-    11 of 64 bits of an item's are compared exactly.
+    their counts, to a similarity of ``least`` or more; case and ASCII punctuation don't count. At a
+    text's end the stretch may be shorter. Every item's best stretch is given. Every window of five words
+    gets a SimHash, and all stretches around one that equals an item's are compared exactly, so none
+    is missed, wherever it was edited.
 
     The benchmark is searched for in parts of 4 MB of text, each in one pass over the corpus, so it may
     have any size. Null and empty texts, and items without words, match nothing; equal items are found
