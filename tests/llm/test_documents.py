@@ -5,10 +5,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tidemark.llm.components import components
-from tidemark.llm.decontamination import find_benchmark_passages
+from tidemark.llm.decontamination import Items, find_benchmark_passages, search
 from tidemark.llm.language import identify_languages
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.pieces import with_text, with_tokens
@@ -16,6 +17,7 @@ from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.repeated_sentences import repeated_paragraphs
 from tidemark.llm.sharding import domain, permuted, shuffled_shards
 from tidemark.llm.tokenizer_quality import judge_texts
+from tidemark.llm.words import PLAIN, column_bytes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, verdict string, id long"
 
@@ -172,3 +174,16 @@ def test_empty_tables_give_empty_results(spark, docs):
                    with_tokens(spark, none), judge_texts(spark, none), shuffled_shards(spark, none.select("doc_id"), 3),
                    find_benchmark_passages(spark, none, benchmark)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("n", [50, 100, 200, 400])
+def test_benchmark_items_with_a_phrase_rewritten_in_the_middle_are_found(n):
+    phrase = (n - 4) // 9 - 4
+    at = (n - phrase) // 2
+    for seed in range(40):
+        item = words(1000 + seed, n)
+        text = words(2000, 30) + item[:at] + words(3000 + seed, phrase) + item[at + phrase:] + words(4000, 30)
+        data, borders = column_bytes(pa.array([" ".join(text)], pa.large_string()))
+        hashes, splits, _ = word_hashes(data, borders, PLAIN)
+        found = search(Items([(1, " ".join(item))], 0.8), hashes, splits, 0.8)
+        assert found[0, 0][0] >= 0.8 and found[0, 0][1] == 30
