@@ -102,6 +102,18 @@ def test_shared_passage_is_one_group_and_its_first_place_stays(spark, docs):
     assert {r.kept for r in rows if r.doc_id == 6} == {False}
 
 
+def test_short_sentences_and_unspaced_scripts_are_found_inside_shared_passages(spark):
+    verse = "So it goes. We all fall down.\nWho knows? Nobody does.\nStill we sing. "
+    chinese = "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u6211\u4eec\u53bb\u516c\u56ed\u3002"
+    rows = [(1, "Here is one way to begin this little text. " + verse + "Then came the rain and it all ended there."),
+            (2, verse + "Something else stands behind the verse in this text."), (3, "\u6211" + "\u3002" + chinese), (4, chinese + "\u4f60"), (5, "So it goes. Quite another text follows on these words here.")]
+    texts = dict(rows)
+    got = repeated_paragraphs(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    parts = {(r.doc_id, texts[r.doc_id].encode()[r.start:r.start + r.size].decode().strip(), r.kept) for r in got}
+    lines = ["So it goes.", "We all fall down.", "Who knows?", "Nobody does.", "Still we sing."]
+    assert parts == {(d, line, d == 1) for d in (1, 2) for line in lines} | {(3, chinese, True), (4, chinese, False)}
+
+
 def test_tokens_decode_to_the_text(spark, docs):
     got = with_text(spark, with_tokens(spark, docs)).collect()
     assert all(r.decoded == r.text and (r.token_ids is None) == (r.text is None) for r in got)
