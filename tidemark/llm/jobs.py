@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidemark.llm.decontamination import find_benchmark_passages
 from tidemark.llm.language import identify_languages
 from tidemark.llm.near_duplicates import near_duplicate_groups
+from tidemark.llm.nearest import nearest_by_product
 from tidemark.llm.pieces import with_text, with_tokens
 from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.repeated_sentences import repeated_paragraphs
@@ -64,3 +65,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """Every sentence or line that documents share or nearly share, with its group and whether it stays."""
     return repeated_paragraphs(spark, documents(spark, folder))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings of highest inner product for every hundredth one."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet").selectExpr("vec_id as id", "embedding as vector")
+    return nearest_by_product(spark, rows).withColumnRenamed("id", "vec_id")
