@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from tests.helpers import d, rows_of
+from tests.helpers import d, rows_of, ts
 from tidemark.functions import moment
 from tidemark.operators import loads, quality
 from tidemark.plans import load_jobs, pipeline
@@ -183,6 +183,96 @@ def test_append_writes_only_new_rows_and_a_replay_none(spark):
     assert store.publish("t", first).count() == store.read("t").count() == 5
 
 
+def bag(df) -> list[tuple]:
+    """The rows in an order that takes nulls."""
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def files(store: TableStore, table: str) -> dict[str, set[str]]:
+    """The files of each part of a table."""
+    return {part: {f for folder in folders if folder for f in store.spark.read.parquet(folder).inputFiles()}
+            for part, folders in store.folders(table).items()}
+
+
+def test_replacing_parts_leaves_the_files_of_others(spark):
+    store = TableStore(spark, new_work_dir(spark, "test-parts"))
+    store.publish("t", spark.range(3))
+    part = "id % 10"
+    assert store.replace_parts("t", spark.range(100), part).count() == 100
+    before = files(store, "t")
+    changed = store.read("t", {"3", "4"}).filter("id % 10 = 4").unionByName(spark.range(1003, 1004))
+    assert bag(store.replace_parts("t", changed, part, {"3", "4", "77"})) == sorted(
+        [(i,) for i in range(100) if i % 10 != 3] + [(1003,)], key=str)
+    after = files(store, "t")
+    assert {p for p in before if before[p] == after[p]} == {"0", "1", "2", "5", "6", "7", "8", "9"}
+    assert store.replace_parts("t", spark.range(0), part, {"4"}).count() == 81
+    assert store.read("t", {"4"}).count() == 0 and store.publish("t", spark.range(2)).count() == store.read("t").count() == 2
+
+
+def test_bill_reload_writes_only_touched_months(spark):
+    """A bill paid since and a new one change their months; the months between keep their files."""
+    source = rows_of(spark, "billing_events", [
+        {"billing_id": i, "customer_id": "c", "subscription_id": 1, "billing_date": d(f"2024-0{i}-01"), "amount_due": Decimal(5),
+         "payment_status": "paid", "created_at": ts(f"2024-0{i}-02T00:00:00")} for i in range(1, 7)])
+    folder = new_work_dir(spark, "test-bills")
+    source.write.parquet(f"{folder}/billing_events.parquet")
+    store = TableStore(spark, f"{folder}/landing")
+    then = source.filter("billing_id < 6").withColumn("payment_status", F.expr("if(billing_id = 4, 'pending', payment_status)"))
+    load_jobs.upsert_landed(store, "stg_billing_events", loads.land(then, "billing_events", ts("2024-05-31T00:00:00")), "billing_id")
+    before = files(store, "stg_billing_events")
+    landed = load_jobs.reload_bills(spark, folder, store, ts("2024-06-01T00:00:00"), 60, ts("2024-07-01T00:00:00"))
+    after = files(store, "stg_billing_events")
+    assert [tuple(r) for r in landed.select("billing_id", "payment_status").orderBy("billing_id").collect()] == [(i, "paid") for i in range(1, 7)]
+    assert {p for p in after if after[p] == before.get(p)} == {"2024-01", "2024-02", "2024-03", "2024-05"}
+
+
+def test_backfill_stopped_after_every_batch_loads_the_same(spark, monkeypatch):
+    whole = bag(load_jobs.landing_backfill(spark, data_dir("sf0.001")))
+    store = TableStore(spark, new_work_dir(spark, "test-backfill"))
+    append, stage = TableStore.append_batch, TableStore.stage
+    stops = []
+
+    def stop_after(self, *args):
+        append(self, *args)
+        stops.append("after")
+        raise RuntimeError("stopped")
+
+    def stop_within(self, *args):
+        stage(self, *args)
+        stops.append("within")
+        raise RuntimeError("stopped")
+
+    run = lambda: load_jobs.backfill(spark, data_dir("sf0.001"), store, load_jobs.RUN_TS)
+    monkeypatch.setattr(TableStore, "stage", stop_within)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    monkeypatch.setattr(TableStore, "stage", stage)
+    monkeypatch.setattr(TableStore, "append_batch", stop_after)
+    for _ in whole:
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+    assert bag(run()) == whole and stops == ["within"] + ["after"] * len(whole)
+    for table, (source, key) in load_jobs.APPENDED.items():
+        ids = spark.read.parquet(f"{data_dir('sf0.001')}/{source}.parquet").select(key).distinct()
+        assert bag(store.read(table).select(key)) == bag(ids)
+
+
+def test_own_tests_run_beside_declared_ones(spark):
+    model = spark.createDataFrame([(1, 5), (1, 6), (2, None), (None, 7), (None, 7)], "id int, n int")
+    own = [quality.OwnTest("m", "small", "n", lambda df: df.filter("n > 5")),
+           quality.OwnTest("m", "alone", "id", lambda df: quality.sharing(df, {"_k": F.col("id")})),
+           quality.OwnTest("m", "fine", "id", lambda df: df.filter("id > 9"))]
+    kept = []
+    report = quality.run_tests({"m": model}, [quality.Test("m", "not_null", "id"), *own], lambda df: kept.append(df) or df)
+    assert bag(report) == sorted([("m", "not_null", "id", 2, False), ("m", "small", "n", 3, False), ("m", "alone", "id", 2, False),
+                                   ("m", "fine", "id", 0, True)], key=str)
+    assert [r["row"] for r in kept[0].filter("test_name = 'small'").orderBy("row").collect()] == ['{"id":1,"n":6}', '{"id":null,"n":7}', '{"id":null,"n":7}']
+    with pytest.raises(ValueError, match="m/uniqe"):
+        quality.run_tests({"m": model}, [quality.Test("m", "uniqe", "id")])
+    with pytest.raises(ValueError, match="x/small"):
+        quality.run_tests({"m": model}, [quality.OwnTest("x", "small", "n", lambda df: df)])
+
+
 def test_time_literals_ignore_the_machine_time_zone(spark, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()

@@ -68,6 +68,8 @@ CASES = {
     "soft_delete_churned": (load_jobs.soft_delete_churned, R.SOFT_DELETE_CHURNED_SQL),
     "source_contract_validation": (quality_jobs.source_contract_validation, R.SOURCE_CONTRACT_VALIDATION_SQL),
     "warehouse_tests": (quality_jobs.warehouse_tests, R.WAREHOUSE_TESTS_SQL),
+    "custom_data_tests": (quality_jobs.custom_data_tests, R.CUSTOM_DATA_TESTS_SQL),
+    "landing_backfill": (load_jobs.landing_backfill, R.LANDING_BACKFILL_SQL),
     "warehouse_build": (pipeline.warehouse_build, R.WAREHOUSE_BUILD_SQL),
     "customer_history_snapshot": (history_jobs.customer_history_snapshot, R.CUSTOMER_HISTORY_SNAPSHOT_SQL),
 }

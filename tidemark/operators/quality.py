@@ -9,7 +9,9 @@ anti join, so a suite reads each table a small, fixed number of times.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +43,13 @@ def non_negative(df: DataFrame, col: str) -> DataFrame:
     return df.filter(F.col(col) < 0)
 
 
+def sharing(df: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """Rows that share all ``keys`` with another row (NULL equals nothing)."""
+    keyed = df.select("*", *[value.alias(name) for name, value in keys.items()])
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").drop("_n")
+    return keyed.join(repeated, list(keys), "left_semi").select(*df.columns)
+
+
 def date_in_range(df: DataFrame, col: str, lo: dt.date, hi: dt.date) -> DataFrame:
     """Rows dated outside ``[lo, hi]`` (NULL passes)."""
     return df.filter(~F.col(col).between(F.lit(lo), F.lit(hi)))
@@ -72,6 +81,36 @@ class Test:
     parent_column: str | None = None
 
 
+@dataclass(frozen=True)
+class OwnTest:
+    """A test of the user's own: ``offending`` turns the model into the rows that break it, and the test
+    passes when there are none. ``column`` is the one that the report names."""
+
+    model: str
+    name: str
+    column: str
+    offending: Callable[[DataFrame], DataFrame]
+
+
+KINDS = {"unique", "not_null", "accepted_values", "non_negative", "date_range", "relationship"}
+
+
+def offending_rows(models: dict[str, DataFrame], tests: list[OwnTest]) -> DataFrame:
+    """The rows that break the user's tests: model, test_name, column_name and the row as JSON, with its nulls."""
+    parts = [t.offending(models[t.model]).select(
+        F.lit(t.model).alias("model"), F.lit(t.name).alias("test_name"), F.lit(t.column).alias("column_name"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")) for t in tests]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _own_reports(models: dict[str, DataFrame], tests: list[OwnTest], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    names = ["model", "test_name", "column_name"]
+    counts = keep(offending_rows(models, tests)).groupBy(*names).agg(F.count(F.lit(1)).alias("failures"))
+    run = next(iter(models.values())).sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(t.model).alias("model"), F.lit(t.name).alias("test_name"), F.lit(t.column).alias("column_name")) for t in tests])))
+    return run.join(counts, names, "left").select(*names, F.coalesce("failures", F.lit(0)).alias("failures"))
+
+
 def _row_condition(t: Test) -> Column:
     c = F.col(t.column)
     if t.kind == "not_null":
@@ -84,13 +123,22 @@ def _row_condition(t: Test) -> Column:
     raise ValueError(t.kind)
 
 
-def run_tests(models: dict[str, DataFrame], tests: list[Test]) -> DataFrame:
+def run_tests(models: dict[str, DataFrame], tests: list[Test | OwnTest],
+              keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Run every test and report ``model, test_name, column_name, failures, passed``.
 
     Row tests of a model share one aggregation; unique and accepted-value tests count
-    offending distinct values; relationship tests count orphan rows.
+    offending distinct values; relationship tests count orphan rows. The user's own tests count
+    offending rows: ``keep`` gets them all as one table, may write it, and returns what is counted.
+    Tests of an unknown kind or on an unknown model are an error.
     """
-    parts: list[DataFrame] = []
+    wrong = [f"{t.model}/{getattr(t, 'kind', None) or t.name}" for t in tests
+             if t.model not in models or isinstance(t, Test) and t.kind not in KINDS]
+    if wrong:
+        raise ValueError(f"tests of unknown kind or model: {', '.join(wrong)}")
+    own = [t for t in tests if isinstance(t, OwnTest)]
+    tests = [t for t in tests if isinstance(t, Test)]
+    parts: list[DataFrame] = [_own_reports(models, own, keep)] if own else []
     by_model: dict[str, list[Test]] = {}
     for t in tests:
         by_model.setdefault(t.model, []).append(t)

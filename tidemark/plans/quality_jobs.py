@@ -79,8 +79,36 @@ def staging_quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.staging_gate(landed_tables(SourceTables(spark, source_dir)))
 
 
-def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 33 warehouse tests with failure counts, run on tables that are each written once."""
+def tested_warehouse(spark: SparkSession, source_dir: str, own: list[quality.OwnTest]) -> DataFrame:
+    """The 33 warehouse tests and the user's own, run on tables that are each written once. Rows that break
+    an own test are kept in the table ``offending_rows`` beside them."""
     work = new_work_dir(spark, "warehouse-tests")
-    tables = warehouse_for(spark, source_dir).write_tables(lambda name, df: write_table(df, f"{work}/{name}"))
-    return quality.run_tests(tables, quality.warehouse_test_suite())
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return write_table(df, f"{work}/{name}")
+
+    tables = warehouse_for(spark, source_dir).write_tables(write)
+    return quality.run_tests(tables, quality.warehouse_test_suite() + own, lambda rows: write("offending_rows", rows))
+
+
+def warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 33 warehouse tests with failure counts."""
+    return tested_warehouse(spark, source_dir, [])
+
+
+#: Tests of this business beyond the declared ones: a customer has one bill a month and one usage row a
+#: week, nothing is paid before it is billed, and nobody who left still has a plan.
+BUSINESS_TESTS = [
+    quality.OwnTest("fact_billing_events", "one_per_month", "customer_key", lambda bills: quality.sharing(
+        bills, {"_customer": F.col("customer_key"), "_month": F.expr("date_key div 100")})),
+    quality.OwnTest("fact_billing_events", "not_paid_before_billed", "days_to_payment", lambda bills: bills.filter("days_to_payment < 0")),
+    quality.OwnTest("fact_service_usage", "one_per_week", "customer_key", lambda usage: quality.sharing(
+        usage, {"_customer": F.col("customer_key"), "_week": F.expr("date_trunc('week', to_date(string(date_key), 'yyyyMMdd'))")})),
+    quality.OwnTest("dim_customer", "no_plan_after_churn", "current_plan_name", lambda customers: customers.filter(
+        "customer_status = 'churned' and current_plan_name is not null")),
+]
+
+
+def custom_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 33 warehouse tests and the business's own, reported together."""
+    return tested_warehouse(spark, source_dir, BUSINESS_TESTS)

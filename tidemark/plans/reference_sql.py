@@ -819,6 +819,22 @@ WAREHOUSE_TESTS_SQL = _with(_tests_cte(), """
 SELECT model, test_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
 FROM test_results""")
 
+CUSTOM_DATA_TESTS_SQL = _with(_tests_cte() + """,
+own_results AS (
+    SELECT 'fact_billing_events' AS model, 'one_per_month' AS test_name, 'customer_key' AS column_name,
+           (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_billing_events WHERE customer_key IS NOT NULL
+                                             GROUP BY customer_key, date_key // 100) WHERE n > 1) AS failures
+    UNION ALL SELECT 'fact_billing_events', 'not_paid_before_billed', 'days_to_payment',
+           (SELECT count(*) FROM fact_billing_events WHERE days_to_payment < 0)
+    UNION ALL SELECT 'fact_service_usage', 'one_per_week', 'customer_key',
+           (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM fact_service_usage WHERE customer_key IS NOT NULL
+                                             GROUP BY customer_key, date_trunc('week', strptime(CAST(date_key AS VARCHAR), '%Y%m%d'))) WHERE n > 1)
+    UNION ALL SELECT 'dim_customer', 'no_plan_after_churn', 'current_plan_name',
+           (SELECT count(*) FROM dim_customer WHERE customer_status = 'churned' AND current_plan_name IS NOT NULL)
+)""", """
+SELECT model, test_name, column_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed
+FROM (SELECT * FROM test_results UNION ALL SELECT * FROM own_results)""")
+
 WAREHOUSE_BUILD_SQL = _with(_tests_cte() + """,
 row_counts AS (
     SELECT 'stg_customers' AS table_name, count(*) AS rows FROM stg_customers
@@ -912,3 +928,11 @@ e AS (
 SELECT customer_id, row_number() OVER w AS event_number, event_date, event_type, source_id, detail,
        CAST(event_date - lag(event_date) OVER w AS INTEGER) AS days_since_previous
 FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY event_date, place, source_id)"""
+
+
+LANDING_BACKFILL_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{table}' AS table_name, month, rows_read, rows_appended, CAST(sum(rows_appended) OVER (ORDER BY month NULLS LAST) AS BIGINT) AS rows_after
+FROM (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS rows_read, count(DISTINCT {key}) AS rows_appended
+      FROM {source} GROUP BY 1)""" for table, source, key in (
+    ("stg_service_usage", "service_usage", "usage_id"), ("stg_billing_events", "billing_events", "billing_id"),
+    ("stg_support_tickets", "support_tickets", "ticket_id")))

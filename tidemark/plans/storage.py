@@ -4,6 +4,9 @@ Plain Parquet has no transactions, so a job never overwrites the table readers u
 each new version to a fresh folder, checks what it wrote, and then appends one row to a run
 log naming that folder. Readers take the latest logged version, so a failed or stopped run
 leaves the previous version readable, and a restarted job resumes after the last logged run.
+
+A table can be laid out in parts, by month or by a hash of its key. A later version then writes the
+parts that it touches, and the log keeps the folders of the others.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import datetime as dt
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +27,10 @@ LOG_SCHEMA = T.StructType([
     T.StructField("location", T.StringType()),
     T.StructField("base", T.LongType()),
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("part", T.StringType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("rows_read", T.LongType()),
+    T.StructField("rows_added", T.LongType()),
 ])
 
 
@@ -70,13 +77,26 @@ class TableStore:
                .orderBy(F.col("version").desc()).select("version", "location").first())
         return (0, None) if row is None else (int(row["version"]), row["location"])
 
-    def read(self, table: str) -> DataFrame | None:
-        """The latest version: its own rows and, if it was appended, those of the versions before it
-        back to the last whole one."""
+    def folders(self, table: str) -> dict[str | None, list[str]]:
+        """The folders that hold a table now, by part: those of the last whole version, of what was
+        appended since, and for each part of its latest version."""
         versions = self.log().filter(F.col("table_name") == table)
-        last = versions.agg(F.max_by("base", "version").alias("base")).select("base")
-        rows = versions.join(last.withColumnRenamed("base", "from"), F.col("version") >= F.col("from")).select("location").collect()
-        return self.spark.read.parquet(*[r["location"] for r in rows]) if rows else None
+        last = versions.agg(F.max_by("base", "version").alias("from"))
+        live = (versions.join(last, F.col("version") >= F.col("from"))
+                .groupBy("part", F.expr("if(part is null, version, null)")).agg(F.max_by("location", "version").alias("location")))
+        found: dict[str | None, list[str]] = {}
+        for r in live.select("part", "location").collect():
+            found.setdefault(r["part"], []).append(r["location"])
+        return found
+
+    def read(self, table: str, parts: set[str] | None = None) -> DataFrame | None:
+        """The latest version, or only some parts of it; None if the table doesn't exist."""
+        folders = self.folders(table)
+        wanted = [f for part, group in folders.items() if parts is None or part in parts for f in group if f]
+        if wanted:
+            return self.spark.read.parquet(*wanted)
+        whole = next((f for group in folders.values() for f in group if f), None)
+        return self.spark.read.parquet(whole).limit(0) if whole else None
 
     def stage(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> tuple[str, DataFrame]:
         """Write a candidate version to a fresh folder; readers do not see it yet."""
@@ -90,18 +110,58 @@ class TableStore:
     def commit_many(self, versions: list[tuple[str, int, str]], base: int | None = None) -> None:
         """Make several staged versions visible together, with one appended log file. Each replaces
         the table, or with ``base`` adds to the versions from that one on."""
+        self._log([(t, v, loc, v if base is None else base) for t, v, loc in versions])
+
+    def _log(self, rows: list[tuple]) -> None:
+        """Append rows to the log in one file; fields that are left out are null."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(t, int(v), loc, int(v if base is None else base), now) for t, v, loc in versions]
+        rows = [(*r[:4], now, *r[4:], *[None] * (8 - len(r))) for r in rows]
         literal_rows(self.spark, rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def _last(self, table: str) -> tuple[int, int | None]:
+        """The latest version's number and the version that it builds on."""
+        last = self.log().filter(F.col("table_name") == table).agg(F.max("version"), F.max_by("base", "version")).first()
+        return last[0] or 0, last[1]
+
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to a table by writing only them; without rows nothing is committed. Returns the
         whole table."""
         location, written = self.stage(table, df)
-        last = self.log().filter(F.col("table_name") == table).agg(F.max("version"), F.max_by("base", "version")).first()
-        if last[0] is None or not written.isEmpty():
-            version = (last[0] or 0) + 1
-            self.commit_many([(table, version, location)], last[1] or version)
+        version, base = self._last(table)
+        if not version or not written.isEmpty():
+            self.commit_many([(table, version + 1, location)], base or version + 1)
+        return self.read(table)
+
+    def append_batch(self, table: str, batch: str, rows: DataFrame, key: str) -> None:
+        """Add one named batch, once per key, and log its name and counts in the same entry as its rows.
+
+        A batch is therefore either in the table and in ``batches``, or in neither.
+        """
+        seen = Observation("batch")
+        location, written = self.stage(table, rows.observe(seen, F.count(F.lit(1)).alias("rows")).dropDuplicates([key]))
+        version, base = self._last(table)
+        self._log([(table, version + 1, location, base or version + 1, None, batch, seen.get["rows"], written.count())])
+
+    def batches(self, table: str) -> DataFrame:
+        """The named batches of a table in order: batch, rows_read, rows_appended and rows_after."""
+        return self.log().filter((F.col("table_name") == table) & F.col("batch").isNotNull()).selectExpr(
+            "batch", "rows_read", "rows_added as rows_appended", "sum(rows_added) over (order by version) as rows_after")
+
+    def replace_parts(self, table: str, df: DataFrame, part: str, touched: set[str] | None = None) -> DataFrame:
+        """Write the parts ``touched`` anew from ``df``, which has all their rows; other parts keep their
+        files. ``part`` is SQL for the name of a row's part. Without ``touched`` the whole table is laid out in parts.
+        Returns the table."""
+        location = f"{self.root}/{table}/{uuid.uuid4().hex}"
+        written = write_table(df.withColumn("_part", F.expr(part).cast("string")).hint("rebalance", "_part"), location, ["_part"])
+        filled = {r[0] for r in written.select("_part").distinct().collect()}
+        version, base = self._last(table)
+        version += 1
+        # A table without rows keeps an empty folder for its columns.
+        rows = [(table, version, f"{location}/_part={p}" if p in filled else None, version if touched is None else base, p)
+                for p in sorted(filled | (touched or set()))]
+        if not rows:
+            return self.publish(table, df, version)
+        self._log(rows)
         return self.read(table)
 
     def publish(self, table: str, df: DataFrame, version: int | None = None,
