@@ -220,7 +220,7 @@ def test_bill_reload_writes_only_touched_months(spark):
     then = source.filter("billing_id < 6").withColumn("payment_status", F.expr("if(billing_id = 4, 'pending', payment_status)"))
     load_jobs.upsert_landed(store, "stg_billing_events", loads.land(then, "billing_events", ts("2024-05-31T00:00:00")), "billing_id")
     before = files(store, "stg_billing_events")
-    landed = load_jobs.reload_bills(spark, folder, store, ts("2024-06-01T00:00:00"), 60, ts("2024-07-01T00:00:00"))
+    landed = load_jobs.reload_bills(spark, folder, store, ts("2024-06-01T00:00:00"), 90, ts("2024-07-01T00:00:00"))
     after = files(store, "stg_billing_events")
     assert [tuple(r) for r in landed.select("billing_id", "payment_status").orderBy("billing_id").collect()] == [(i, "paid") for i in range(1, 7)]
     assert {p for p in after if after[p] == before.get(p)} == {"2024-01", "2024-02", "2024-03", "2024-05"}

@@ -7,11 +7,15 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import d, rows_of, ts
 from tidemark.operators import alerts, analytics, cleaning
+from tidemark.plans.storage import TableStore
 from tidemark.session import new_work_dir
-from tidemark.streaming import downgrades, tickets, usage_alerts
+from tidemark.streaming import changes, churn, downgrades, tickets, usage_alerts
 
 
 def _plans(spark):
@@ -77,30 +81,13 @@ def test_usage_alert_stream_judges_lateness_by_row(spark):
     assert got == [(d("2024-01-01"), 3), (d("2024-02-01"), 5), (d("2034-01-01"), 1)]
 
 
-class _State:
-    """Stands in for the state of one group."""
-
-    exists, get = False, None
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-
-def test_ticket_state_stops_growing_after_the_alert():
-    step, state = tickets.make_ticket_function(2, 30), _State()
-    first = list(step(("A",), iter([pd.DataFrame({"ticket_id": [1, 2], "day": [100, 110]})]), state))
-    assert first[0]["tickets_in_window"].tolist() == [2]
-    assert not list(step(("A",), iter([pd.DataFrame({"ticket_id": range(3, 1000), "day": 200})]), state))
-    assert state.get == ([1, 2], [100, 110], 110, 2)
-
-
 def test_ticket_stream_restart_keeps_one_alert_per_customer(spark):
     def t(tid, cust, day):
         return {"ticket_id": tid, "customer_id": cust, "created_date": d(day),
                 "created_at": dt.datetime(2024, 7, 1)}
     batches = [[t(1, "A", "2024-03-01"), t(2, "B", "2024-03-01")],
                [t(3, "A", "2024-03-20"), t(4, "B", "2024-05-01")],
-               [t(5, "A", "2024-02-25"), t(6, "B", "2024-05-02")]]
+               [t(5, "A", "2024-02-25"), t(6, "B", "2024-05-02"), t(1, "A", "2024-03-01")]]
     work = new_work_dir(spark, "test-stream")
     source = f"{work}/input/*/*.parquet"
     for i, rows in enumerate(batches):
@@ -108,7 +95,7 @@ def test_ticket_stream_restart_keeps_one_alert_per_customer(spark):
         tickets.start_ticket_stream(spark, source, f"{work}/cp", f"{work}/out").awaitTermination()
     got = sorted(tuple(r) for r in tickets.read_ticket_alerts(spark, f"{work}/out").collect())
     want = sorted(tuple(r) for r in alerts.ticket_alerts(
-        rows_of(spark, "support_tickets", [r for b in batches for r in b])).collect())
+        rows_of(spark, "support_tickets", [r for b in batches for r in b]).dropDuplicates(["ticket_id"])).collect())
     assert got == want == [("A", d("2024-03-01"), 2), ("B", d("2024-05-02"), 2)]
 
 
@@ -129,3 +116,47 @@ def test_downgrade_stream_revises_alerts_for_out_of_order_subscriptions(spark):
     want = sorted(tuple(r) for r in changes.filter("direction = 'downgrade'").select(
         "customer_id", "subscription_id", "change_date", "from_plan_id", "to_plan_id", "steps").collect())
     assert got == want == [("C", 2, d("2024-03-01"), 2, 1, -1)]
+
+
+STATUSES = st.lists(st.sampled_from(["active", "churned", "suspended", None]), min_size=1, max_size=8)
+
+
+@given(STATUSES, st.lists(st.integers(1, 3), min_size=8, max_size=8), st.sets(st.integers(0, 7)))
+@settings(max_examples=200, deadline=None)
+def test_churn_does_not_depend_on_batches_or_repeats(statuses, sizes, repeated):
+    """One customer's rows in any split, some batches twice, against a comparison of neighbours."""
+    rows = pd.DataFrame({"changed_at": ["", *[f"2024-01-0{i} 00:00:00" for i in range(1, 8)]][:len(statuses)], "status": statuses})
+    want = [(t, before) for t, before, s in zip(rows["changed_at"], [None, *statuses], statuses) if s == "churned" and before != "churned"]
+    got, last, lo = [], None, 0
+    for i, size in enumerate(sizes):
+        batch, lo = rows.iloc[lo:lo + size], lo + size
+        for _ in range(1 + (i in repeated)):
+            if len(batch):
+                found, last = churn.turns_to_churned(batch.sample(frac=1, random_state=i), last)
+                got += list(zip(found["changed_at"], found["previous_status"]))
+    assert got == want
+
+
+def test_churn_stream_with_one_file_a_batch(spark):
+    work = new_work_dir(spark, "test-churn")
+    rows = [("a", None, "active", " A@X.org "), ("a", "2024-01-01T00:00:00", "Churned", " A@X.org "), ("a", "2024-01-01T00:00:00", "Churned", " A@X.org "),
+            ("b", None, "churned", None), ("a", "2024-02-01T00:00:00.000001", None, None), ("a", "2024-03-01T00:00:00", "churned", None)]
+    for i, (customer, at, status, email) in enumerate(rows):
+        rows_of(spark, "customers", [{"customer_id": customer, "updated_at": at and ts(at), "customer_status": status, "email": email}]
+                ).coalesce(1).write.parquet(f"{work}/input/{i}")
+        if i in (2, 5):
+            churn.start_churn_stream(spark, f"{work}/input/*", f"{work}/checkpoint", f"{work}/out", files_per_batch=1).awaitTermination()
+    got = churn.read_churn_alerts(spark, f"{work}/out").orderBy("customer_id", "churned_at").collect()
+    assert [tuple(r)[:4] for r in got] == [("a", ts("2024-01-01T00:00:00"), "active", "a@x.org"), ("a", ts("2024-03-01T00:00:00"), None, None),
+                                          ("b", None, None, None)]
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 3, 2, 1, 0, 3], [2, 2, 0, 4, 1, 3]])
+def test_changes_in_any_order_give_the_latest_state(spark, order):
+    log = [(1, "insert", 1, "active"), (2, "delete", 1, None), (1, "insert", 2, "active"), (2, "update", 2, "cancelled"), (3, "update", 2, "active")]
+    store = TableStore(spark, new_work_dir(spark, "test-changes"))
+    for i in order:
+        number, operation, key, status = log[i]
+        changes.merge_changes(store, spark.createDataFrame([(number, operation, d(f"2024-01-0{number}"), key, "c", 1, d("2024-01-01"), None, status)], changes.CHANGE))
+    assert [tuple(r) for r in changes.read_subscriptions(spark, store.root).select("subscription_id", "subscription_status", "change_date").collect()] == [
+        (2, "active", d("2024-01-03"))]

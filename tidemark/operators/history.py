@@ -211,39 +211,26 @@ def version_as_of(events: DataFrame, history: DataFrame, at: str, key: str = "cu
     return joined.select(*events.columns, *[F.col(f"_v_{c}").alias(c) for c in cols])
 
 
-def subscription_as_of(events: DataFrame, clean_subs: DataFrame, date_col: str, id_col: str,
+def subscription_as_of(events: DataFrame, clean_subs: DataFrame, date_col: str, as_of: dt.date | str,
                        key: str = "customer_id") -> DataFrame:
     """For each event, the subscription of the same customer valid on ``date_col``
     (``start_date <= date <= effective_end_date``; latest start, then largest id).
 
-    A range join bucketed by calendar month: each subscription is expanded into the months it
-    covers within the events' date range, and events join on (customer, month) with the range
-    as a residual condition. Candidates per event are the customer's subscriptions overlapping
-    that month, never all of a customer's subscriptions. Adds ``asof_subscription_id`` and
-    ``asof_plan_id`` (NULL when none is valid).
+    Each customer and calendar month has one row that lists the subscriptions running in it, cut to the month;
+    of those that run on the same days of it only the one that wins is listed, so the list is short even for
+    a customer with very many. An event therefore meets one row at most and picks its subscription
+    from the list. All months from that of ``as_of`` on share a row, as subscriptions without an end have no last month.
+    Adds ``asof_subscription_id`` and ``asof_plan_id`` (NULL when none is valid).
     """
-    lo, hi = events.agg(F.min(date_col), F.max(date_col)).first()
-    s_cols = ["subscription_id", "plan_id", "start_date", "effective_end_date"]
-    if lo is None:
-        return events.select("*", F.lit(None).cast("long").alias("asof_subscription_id"),
-                             F.lit(None).cast("long").alias("asof_plan_id"))
-    lo_m, hi_m = lo.replace(day=1), hi
-    subs = (clean_subs.filter((F.col("start_date") <= F.col("effective_end_date"))
-                              & (F.col("start_date") <= F.lit(hi_m)) & (F.col("effective_end_date") >= F.lit(lo_m)))
-            .select(F.col(key).alias("_k"), *[F.col(c).alias(f"_s_{c}") for c in s_cols],
-                    F.explode(F.sequence(F.trunc(F.greatest("start_date", F.lit(lo_m)), "month"),
-                                         F.trunc(F.least("effective_end_date", F.lit(hi_m)), "month"),
-                                         F.expr("interval 1 month"))).alias("_m")))
-    ev = events.withColumn("_em", F.trunc(date_col, "month"))
-    cond = ((F.col(key) == F.col("_k")) & (F.col("_em") == F.col("_m"))
-            & (F.col("_s_start_date") <= F.col(date_col)) & (F.col(date_col) <= F.col("_s_effective_end_date")))
-    j = ev.join(subs, cond, "left")
-    order = F.struct(F.col("_s_start_date").isNotNull(), "_s_start_date", "_s_subscription_id")
-    # Candidates are grouped back to one row per event, carrying the event's own columns, so
-    # the events are not joined a second time.
-    others = [c for c in events.columns if c != id_col]
-    best = j.groupBy(id_col).agg(
-        *[F.first(c).alias(c) for c in others],
-        F.max_by(F.struct(F.col("_s_subscription_id").alias("s"), F.col("_s_plan_id").alias("p")), order).alias("_b"))
-    return best.select(*events.columns, F.col("_b.s").alias("asof_subscription_id"),
-                       F.col("_b.p").alias("asof_plan_id"))
+    last = f"date'{_date(as_of).replace(day=1)}'"
+    months = clean_subs.filter("start_date <= effective_end_date").withColumn("_m", F.expr(
+        f"explode(sequence(least(trunc(start_date, 'month'), {last}), least(trunc(effective_end_date, 'month'), {last}), interval 1 month))"))
+    running = (months.groupBy(F.col(key).alias("_k"), "_m", F.expr("greatest(start_date, _m)").alias("_from"),
+                              F.expr(f"if(_m < {last}, least(effective_end_date, last_day(_m)), effective_end_date)").alias("_to"))
+               .agg(F.max(F.struct("start_date", "subscription_id", "plan_id")).alias("_s"))
+               .groupBy("_k", "_m").agg(F.collect_list(F.struct("_from", "_to", "_s")).alias("_running")))
+    found = events.withColumn("_em", F.expr(f"least(trunc({date_col}, 'month'), {last})")).join(
+        running, (F.col(key) == F.col("_k")) & (F.col("_em") == F.col("_m")), "left")
+    valid = f"array_max(transform(filter(_running, x -> {date_col} between x._from and x._to), x -> x._s))"
+    return found.withColumn("_s", F.expr(valid)).select(
+        *events.columns, F.col("_s.subscription_id").alias("asof_subscription_id"), F.col("_s.plan_id").alias("asof_plan_id"))

@@ -222,7 +222,7 @@ def plan_as_of_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     src = SourceTables(spark, source_dir)
     usage = cleaning.clean_usage(src.usage).select("usage_id", "customer_id", "subscription_id", "usage_date")
     subs = cleaning.clean_subscriptions(src.subscriptions, AS_OF)
-    found = history.subscription_as_of(usage, subs, "usage_date", "usage_id")
+    found = history.subscription_as_of(usage, subs, "usage_date", AS_OF)
     plans = cleaning.clean_plans(src.plans).select(F.col("plan_id").alias("_pid"), "plan_name")
     return (found.join(plans, F.col("asof_plan_id") == F.col("_pid"), "left")
             .select("usage_id", "customer_id", "usage_date", "asof_subscription_id", "asof_plan_id",

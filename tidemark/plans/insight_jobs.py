@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -66,9 +68,49 @@ def customer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
         part = rows.selectExpr("customer_id", f"{day} as event_date", f"'{kind}' as event_type", f"{place} as place",
                                f"{source_id} as source_id", f"{detail} as detail")
         events = part if events is None else events.unionByName(part)
-    order = "over (partition by customer_id order by event_date, place, source_id)"
-    return events.selectExpr("customer_id", f"cast(row_number() {order} as long) as event_number", "event_date", "event_type", "source_id",
-                             "detail", f"datediff(event_date, lag(event_date) {order}) as days_since_previous")
+    return numbered(events)
+
+
+#: Ids that one block of a day's events spans.
+BLOCK_IDS = 65_536
+
+
+def numbered(events: DataFrame) -> DataFrame:
+    """Number each customer's events by ``event_date``, ``place`` and ``source_id``, with the days since the one before.
+
+    A customer may have a large share of all events, so only blocks (a day, a kind and a range of ids) are put in order
+    in one task. Their sizes are added up over the customer's blocks, and an event's number is its number in
+    the block plus the events of all earlier blocks.
+    """
+    keys = ["customer_id", "event_date", "place", "block"]
+    events = events.withColumn("block", F.expr(f"source_id div {BLOCK_IDS}"))
+    order = "over (partition by customer_id order by event_date, place, block)"
+    before = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).selectExpr(
+        *[f"{k} as _{k}" for k in keys], f"sum(n) {order} - n as earlier", f"lag(event_date) {order} as previous_date")
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    place = f"row_number() over (partition by {', '.join(keys)} order by source_id)"
+    return events.withColumn("number", F.expr(place)).join(before, same).selectExpr(
+        "customer_id", "earlier + number as event_number", "event_date", "event_type", "source_id", "detail",
+        "if(number > 1, 0, datediff(event_date, previous_date)) as days_since_previous")
+
+
+#: Ranges that a feature's values are cut into, each put in order by a task of its own.
+RANGES = 64
+
+
+def with_lower_counts(counts: DataFrame) -> DataFrame:
+    """``counts`` (feature, value, yes, no) with ``below``: the sum of ``no`` over the feature's smaller values.
+
+    Values are cut into ranges at approximate quantiles. Ranges are added up over a feature, values over a range.
+    """
+    shares = ", ".join(str(i / RANGES) for i in range(1, RANGES))
+    cuts = counts.groupBy("feature").agg(F.expr(f"percentile_approx(value, array({shares}))").alias("cuts"))
+    # One row a feature, so the cuts are small whatever the number of customers.
+    ranged = counts.join(F.broadcast(cuts), "feature").withColumn("range", F.expr("size(filter(cuts, c -> c < value))")).drop("cuts")
+    lower = ranged.groupBy("feature", "range").agg(F.sum("no").alias("n")).selectExpr(
+        "feature", "range", "sum(n) over (partition by feature order by range) - n as lower")
+    return ranged.withColumn("within", F.expr("sum(no) over (partition by feature, range order by value) - no")).join(
+        lower, ["feature", "range"]).withColumn("below", F.expr("lower + within"))
 
 
 def churn_signal_strength(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,7 +120,7 @@ def churn_signal_strength(spark: SparkSession, source_dir: str) -> DataFrame:
     long = table.select(F.coalesce("churned_within_horizon", F.lit(False)).alias("churned"), F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), F.round(F.col(name).cast("double"), 9).alias("value")) for name in features])).alias("f")).select("churned", "f.*")
     counts = long.groupBy("feature", "value").agg(F.count_if("churned").alias("yes"), F.count_if(~F.col("churned")).alias("no"))
-    ranked = counts.filter("value is not null").withColumn("below", F.expr("sum(no) over (partition by feature order by value) - no"))
+    ranked = with_lower_counts(counts.filter("value is not null"))
     totals = ranked.groupBy("feature").agg(F.sum(F.expr("yes + no")).alias("customers"), F.sum("yes").alias("churners"),
                                            F.sum(F.expr("cast(yes as double) * (below + no / 2)")).alias("wins"))
     known = counts.select("feature").distinct().join(totals, "feature", "left")

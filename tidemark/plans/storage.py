@@ -132,13 +132,17 @@ class TableStore:
             self.commit_many([(table, version + 1, location)], base or version + 1)
         return self.read(table)
 
-    def append_batch(self, table: str, batch: str, rows: DataFrame, key: str) -> None:
-        """Add one named batch, once per key, and log its name and counts in the same entry as its rows.
+    def has_batch(self, table: str, batch: str) -> bool:
+        return not self.log().filter((F.col("table_name") == table) & (F.col("batch") == batch)).isEmpty()
+
+    def append_batch(self, table: str, batch: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add one named batch, once per ``key`` if one is given, and log its name and counts in the same entry as its rows.
 
         A batch is therefore either in the table and in ``batches``, or in neither.
         """
         seen = Observation("batch")
-        location, written = self.stage(table, rows.observe(seen, F.count(F.lit(1)).alias("rows")).dropDuplicates([key]))
+        rows = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+        location, written = self.stage(table, rows.dropDuplicates([key]) if key else rows)
         version, base = self._last(table)
         self._log([(table, version + 1, location, base or version + 1, None, batch, seen.get["rows"], written.count())])
 

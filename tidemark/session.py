@@ -25,6 +25,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Stream state that grows with the number of keys lies on the executors' disks, not in their heaps.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
 def build_session(master: str | None = None, app_name: str = "tidemark",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
@@ -66,6 +70,11 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let streams that start from now on keep their state in RocksDB; running and restarted ones keep theirs."""
+    spark.conf.set(*STATE_STORE)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the shared checkpoint folder, unique to this call."""
     return f"{shared_dir(spark)}/tidemark/{purpose}/{uuid.uuid4().hex}"

@@ -1,7 +1,8 @@
 """Continuous landing of usage rows, each usage id exactly once.
 
-Every micro-batch appends the rows whose usage id hasn't landed yet, however late they arrive. A batch
-that is repeated after a stop finds its ids landed and adds nothing.
+The ids that have landed are stream state on the executors' disks, so a row is new or not without a look
+at the landing table, however late it arrives. A micro-batch is appended under its number, in one log entry;
+one that is repeated after a stop finds its number and adds nothing.
 """
 
 from __future__ import annotations
@@ -9,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.loads import new_rows
 from tidemark.plans.storage import TableStore
 from tidemark.schemas import SOURCE_SCHEMAS, SOURCE_TAG
+from tidemark.session import keep_state_on_disk
 
 LANDING_COLUMNS = ["usage_id", "customer_id", "subscription_id", "usage_date", "data_used_gb",
                    "call_minutes_used", "sms_used", "overage_charges"]
@@ -20,19 +21,21 @@ TABLE = "stg_service_usage"
 
 def start_usage_ingest(spark: SparkSession, source_dir: str, checkpoint: str, landing: str,
                        files_per_batch: int | None = None, available_now: bool = True):
-    """Start landing usage files arriving in ``source_dir`` into the table store ``landing``."""
+    """Start landing usage files arriving in ``source_dir`` into the table store ``landing``, whose usage table
+    belongs to this stream."""
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(SOURCE_SCHEMAS["service_usage"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
 
-    def land(batch: DataFrame, _: int) -> None:
+    def land(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, landing)
-        rows = batch.select(*LANDING_COLUMNS, F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"),
-                            F.lit(SOURCE_TAG).alias("_source"))
-        target = store.read(TABLE)
-        store.append(TABLE, new_rows(rows.limit(0) if target is None else target, rows, "usage_id"))
+        if not store.has_batch(TABLE, str(number)):
+            store.append_batch(TABLE, str(number), batch.select(
+                *LANDING_COLUMNS, F.current_timestamp().cast("timestamp_ntz").alias("_loaded_at"), F.lit(SOURCE_TAG).alias("_source")))
 
-    writer = reader.parquet(source_dir).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+    new = reader.parquet(source_dir).dropDuplicates(["usage_id"])
+    writer = new.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

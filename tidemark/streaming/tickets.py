@@ -1,94 +1,51 @@
-"""Repeated-ticket alerts as a stateful stream over arriving support tickets.
+"""Repeated-ticket alerts as sliding event-time windows over arriving support tickets.
 
-State per customer holds its tickets up to the first day on which it had ``n`` tickets within
-``days`` days. Later tickets can't change that day, so they are dropped and the state stops growing
-with the alert. A late ticket can move the day earlier; the new alert is then emitted and the
-versioned sink keeps the latest, so each customer appears once and restarts never repeat an alert.
+A window of ``days`` days ends on every day. Spark keeps a count for each customer and window, so no task holds a
+customer's tickets. The first window with enough tickets ends on the day of the alert. A late ticket raises
+the counts of its windows, however late it is; the sink keeps the latest count, so a restart or a
+repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.schemas import SOURCE_SCHEMAS
-from tidemark.session import ship_package
+from tidemark.session import keep_state_on_disk
 from tidemark.streaming.sinks import latest_versions, versioned_writer
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("ids", T.ArrayType(T.LongType())),
-    T.StructField("days", T.ArrayType(T.IntegerType())),
-    T.StructField("alert_day", T.IntegerType()),
-    T.StructField("alert_count", T.LongType()),
-])
-
-ALERT_SCHEMA = T.StructType([
+WINDOW_SCHEMA = T.StructType([
     T.StructField("customer_id", T.StringType()),
-    T.StructField("first_alert_date", T.DateType()),
+    T.StructField("last_day", T.DateType()),
     T.StructField("tickets_in_window", T.LongType()),
 ])
 
 
-def first_alert(days: np.ndarray, n: int, window: int) -> tuple[int, int] | None:
-    """Earliest ticket day d with at least ``n`` tickets in [d - window + 1, d], and that count."""
-    d = np.sort(days)
-    uniq = np.unique(d)
-    lo = np.searchsorted(d, uniq - (window - 1), side="left")
-    hi = np.searchsorted(d, uniq, side="right")
-    counts = hi - lo
-    ok = np.nonzero(counts >= n)[0]
-    if not ok.size:
-        return None
-    return int(uniq[ok[0]]), int(counts[ok[0]])
-
-
-def make_ticket_function(n: int, window: int):
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (customer_id,) = key
-        if state.exists:
-            ids, days, alert_day, alert_count = state.get
-        else:
-            ids, days, alert_day, alert_count = [], [], None, None
-        new = pd.concat(batches)
-        ids, first = np.unique(np.concatenate([np.array(ids, np.int64), new["ticket_id"]]), return_index=True)
-        days = np.concatenate([np.array(days, np.int64), new["day"]])[first]
-        found = first_alert(days, n, window)
-        out = None
-        if found is not None and (found[0], found[1]) != (alert_day, alert_count):
-            alert_day, alert_count = found
-            out = pd.DataFrame({"customer_id": [customer_id],
-                                "first_alert_date": [pd.Timestamp(alert_day, unit="D").date()],
-                                "tickets_in_window": [alert_count]})
-        needed = days <= (found[0] if found else np.inf)
-        state.update((ids[needed].tolist(), days[needed].tolist(), alert_day, alert_count))
-        if out is not None:
-            yield out
-
-    return update
+def window_counts(tickets: DataFrame, window: int = 30) -> DataFrame:
+    """Tickets of each customer in every window of ``window`` days that holds one, each ticket once."""
+    rows = (tickets.filter("ticket_id is not null and created_date is not null").dropDuplicates(["ticket_id"])
+            .select("customer_id", F.col("created_date").cast("timestamp_ntz").alias("day")))
+    return (rows.groupBy("customer_id", F.window("day", f"{window} days", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("tickets_in_window"))
+            .select("customer_id", F.expr("date_sub(cast(w.end as date), 1)").alias("last_day"), "tickets_in_window"))
 
 
 def start_ticket_stream(spark: SparkSession, source_dir: str, checkpoint: str, output: str, n: int = 2,
                         window: int = 30, files_per_batch: int = 1000, available_now: bool = True):
     """Start the ticket alert stream over Parquet ticket files arriving in ``source_dir``."""
-    ship_package(spark)
+    keep_state_on_disk(spark)
     stream = (spark.readStream.schema(SOURCE_SCHEMAS["support_tickets"])
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    rows = (stream.filter(F.col("ticket_id").isNotNull() & F.col("created_date").isNotNull())
-            .select("customer_id", "ticket_id", F.unix_date("created_date").alias("day")))
-    alerts = rows.groupBy("customer_id").applyInPandasWithState(
-        make_ticket_function(n, window), ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    writer = (alerts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    full = window_counts(stream, window).filter(F.col("tickets_in_window") >= n)
+    writer = (full.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(versioned_writer(output)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_ticket_alerts(spark: SparkSession, output: str) -> DataFrame:
-    """The current ticket alerts, one per customer."""
-    return latest_versions(spark, output, ALERT_SCHEMA, ["customer_id"])
+    """The current ticket alerts, one per customer: the first day with enough tickets, and their number."""
+    counts = latest_versions(spark, output, WINDOW_SCHEMA, ["customer_id", "last_day"])
+    return counts.groupBy("customer_id").agg(F.min("last_day").alias("first_alert_date"),
+                                             F.min_by("tickets_in_window", "last_day").alias("tickets_in_window"))
