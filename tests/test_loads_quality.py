@@ -282,3 +282,33 @@ def test_time_literals_ignore_the_machine_time_zone(spark, monkeypatch):
         monkeypatch.undo()
         time.tzset()
     assert got == "2024-07-01 00:00:00"
+
+
+def test_turn_of_the_year_loses_no_rows(spark):
+    """Runs of 31 December and 1 January, with older rows and a new customer without a change time. The people are made up."""
+    def write(folder: str, extra: bool) -> str:
+        days = ["2022-11-07", "2023-12-30"] + ["2023-12-31"] * extra
+        people = [1, 2] + [3] * extra
+        made = ts("2023-12-30T00:00:00")
+        tables = {
+            "service_plans": [{"plan_id": 1, "plan_name": "Basic", "plan_type": "prepaid", "monthly_fee": Decimal(9), "data_limit_gb": Decimal(5)}],
+            "customers": [{"customer_id": f"c{i}", "first_name": "A", "last_name": "B", "registration_date": d("2022-01-01"), "customer_status": "active",
+                           "updated_at": None if i == 3 else made, "created_at": made, "date_of_birth": d("1990-01-01")} for i in people],
+            "customer_subscriptions": [{"subscription_id": i, "customer_id": f"c{i}", "plan_id": 1, "start_date": d("2022-01-01"),
+                                        "subscription_status": "active", "created_at": made} for i in people],
+            "service_usage": [{"usage_id": n, "customer_id": f"c{people[n]}", "subscription_id": people[n], "usage_date": d(day), "data_used_gb": Decimal(1),
+                               "overage_charges": Decimal(0), "created_at": made} for n, day in enumerate(days)],
+            "billing_events": [{"billing_id": n, "customer_id": f"c{people[n]}", "subscription_id": people[n], "billing_date": d(day), "amount_due": Decimal(9),
+                                "billing_period_start": d(day), "billing_period_end": d(day), "payment_status": "paid", "created_at": made} for n, day in enumerate(days)],
+            "support_tickets": [{"ticket_id": 1, "customer_id": "c1", "created_date": d("2023-01-01"), "created_at": made}]}
+        for name, made_rows in tables.items():
+            rows_of(spark, name, made_rows).write.parquet(f"{folder}/{name}.parquet")
+        return folder
+
+    root = new_work_dir(spark, "test-year")
+    pipeline.daily_run(spark, write(f"{root}/day1", False), f"{root}/run", dt.date(2023, 12, 31), None)
+    pipeline.daily_run(spark, write(f"{root}/day2", True), f"{root}/run", dt.date(2024, 1, 1), dt.datetime(2023, 12, 30))
+    store = TableStore(spark, f"{root}/run/warehouse")
+    for fact in ("fact_service_usage", "fact_billing_events"):
+        assert rows(store.read(fact).select("date_key")) == [(20221107,), (20231230,), (20231231,)]
+    assert rows(store.read("dim_customer").filter("is_current").select("customer_id")) == [("c1",), ("c2",), ("c3",)]

@@ -174,10 +174,10 @@ CUSTOMER_STATUSES = ("active", "churned", "suspended")
 AGE_GROUPS = ("18-25", "26-35", "36-50", "50+")
 
 
-def warehouse_test_suite(last_day: dt.date = dt.date(2024, 12, 31)) -> list[Test]:
+def warehouse_test_suite(last_day: dt.date = dt.date(2024, 12, 31), first_day: dt.date = dt.date(2024, 1, 1)) -> list[Test]:
     """The warehouse's 33 declared tests over cleaning views, dimensions and facts; bills are dated
-    within the calendar, which ends on ``last_day``."""
-    lo, hi = dt.date(2024, 1, 1), last_day
+    from ``first_day`` to ``last_day``."""
+    lo, hi = first_day, last_day
     return [
         Test("stg_customers", "unique", "customer_id"),
         Test("stg_customers", "not_null", "customer_id"),

@@ -20,7 +20,7 @@ from tidemark.operators import quality
 from tidemark.plans import history_jobs, load_jobs
 from tidemark.plans.storage import TableStore, read_if_exists
 from tidemark.plans.tables import write_fact
-from tidemark.plans.warehouse import AS_OF, Warehouse, calendar_end, next_midnight
+from tidemark.plans.warehouse import AS_OF, Warehouse, calendar_end, calendar_of, next_midnight
 from tidemark.session import new_work_dir
 
 FACTS = ("fact_service_usage", "fact_billing_events")
@@ -42,7 +42,7 @@ def build_and_publish(w: Warehouse, store: TableStore) -> DataFrame:
         return scan
 
     written = w.write_tables(write)
-    report = quality.run_tests(written, quality.warehouse_test_suite(calendar_end(w.as_of))).persist()
+    report = quality.run_tests(written, quality.warehouse_test_suite(calendar_end(w.as_of), w.calendar[0])).persist()
     per_model = {r["model"]: r["failed"] for r in report.groupBy("model").agg(
         F.count_if(~F.col("passed")).alias("failed")).collect()}
     published = all(v == 0 for v in per_model.values())
@@ -156,7 +156,12 @@ def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date
         detail = action()
         steps.record(run_date, name, "done", str(detail))
 
-    step("load_customers", lambda: load_jobs.load_customers(spark, source_dir, landing, since, run_ts)[1])
+    def load_customers() -> dict:
+        metrics = load_jobs.load_customers(spark, source_dir, landing, since, run_ts)[1]
+        load_jobs.add_absent_customers(spark, source_dir, landing, run_ts)
+        return metrics
+
+    step("load_customers", load_customers)
     step("load_plans", lambda: load_jobs.refresh_plans(spark, source_dir, landing, run_ts).count())
     step("load_subscriptions", lambda: load_jobs.load_subscriptions(spark, source_dir, landing, run_ts).count())
     step("load_usage", lambda: load_jobs.append_created(
@@ -174,12 +179,12 @@ def daily_run(spark: SparkSession, source_dir: str, root: str, run_date: dt.date
         ["check_name", "table_name"], waived))
 
     as_of = run_date - dt.timedelta(days=1)
-    w = Warehouse.from_tables(spark, landed, as_of, next_midnight(as_of))
     history_store = history_jobs.HistoryStore(spark, f"{root}/history")
     step("history_snapshot", lambda: history_jobs.snapshot_run(
         history_store, landed, None, as_of, next_midnight(as_of)).count())
 
     def build() -> str:
+        w = Warehouse.from_tables(spark, landed, as_of, next_midnight(as_of), calendar_of(landed, run_date))
         rows = build_and_publish(w.with_history(history_store.history()), TableStore(spark, f"{root}/warehouse")).collect()
         if not rows[0]["published"]:
             failed = ", ".join(f"{r['table_name']} ({r['failed_tests']})" for r in rows if r["failed_tests"])

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning, history, star
 from tidemark.sources import SourceTables
@@ -28,6 +29,12 @@ def calendar_end(as_of: dt.date) -> dt.date:
     return dt.date(as_of.year, 12, 31)
 
 
+def calendar_of(tables, last_day: dt.date) -> tuple[dt.date, dt.date]:
+    """Whole years from the first usage or billing date to ``last_day``: the first day and the day after the last."""
+    first = [df.agg(F.min(day)).first()[0] for df, day in ((tables.usage, "usage_date"), (tables.billing, "billing_date"))]
+    return min([d for d in first if d] + [last_day]).replace(month=1, day=1), dt.date(last_day.year + 1, 1, 1)
+
+
 def next_midnight(day: dt.date) -> dt.datetime:
     """Midnight at the start of the day after ``day``."""
     return dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
@@ -47,21 +54,23 @@ class Warehouse:
         self.as_of = as_of
         self.run_ts = run_ts or next_midnight(as_of)
         self._history = history_df
+        self.calendar = CALENDAR_START, calendar_end(as_of)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables, as_of: dt.date = AS_OF,
-                    run_ts: dt.datetime | None = None) -> "Warehouse":
+                    run_ts: dt.datetime | None = None, calendar: tuple[dt.date, dt.date] | None = None) -> "Warehouse":
         """A warehouse over any object with the source tables as attributes (for example the
-        landing tables of a store)."""
+        landing tables of a store). ``calendar`` has its first day and the day after its last."""
         w = cls.__new__(cls)
         w.spark, w.src, w.as_of = spark, tables, as_of
         w.run_ts = run_ts or next_midnight(as_of)
         w._history = None
+        w.calendar = calendar or (CALENDAR_START, calendar_end(as_of))
         return w
 
     def with_history(self, history_df: DataFrame) -> "Warehouse":
         """The same warehouse with the customer dimension built from a stored history."""
-        return Warehouse.from_tables(self.spark, self.src, self.as_of, self.run_ts)._set_history(history_df)
+        return Warehouse.from_tables(self.spark, self.src, self.as_of, self.run_ts, self.calendar)._set_history(history_df)
 
     def _set_history(self, history_df: DataFrame) -> "Warehouse":
         self._history = history_df
@@ -103,7 +112,7 @@ class Warehouse:
     # dimensions
     @cached_property
     def dim_date(self) -> DataFrame:
-        return star.dim_date(self.spark, CALENDAR_START, calendar_end(self.as_of))
+        return star.dim_date(self.spark, *self.calendar)
 
     @cached_property
     def dim_service_plan(self) -> DataFrame:
