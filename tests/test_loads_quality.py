@@ -15,10 +15,11 @@ from tests.conftest import data_dir
 from tests.helpers import d, rows_of, ts
 from tidemark.functions import moment
 from tidemark.operators import loads, quality
-from tidemark.plans import load_jobs, pipeline
+from tidemark.plans import load_jobs, pipeline, refresh
 from tidemark.plans.storage import TableStore
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
+from tidemark.sources import SourceTables
 
 T0 = dt.datetime(2024, 7, 31)
 
@@ -312,3 +313,23 @@ def test_turn_of_the_year_loses_no_rows(spark):
     for fact in ("fact_service_usage", "fact_billing_events"):
         assert rows(store.read(fact).select("date_key")) == [(20221107,), (20231230,), (20231231,)]
     assert rows(store.read("dim_customer").filter("is_current").select("customer_id")) == [("c1",), ("c2",), ("c3",)]
+
+
+def test_refreshed_facts_equal_a_rebuild_and_keep_other_months(spark, monkeypatch):
+    """March rows arrive late; a first refresh fails after some of its work."""
+    old = SourceTables(spark, data_dir("sf0.001"))
+    old.usage = old.usage.filter("month(usage_date) <> 3 or usage_id % 2 = 0")
+    now, store = Warehouse(spark, data_dir("sf0.001")), TableStore(spark, new_work_dir(spark, "test-refresh"))
+    refresh.refresh_facts(Warehouse.from_tables(spark, old), store)
+    before, stored = files(store, "fact_service_usage"), bag(store.read("fact_service_usage"))
+    with monkeypatch.context() as m:
+        m.setattr(TableStore, "_log", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            refresh.refresh_facts(now, store)
+    assert bag(store.read("fact_service_usage")) == stored
+    summary = {(r["fact"], r["month"]): (r["added"], r["changed"]) for r in refresh.refresh_facts(now, store).collect()}
+    assert {k for k, v in summary.items() if v != (0, 0)} == {("service_usage", d("2024-03-01"))}
+    after = files(store, "fact_service_usage")
+    assert {p for p in after if after[p] != before[p]} == {"202403"}
+    assert bag(store.read("fact_service_usage").select(*now.fact_service_usage.columns)) == bag(now.fact_service_usage)
+    assert all((r["added"], r["changed"]) == (0, 0) for r in refresh.refresh_facts(now, store).collect())
