@@ -7,7 +7,10 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+import sentencepiece
+from pyspark.sql import functions as F
 
+from tidemark.llm import pieces as pieces_module
 from tidemark.llm.components import components
 from tidemark.llm.decontamination import Items, find_benchmark_passages, search
 from tidemark.llm.language import identify_languages
@@ -16,7 +19,7 @@ from tidemark.llm.pieces import with_text, with_tokens
 from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.repeated_sentences import repeated_paragraphs
 from tidemark.llm.sharding import domain, permuted, shuffled_shards
-from tidemark.llm.tokenizer_quality import judge_texts
+from tidemark.llm.tokenizer_quality import judge_texts, read_vocabulary
 from tidemark.llm.words import PLAIN, column_bytes, word_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, verdict string, id long"
@@ -199,3 +202,44 @@ def test_benchmark_items_with_a_phrase_rewritten_in_the_middle_are_found(n):
         hashes, splits, _ = word_hashes(data, borders, PLAIN)
         found = search(Items([(1, " ".join(item))], 0.8), hashes, splits, 0.8)
         assert found[0, 0][0] >= 0.8 and found[0, 0][1] == 30
+
+
+def best_total(scores: dict[str, float], text: str, unknown: float) -> float:
+    """The highest sum of piece scores over all ways to cut a text."""
+    best = [0.0] + [-1e18] * len(text)
+    for end in range(1, len(text) + 1):
+        for n in range(1, min(end, 16) + 1):
+            piece = text[end - n:end]
+            score = scores.get(piece, unknown if n == 1 else -1e18)
+            best[end] = max(best[end], best[end - n] + score)
+    return best[-1]
+
+
+@pytest.mark.parametrize("long_word", [0, 12, 10**9])
+def test_tokens_have_the_best_total_score(monkeypatch, long_word):
+    """With and without cutting long words; spaced, unspaced and repetitive texts."""
+    monkeypatch.setattr(pieces_module, "LONG_WORD", long_word)
+    vocabulary = read_vocabulary()
+    model, pieces = sentencepiece.SentencePieceProcessor(model_proto=vocabulary), pieces_module.Pieces(vocabulary)
+    scores = {model.id_to_piece(i): model.get_score(i) for i in range(model.get_piece_size())
+              if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
+    pick = random.Random(5)
+    texts = [" ".join(words(80 + i, 15)) for i in range(10)] + ["".join(pick.choices("的一是不了人我在有他这为之大来以。，", k=60)) for _ in range(10)]
+    texts += ["".join(pick.choices("etaoinshrdlu", k=80)) for _ in range(10)] + ["a" * 70, "=" * 50 + " the end", "the" * 20, ""]
+    tokens, borders = pieces.encode(*column_bytes(pa.array(texts)))
+    for text, lo, hi in zip(texts, borders, borders[1:]):
+        spelled = [scores.get(model.id_to_piece(int(t))) for t in tokens[lo:hi]]
+        found = "".join(model.id_to_piece(int(t)) for t in tokens[lo:hi])
+        # A character that no piece has is spelled in bytes, and counts once.
+        foreign = sum(c not in scores for c in text.replace(" ", "▁"))
+        total = sum(s for s in spelled if s is not None) + foreign * pieces.unknown
+        assert total == pytest.approx(best_total(scores, "▁" + text.replace(" ", "▁") if text else "", pieces.unknown)), found
+
+
+def test_languages_without_labels_or_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² 12"), (2, None), (3, "word " * 50_000), (4, "x")], "doc_id long, text string").withColumn("language", F.lit(9))
+    labelled = spark.createDataFrame([("one two three", "en"), ("eins zwei drei", "de")] * 20, "text string, lang string")
+    got = {r.doc_id: r.language.lang_pred for r in identify_languages(spark, docs, labelled).collect()}
+    assert got[1] == got[2] == "und" and got[3] in ("en", "de") and got[4] in ("en", "de")
+    assert {tuple(r.language) for r in identify_languages(spark, docs, labelled.limit(0)).collect()} == {("und", 0.0)}
+    assert identify_languages(spark, docs.limit(0), labelled).count() == 0

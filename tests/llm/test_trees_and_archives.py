@@ -24,6 +24,13 @@ def test_own_notice_wins_then_the_nearest_licence_file(spark):
     assert scan_licenses(spark, table.limit(0)).count() == 0
 
 
+def test_licence_file_at_the_root_holds_for_all_below(spark):
+    files = [("LICENSE", "Released under the MIT License."), ("src/a.py", "code"), ("b.py", "code"), ("c/COPYING", "Licensed under CC BY 4.0"), ("c/d/e.py", None)]
+    words = [(f"other/{i}", "the under of text license" if i % 2 else "plain words") for i in range(30)]
+    got = {r.path: r.found_in for r in scan_licenses(spark, spark.createDataFrame(files + words, "path string, text string")).collect()}
+    assert [got[p] for p, _ in files] == ["LICENSE", "LICENSE", "LICENSE", "c/COPYING", "c/COPYING"]
+
+
 def test_spellings_of_one_page_are_equal(spark):
     urls = ["http://www.Example.com/a/?b=2&a=1&utm_source=x#top", "https://example.com:443/a?a=1&b=2", "example.com/a/?ref=y&a=1&b=2", None]
     got = [r[0] for r in spark.createDataFrame([(u,) for u in urls], "u string").select(canonical_url(F.col("u"))).collect()]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,6 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 DEPTH = 8
-LETTER = re.compile(r"[^\W\d_]")
 #: Windows that one matrix operation works through.
 AT_ONCE = 512
 
@@ -101,19 +99,21 @@ class ByteNetwork:
         return out / np.maximum(count, 1)[:, None]
 
 
-def train(labelled: DataFrame, texts_per_language: int = 3000, most_texts: int = 60_000) -> ByteNetwork:
-    """Fit a network to (text, lang), on one window each of a bounded sample of the rows.
+def train(labelled: DataFrame, texts_per_language: int = 3000, most_texts: int = 60_000, most_languages: int = 500) -> ByteNetwork | None:
+    """Fit a network to (text, lang), on one window each of a bounded sample of the rows; None without any.
 
     About ``texts_per_language`` rows of every language are picked by a hash of their text, and
-    ``most_texts`` at most in all; statistics of languages count all rows.
+    ``most_texts`` at most in all; statistics of languages count all rows. The ``most_languages`` with the most rows are learned.
     """
-    rows = labelled.filter("lang is not null and length(text) > 0").withColumn("h", F.xxhash64("text"))
-    share = rows.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
-    sample = rows.join(share, "lang").filter("pmod(h, 1000000) < 1000000 * share").selectExpr(
+    # Rows are picked where they are read: only the languages' shares, a bounded table, are sent around.
+    rows = labelled.filter("lang is not null and length(text) > 0").withColumn("h", F.xxhash64("text")).selectExpr(
         "h", "lang", f"substring(text, cast(1 + pmod(shiftright(h, 20), greatest(length(text) - {WINDOW}, 1)) as int), {WINDOW}) as part")
+    share = rows.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages).selectExpr(
+        "lang", f"{texts_per_language} / n as share")
+    sample = rows.join(F.broadcast(share), "lang").filter("pmod(h, 1000000) < 1000000 * share").select("h", "lang", "part")
     found = sample.orderBy("h", "lang", "part").limit(most_texts).collect()
     if not found:
-        raise ValueError("no labelled text to learn languages from")
+        return None
     languages = sorted({r["lang"] for r in found})
     windows = np.frombuffer(b"".join(r["part"].encode()[:WINDOW].ljust(WINDOW) for r in found), np.uint8).reshape(-1, WINDOW)
     return ByteNetwork(languages).fit(windows, np.array([languages.index(r["lang"]) for r in found]))
@@ -125,7 +125,7 @@ def _predictions(network: ByteNetwork):
             data, borders = column_bytes(column)
             chance = network.predict(data, borders)
             best = chance.argmax(axis=1) if len(chance) else np.zeros(0, int)
-            spoken = [bool(LETTER.search(data[lo:hi].tobytes().decode("utf-8", "replace"))) for lo, hi in zip(borders[:-1], borders[1:])]
+            spoken = [any(map(str.isalpha, data[lo:hi].tobytes().decode("utf-8", "replace"))) for lo, hi in zip(borders[:-1], borders[1:])]
             yield pa.StructArray.from_arrays([
                 pa.array([network.languages[b] if s else "und" for b, s in zip(best, spoken)], pa.string()),
                 pa.array([min(1.0, float(c[b])) if s else 0.0 for c, b, s in zip(chance, best, spoken)], pa.float64())], ["lang_pred", "score"])
@@ -136,7 +136,11 @@ def identify_languages(spark: SparkSession, docs: DataFrame, labelled: DataFrame
     """All rows of ``docs`` with ``language`` (lang_pred, score), learned from ``labelled`` (text, lang).
 
     Every byte of a text is in one of the windows whose probabilities are averaged. A text that is
-    null or has no letter is ``und`` with a score of 0. An existing column ``language`` is replaced.
+    null or has no letter is ``und`` with a score of 0, and so is every text if nothing is labelled. An existing column
+    ``language`` is replaced.
     """
     ship_package(spark)
-    return docs.withColumn("language", _predictions(train(labelled))(F.col(f"`{text_col}`").cast("string")))
+    network = train(labelled)
+    if network is None:
+        return docs.withColumn("language", F.struct(F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score")))
+    return docs.withColumn("language", _predictions(network)(F.col(f"`{text_col}`").cast("string")))

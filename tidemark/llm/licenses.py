@@ -77,7 +77,7 @@ def scan_licenses(spark: SparkSession, files: DataFrame, least: float = 0.7) ->
     above = own.filter(F.expr(name).rlike(LICENSE_FILE)).withColumn("folder", F.expr(folder)).groupBy("folder").agg(
         F.min(F.struct(F.expr("-similarity as worse"), "path", "license", "similarity")).alias("best"))
     folders = tree.select(F.expr(folder).alias("home")).distinct().withColumn("parts", F.split("home", "/")).select(
-        "home", F.explode(F.expr("transform(sequence(1, size(parts)), n -> array_join(slice(parts, 1, n), '/'))")).alias("folder"))
+        "home", F.explode(F.expr("array_distinct(transform(sequence(0, size(parts)), n -> array_join(slice(parts, 1, n), '/')))")).alias("folder"))
     nearest = written(spark, folders.join(above, "folder").groupBy("home").agg(F.max_by("best", F.length("folder")).alias("best")), "licenses")
     kept = [c for c in files.columns if c not in ("text", "license", "similarity", "found_in")]
     return (files.select(*[f"`{c}`" for c in kept]).withColumn("_home", F.expr(folder)).join(own.toDF("path", "_license", "_similarity"), "path", "left")

@@ -3,6 +3,7 @@
 Texts are cut before each run of spaces, as no piece crosses such a border. Every distinct word of a
 block is encoded once, together with all others of its length: hashes of all substrings are looked up
 among the sorted hashes of the pieces, and one vectorised maximum per position picks the best way there.
+Long words, as in scripts without spaces, are first cut wherever no piece crosses.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ PENALTY = 10.0
 FILTER_BITS = 20
 #: Bound the matrices of one step: code points of words to encode, and tokens to decode.
 WORDS_AT_ONCE = 1 << 18
+#: Words above this length are cut into parts that no piece crosses.
+LONG_WORD = 12
 TOKENS_AT_ONCE = 1 << 18
 
 
@@ -76,6 +79,24 @@ class Pieces:
         out[word, start] = at
         return out
 
+    def free_borders(self, codes: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Places inside words where no piece of several characters crosses: encoding the parts is encoding the word."""
+        if not len(start):
+            return start
+        # The words in a row, each behind a character that no piece has.
+        first = np.cumsum(length + 1) - length
+        source = np.repeat(start - first, length + 1) + np.arange(length.sum() + len(length))
+        row = np.where(np.isin(np.arange(len(source)), first - 1), LITERAL, codes[source])
+        prefix = prefix_codes(row[None])
+        change = np.zeros(len(row) + 1, np.int64)
+        for n in range(2, min(self.longest, len(row)) + 1):
+            at = np.flatnonzero(self.find(row[None], prefix, n)[0] >= 0)
+            change[at + 1] += 1
+            np.subtract.at(change, at + n, 1)
+        free = np.cumsum(change)[:-1] == 0
+        free[first - 1] = free[first] = False
+        return source[free]
+
     def encode_words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of equally long words (words x length), one after the other, and tokens per word."""
         words, length = codes.shape
@@ -126,6 +147,9 @@ class Pieces:
         opens[firsts[:-1][np.diff(firsts) > 0]] = True
         start = np.flatnonzero(opens)
         length = np.diff(np.append(start, len(codes)))
+        long = length > LONG_WORD
+        start = np.sort(np.concatenate([start, self.free_borders(codes, start[long], length[long])]))
+        length = np.diff(np.append(start, len(codes)))
         prefix = prefix_codes(codes[None])[0]
         key = mix((prefix[start + length] - prefix[start]) * powers(len(codes) + 1)[1][start] + length.astype(np.uint64))
         _, one, which = np.unique(key, return_index=True, return_inverse=True)

@@ -15,9 +15,14 @@ from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.tokenizer_quality import judge_texts
 
 
+def given(docs: DataFrame, *columns: str) -> DataFrame:
+    """The whole row as ``given`` beside the columns that an operator reads, so that those it adds replace none."""
+    return docs.select(F.struct("*").alias("given"), *columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts that pass the length, repetition and tokeniser rules."""
-    return judge_texts(spark, docs).filter("verdict.kept").select(*[f"`{c}`" for c in docs.columns])
+    return judge_texts(spark, given(docs, "text", "lang")).filter("verdict.kept").select("given.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,11 +31,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Every row counts by itself, so of rows with equal ids or none one stays as well; a row without an
     id stays only where its group has no id at all.
     """
-    rows = written(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "one-of-each-group")
+    rows = written(spark, given(docs, "doc_id", "text").withColumn("_row", F.monotonically_increasing_id()), "one-of-each-group")
     groups = near_duplicate_groups(spark, rows, "_row").select("_row", "component_id")
     first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select(*[f"`{c}`" for c in docs.columns])
+    return rows.join(first, "_row", "left_semi").select("given.*")
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,22 +44,26 @@ def strip_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -
     A cut may part a character of several bytes; its rest is dropped. Documents that the cuts leave
     without any word go, as nothing of them remains.
     """
-    stripped = remove_repeated_passages(spark, docs).withColumn(
-        "stripped", F.when(F.col("stripped.n_removed") > 0, valid_text(F.col("stripped.kept"))).otherwise(F.col("text")))
-    new = {"text": F.col("stripped"), "n_chars": F.length("stripped").cast("long")}
-    return stripped.filter("stripped rlike '[^ \\\\t-\\\\r]'").select(
-        *[new[c].alias(c) if c in new else F.col(f"`{c}`") for c in docs.columns])
+    stripped = remove_repeated_passages(spark, given(docs, "text")).select("given", F.when(
+        F.col("stripped.n_removed") > 0, valid_text(F.col("stripped.kept"))).otherwise(F.col("text")).alias("left"))
+    new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
+    return stripped.filter("left rlike '[^ \\t-\\r]'").select(
+        *[new[c].alias(c) if c in new else F.col("given")[c].alias(c) for c in docs.columns])
 
 
 def valid_text(data: F.Column) -> F.Column:
-    """UTF-8 bytes as text, without bytes that are no part of a character."""
-    return F.replace(F.make_valid_utf8(data.cast("string")), F.lit("�"), F.lit(""))
+    """UTF-8 bytes as text, without bytes that are no part of a character.
+
+    Spark marks those with U+FFFD. Such characters of the text itself stand aside as U+10FFFF, which no text uses.
+    """
+    aside, mark = F.lit("\U0010FFFF"), F.lit("�")
+    return F.replace(F.replace(F.make_valid_utf8(F.replace(data.cast("string"), mark, aside)), mark, F.lit("")), aside, mark)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_benchmark_passages(spark, docs, benchmark).filter("size(leaks) = 0").select(*[f"`{c}`" for c in docs.columns])
+    return find_benchmark_passages(spark, given(docs, "text"), benchmark).filter("size(leaks) = 0").select("given.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
