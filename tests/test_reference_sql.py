@@ -7,7 +7,7 @@ import pytest
 from tests.conftest import assert_same_rows, data_dir, duck_for
 from tidemark.plans import (
     alert_jobs, cohort_jobs, feature_jobs, history_jobs, insight_jobs, load_jobs, pipeline, quality_jobs, reference_sql as R,
-    reports, tables,
+    reports, revenue_jobs, tables,
 )
 
 CASES = {
@@ -70,6 +70,10 @@ CASES = {
     "warehouse_tests": (quality_jobs.warehouse_tests, R.WAREHOUSE_TESTS_SQL),
     "custom_data_tests": (quality_jobs.custom_data_tests, R.CUSTOM_DATA_TESTS_SQL),
     "landing_backfill": (load_jobs.landing_backfill, R.LANDING_BACKFILL_SQL),
+    "warehouse_reconciliation": (revenue_jobs.warehouse_reconciliation, R.WAREHOUSE_RECONCILIATION_SQL),
+    "recurring_revenue_movement": (revenue_jobs.recurring_revenue_movement, R.RECURRING_REVENUE_MOVEMENT_SQL),
+    "campaign_results": (revenue_jobs.campaign_results, R.CAMPAIGN_RESULTS_SQL),
+    "plan_right_sizing": (revenue_jobs.plan_right_sizing, R.PLAN_RIGHT_SIZING_SQL),
     "warehouse_build": (pipeline.warehouse_build, R.WAREHOUSE_BUILD_SQL),
     "customer_history_snapshot": (history_jobs.customer_history_snapshot, R.CUSTOMER_HISTORY_SNAPSHOT_SQL),
 }

@@ -936,3 +936,67 @@ FROM (SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, count(*) AS
       FROM {source} GROUP BY 1)""" for table, source, key in (
     ("stg_service_usage", "service_usage", "usage_id"), ("stg_billing_events", "billing_events", "billing_id"),
     ("stg_support_tickets", "support_tickets", "ticket_id")))
+
+
+_RECONCILED = (("service_usage", "usage_id", "usage_date", "data_used_gb"), ("service_usage", "usage_id", "usage_date", "overage_charges"),
+               ("billing_events", "billing_id", "billing_date", "amount_due"), ("billing_events", "billing_id", "billing_date", "amount_paid"))
+
+WAREHOUSE_RECONCILIATION_SQL = _with(f"rejects AS ({FACT_REJECTS_SQL})", "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS fact, '{m}' AS measure, month, CAST(total AS DECIMAL(24,3)) AS source_total, CAST(total - single AS DECIMAL(24,3)) AS repeats,
+       CAST(clean - single AS DECIMAL(24,3)) AS repairs, CAST(rejected AS DECIMAL(24,3)) AS rejected, CAST(coalesce(f.s, 0) AS DECIMAL(24,3)) AS fact_total
+FROM (SELECT CAST(date_trunc('month', {d}) AS DATE) AS month, sum(coalesce({m}, 0)) AS total FROM {t} GROUP BY 1)
+JOIN (SELECT CAST(date_trunc('month', {d}) AS DATE) AS month, sum(coalesce({m}, 0)) AS single FROM (SELECT DISTINCT ON ({k}) * FROM {t}) GROUP BY 1) USING (month)
+JOIN (SELECT CAST(date_trunc('month', {d}) AS DATE) AS month, sum(coalesce({m}, 0)) AS clean,
+             coalesce(sum({m}) FILTER ({k} IN (SELECT source_id FROM rejects WHERE fact = '{t}')), 0) AS rejected FROM stg_{t} GROUP BY 1) USING (month)
+LEFT JOIN (SELECT date_key // 100 AS ym, sum({m}) AS s FROM fact_{t} GROUP BY 1) f ON f.ym = year(month) * 100 + month(month)"""
+    for t, k, d, m in _RECONCILED))
+
+RECURRING_REVENUE_MOVEMENT_SQL = _with("""
+months AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2024-01-01', DATE '2024-07-02', INTERVAL 1 MONTH)),
+fees AS (SELECT s.*, coalesce(p.monthly_fee, 0) AS fee FROM stg_subscriptions s LEFT JOIN stg_service_plans p USING (plan_id)),
+sides AS (
+    SELECT month, customer_id,
+           sum(fee) FILTER (month - INTERVAL 1 DAY BETWEEN start_date AND effective_end_date) AS o,
+           sum(fee) FILTER (last_day(month) BETWEEN start_date AND effective_end_date) AS c
+    FROM months CROSS JOIN fees GROUP BY ALL)""", """
+SELECT month, count(c) AS customers, CAST(coalesce(sum(o), 0) AS DECIMAL(20,2)) AS opening,
+       CAST(coalesce(sum(c) FILTER (o IS NULL), 0) AS DECIMAL(20,2)) AS gained,
+       CAST(coalesce(sum(c - o) FILTER (c > o), 0) AS DECIMAL(20,2)) AS expansion,
+       CAST(coalesce(sum(o - c) FILTER (c < o), 0) AS DECIMAL(20,2)) AS contraction,
+       CAST(coalesce(sum(o) FILTER (c IS NULL), 0) AS DECIMAL(20,2)) AS lost, CAST(coalesce(sum(c), 0) AS DECIMAL(20,2)) AS closing
+FROM months LEFT JOIN sides USING (month) GROUP BY month""")
+
+CAMPAIGN_RESULTS_SQL = f"""
+WITH people AS (SELECT customer_id, segment, churned_within_horizon IS TRUE AS gone FROM ({CHURN_FEATURE_TABLE_SQL}) t),
+r AS (SELECT customer_id, sum(amount_due) AS revenue FROM ({CLEAN_BILLING_SQL}) b WHERE billing_period_start > DATE '2024-05-31' GROUP BY 1),
+t AS (SELECT * FROM people JOIN ({WEIGHTED_GROUP_ASSIGNMENT_SQL}) g USING (customer_id) LEFT JOIN r USING (customer_id)),
+c AS (
+    SELECT segment, group_name, count(*) AS n, count(*) FILTER (gone) AS lost, count(*) FILTER (gone) / count(*) AS rate, coalesce(sum(revenue), 0)::DOUBLE / count(*) AS revenue
+    FROM (SELECT * FROM t UNION ALL SELECT * REPLACE ('all' AS segment) FROM t) GROUP BY ALL)
+SELECT a.segment, a.group_name, a.n AS customers, a.lost, a.rate AS loss_rate, a.revenue AS revenue_per_customer, a.rate - b.rate AS difference,
+       a.rate - b.rate - 1.96 * sqrt(a.rate * (1 - a.rate) / a.n + b.rate * (1 - b.rate) / b.n) AS low,
+       a.rate - b.rate + 1.96 * sqrt(a.rate * (1 - a.rate) / a.n + b.rate * (1 - b.rate) / b.n) AS high
+FROM c a LEFT JOIN c b ON b.group_name = 'control' AND a.group_name <> 'control' AND a.segment IS NOT DISTINCT FROM b.segment"""
+
+PLAN_RIGHT_SIZING_SQL = _with("""
+monthly AS (
+    SELECT subscription_id, date_trunc('month', usage_date) AS month, sum(data_used_gb) AS data, sum(call_minutes_used) AS minutes, sum(sms_used) AS sms,
+           sum(overage_charges) AS overage
+    FROM stg_service_usage WHERE usage_date BETWEEN DATE '2024-04-01' AND DATE '2024-06-30' GROUP BY ALL),
+peaks AS (
+    SELECT s.subscription_id, s.customer_id, s.plan_id, max(data) AS data, max(minutes) AS minutes, max(sms) AS sms,
+           CAST(sum(overage) AS DECIMAL(20,8)) AS overage, count(*) AS n
+    FROM stg_subscriptions s JOIN monthly USING (subscription_id)
+    WHERE DATE '2024-06-30' BETWEEN s.start_date AND s.effective_end_date GROUP BY ALL),
+best AS (
+    SELECT DISTINCT ON (subscription_id) subscription_id, p.plan_id AS best_plan_id, p.monthly_fee AS best_fee
+    FROM peaks k JOIN stg_service_plans p ON p.monthly_fee > 0 AND p.data_limit_gb > 0 AND p.data_limit_gb >= k.data
+         AND (p.call_minutes_limit IS NULL OR p.call_minutes_limit >= k.minutes) AND (p.sms_limit IS NULL OR p.sms_limit >= k.sms)
+    ORDER BY subscription_id, p.monthly_fee, p.plan_id),
+costs AS (
+    -- Exact rounding half up: whole cents of the overage, by integer division.
+    SELECT k.*, CAST(p.monthly_fee + CAST((CAST(overage * 200 AS HUGEINT) + n) // (2 * n) AS DECIMAL(20,2)) / 100 AS DECIMAL(20,2)) AS monthly_cost
+    FROM peaks k LEFT JOIN stg_service_plans p USING (plan_id))""", """
+SELECT subscription_id, customer_id, plan_id, CAST(data AS DECIMAL(18,3)) AS peak_data_gb, CAST(minutes AS BIGINT) AS peak_call_minutes,
+       CAST(sms AS BIGINT) AS peak_sms, monthly_cost, best_plan_id, CAST(monthly_cost - best_fee AS DECIMAL(20,2)) AS monthly_saving
+FROM costs LEFT JOIN best USING (subscription_id)""")
