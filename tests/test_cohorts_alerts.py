@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import random
 from decimal import Decimal
 
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tidemark.operators import alerts, sampling
-from tidemark.plans import alert_jobs, cohort_jobs, reports, tables
+from tidemark.plans import alert_jobs, cohort_jobs, insight_jobs, reports, tables
 
 
 def md5(text: str) -> str:
@@ -118,3 +119,26 @@ def test_billing_periods_cover_subscription_months(spark):
     bad = periods.filter((F.col("billing_date") != F.date_add("period_end", 1))
                          | (F.col("period_start") != F.trunc("period_start", "month")))
     assert bad.count() == 0
+
+
+def test_events_are_numbered_over_blocks_as_in_one_order(spark, monkeypatch):
+    """With ten ids in a block, a customer's day falls into several blocks."""
+    monkeypatch.setattr(insight_jobs, "BLOCK_IDS", 10)
+    pick = random.Random(4)
+    events = [(pick.choice(["a", "a", "a", "b", None]), dt.date(2024, 1, 1 + pick.randint(0, 8)), "x", pick.randint(0, 2), i, None) for i in range(300)]
+    events += [("a", dt.date(2023, 1, 1), "registered", 0, None, None)]
+    df = spark.createDataFrame(events, "customer_id string, event_date date, event_type string, place int, source_id long, detail string")
+    got = {(r["customer_id"], r["event_number"]): (r["source_id"], r["days_since_previous"]) for r in insight_jobs.numbered(df).collect()}
+    want = {}
+    for customer in ("a", "b", None):
+        own = sorted((e for e in events if e[0] == customer), key=lambda e: (e[1], e[3], e[4] or -1))
+        for n, (e, before) in enumerate(zip(own, [None, *own]), 1):
+            want[customer, n] = (e[4], before and (e[1] - before[1]).days)
+    assert got == want
+
+
+def test_lower_counts_over_ranges(spark, monkeypatch):
+    monkeypatch.setattr(insight_jobs, "RANGES", 7)
+    rows = [(f, float(v), 1, v % 4) for f in ("x", "y") for v in range(50 if f == "x" else 1)]
+    got = insight_jobs.with_lower_counts(spark.createDataFrame(rows, "feature string, value double, yes long, no long")).collect()
+    assert len(got) == 51 and all(r["below"] == sum(v % 4 for v in range(int(r["value"]))) for r in got)

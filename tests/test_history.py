@@ -9,7 +9,7 @@ from collections import Counter
 
 from tests.conftest import data_dir
 from tidemark.operators import cleaning
-from tidemark.operators.history import CHECK_COLUMNS, customer_state, empty_history, scd1_overwrite, scd2_merge
+from tidemark.operators.history import CHECK_COLUMNS, customer_state, empty_history, scd1_overwrite, scd2_merge, subscription_as_of
 from tidemark.plans import history_jobs
 from tidemark.session import new_work_dir
 from tidemark.sources import SourceTables
@@ -189,3 +189,35 @@ def test_rejected_keys_are_written_beside_the_run(spark):
     want = sorted((r.customer_id, r["count"]) for r in state.groupBy("customer_id").count().filter("count > 1").collect())
     got = sorted((r.customer_id, r.state_rows) for r in history_jobs.HistoryStore(spark, root).rejected(2).collect())
     assert got == want and want
+
+
+def test_overwrite_job_sets_current_email_and_city_in_every_version(spark):
+    """The registered job against the backfilled history and the current customers, matched row by row."""
+    folder = data_dir("sf0.001")
+    now = {r["customer_id"]: (r["email"], r["city"]) for r in
+           cleaning.clean_customers(SourceTables(spark, folder).customers, "2024-07-31").collect()}
+    before = history_jobs.customer_history_backfill(spark, folder).collect()
+    want = {(r["customer_id"], r["valid_from"], r["valid_to"], *now.get(r["customer_id"], (r["email"], r["city"]))) for r in before}
+    got = [tuple(r) for r in history_jobs.customer_scd1_overwrite(spark, folder).collect()]
+    assert len(got) == len(before) and set(got) == want
+    assert any(now[r["customer_id"]] != (r["email"], r["city"]) for r in before if r["customer_id"] in now)
+
+
+def test_subscription_as_of_brute_force(spark):
+    """Nested, parallel, open and reversed subscriptions, and events far outside the calendar."""
+    pick, day = random.Random(3), dt.date(2024, 1, 1)
+    subs = []
+    for i in range(120):
+        start = day + dt.timedelta(days=pick.randint(-60, 90))
+        end = dt.date(9999, 12, 31) if i % 5 == 0 else start + dt.timedelta(days=pick.randint(-3, 100))
+        subs.append((i, f"c{pick.randint(0, 2)}" if i % 3 else "hot", i % 7, start, end))
+    events = [(n, pick.choice(["c0", "c1", "hot", "none"]), day + dt.timedelta(days=pick.randint(-70, 200)), 1) for n in range(400)]
+    events += [(900, "hot", dt.date(2034, 5, 5), 1), (901, "hot", dt.date(1999, 5, 5), 1), (902, None, day, 1)]
+    found = subscription_as_of(
+        spark.createDataFrame(events, "usage_id long, customer_id string, usage_date date, plan_id long"),
+        spark.createDataFrame(subs, "subscription_id long, customer_id string, plan_id long, start_date date, effective_end_date date"),
+        "usage_date", "2024-03-15").collect()
+    assert len(found) == len(events)
+    for _, customer, on, _, sub, plan in map(tuple, found):
+        valid = [(s[3], s[0], s[2]) for s in subs if s[1] == customer and s[3] <= on <= s[4]]
+        assert (sub, plan) == (max(valid)[1:] if valid else (None, None))

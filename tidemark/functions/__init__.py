@@ -4,12 +4,12 @@ from tidemark.functions.business import (
     age_group, age_in_years, customer_segment, floor_zero, plan_tier, tier_segment,
     utilization_pct,
 )
-from tidemark.functions.keys import hash_fraction_below, md5_hex, surrogate_key
+from tidemark.functions.keys import md5_hex, surrogate_key
 from tidemark.functions.text import capitalize_first, initcap_words, trim_spaces
 from tidemark.functions.times import moment
 
 __all__ = [
     "age_group", "age_in_years", "capitalize_first", "customer_segment", "floor_zero",
-    "hash_fraction_below", "initcap_words", "md5_hex", "moment", "plan_tier", "surrogate_key",
+    "initcap_words", "md5_hex", "moment", "plan_tier", "surrogate_key",
     "tier_segment", "trim_spaces", "utilization_pct",
 ]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,12 +33,3 @@ def hash_prefix(seed: str, key: Column | str) -> Column:
     """First 15 hex digits of md5(seed '-' key) as a 60-bit integer (uniform in [0, 16^15))."""
     digest = md5_hex(F.lit(seed), key)
     return F.conv(F.substring(digest, 1, HASH_DIGITS), 16, 10).cast("decimal(20,0)")
-
-
-def hash_fraction_below(seed: str, key: Column | str, fraction: Decimal | str | float) -> Column:
-    """True when the key's hash, read as a fraction of 16^15, is below ``fraction``.
-
-    The comparison is exact integer arithmetic: the fraction is scaled to 16^15 as a decimal.
-    """
-    bound = Decimal(str(fraction)) * HASH_SCALE
-    return hash_prefix(seed, key) < F.lit(bound).cast("decimal(38,1)")
