@@ -15,14 +15,19 @@ from tidemark.llm.repeated_passages import remove_repeated_passages
 from tidemark.llm.tokenizer_quality import judge_texts
 
 
-def given(docs: DataFrame, *columns: str) -> DataFrame:
-    """The whole row as ``given`` beside the columns that an operator reads, so that those it adds replace none."""
-    return docs.select(F.struct("*").alias("given"), *columns)
+def set_aside(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that an operator reads, and all others as ``given``, so that those it adds replace none."""
+    return docs.select(F.struct(*[f"`{c}`" for c in docs.columns if c not in read]).alias("given"), *read)
+
+
+def restored(rows: DataFrame, docs: DataFrame, *read: str) -> DataFrame:
+    """The columns of ``docs`` again."""
+    return rows.select(*[F.col(c) if c in read else F.col("given")[c].alias(c) for c in docs.columns])
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Texts that pass the length, repetition and tokeniser rules."""
-    return judge_texts(spark, given(docs, "text", "lang")).filter("verdict.kept").select("given.*")
+    return restored(judge_texts(spark, set_aside(docs, "text", "lang")).filter("verdict.kept"), docs, "text", "lang")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,11 +36,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Every row counts by itself, so of rows with equal ids or none one stays as well; a row without an
     id stays only where its group has no id at all.
     """
-    rows = written(spark, given(docs, "doc_id", "text").withColumn("_row", F.monotonically_increasing_id()), "one-of-each-group")
-    groups = near_duplicate_groups(spark, rows, "_row").select("_row", "component_id")
-    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(
+    rows = written(spark, set_aside(docs).withColumn("_row", F.monotonically_increasing_id()), "one-of-each-group")
+    groups = near_duplicate_groups(spark, rows.select("_row", "given.text"), "_row").select("_row", "component_id")
+    first = rows.select("_row", "given.doc_id").join(groups, "_row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(first, "_row", "left_semi").select("given.*")
+    return restored(rows.join(first, "_row", "left_semi"), docs)
 
 
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +49,7 @@ def strip_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -
     A cut may part a character of several bytes; its rest is dropped. Documents that the cuts leave
     without any word go, as nothing of them remains.
     """
-    stripped = remove_repeated_passages(spark, given(docs, "text")).select("given", F.when(
+    stripped = remove_repeated_passages(spark, set_aside(docs, "text")).select("given", F.when(
         F.col("stripped.n_removed") > 0, valid_text(F.col("stripped.kept"))).otherwise(F.col("text")).alias("left"))
     new = {"text": F.col("left"), "n_chars": F.length("left").cast("long")}
     return stripped.filter("left rlike '[^ \\t-\\r]'").select(
@@ -63,7 +68,7 @@ def valid_text(data: F.Column) -> F.Column:
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the table ``benchmark``."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return find_benchmark_passages(spark, given(docs, "text"), benchmark).filter("size(leaks) = 0").select("given.*")
+    return restored(find_benchmark_passages(spark, set_aside(docs, "text"), benchmark).filter("size(leaks) = 0"), docs, "text")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
