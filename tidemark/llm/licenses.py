@@ -7,80 +7,93 @@ from pyspark.sql.types import StructType
 
 from tidemark.frames import literal_rows
 from tidemark.llm.components import written
+from tidemark.llm.license_templates import TEMPLATES
 
-#: Usual notices by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT license"),
-    ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("LGPL-3.0", "licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "licensed under the GNU Affero General Public License, version 3"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD-3-Clause", "governed by a BSD-style license that can be found in the LICENSE file"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-]
-#: Every notice has one of these; lines without them aren't compared.
-MARKER = "(?i)licen[cs]e"
+#: Every notice has one of these; what lies apart from them isn't compared.
+MARKER = "(?i)licen[cs]e|permission|redistribution"
 LICENSE_FILE = "(?i)^(licen[cs]e|copying)"
-WORD_BREAK = "[^a-z0-9]+"
+FOLDER, NAME = "regexp_extract(path, '^(.*)/[^/]*$', 1)", "regexp_extract(path, '([^/]*)$', 1)"
+DECLARED = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9(][a-z0-9.+() -]*[a-z0-9+)])"
 
 
 def _terms(text: str) -> str:
-    return f"filter(split(lower({text}), '{WORD_BREAK}'), w -> w <> '')"
+    return f"filter(split(lower({text}), '[^a-z0-9]+'), w -> w <> '')"
+
+
+def notices(marked: DataFrame) -> DataFrame:
+    """(path, place, notice): what may state a file's licence, as lower-case words with single spaces.
+
+    That is every line with a marker, alone and with the line after or before it, as notices are wrapped;
+    every such block between blank lines, which covers headers; and the whole text of a licence file.
+    """
+    found = f"""concat(
+        flatten(transform(lines, (line, i) -> if(line rlike '{MARKER}', array(
+            line, concat_ws(' ', line, get(lines, i + 1)), concat_ws(' ', get(lines, i - 1), line)), array()))),
+        filter(split(text, '\\n[ \\t\\r]*\\n'), block -> block rlike '{MARKER}'),
+        if({NAME} rlike '{LICENSE_FILE}', array(text), array()))"""
+    return marked.withColumn("lines", F.split("text", "\n")).select("path", F.posexplode(F.expr(
+        f"array_distinct(transform({found}, n -> array_join({_terms('n')}, ' ')))")).alias("place", "notice"))
+
+
+def term_weights(files: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """(term, idf, known) for all words of the texts and of the templates (``vocabulary``).
+
+    Weights fall with the share of all files that have the word.
+    """
+    seen = files.select(F.explode(F.expr(f"array_distinct({_terms('text')})")).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
+    return seen.join(vocabulary.withColumn("known", F.lit(True)), "term", "full").select(
+        "term", F.expr(f"ln({files.count() + 1} / (coalesce(files, 0) + 1)) + 1").alias("idf"), F.expr("known is not null").alias("known"))
 
 
 def notice_matches(spark: SparkSession, files: DataFrame, least: float) -> DataFrame:
-    """(path, license, similarity) for the best notice line of every file that has one.
+    """(path, license, similarity) for every file that declares an SPDX identifier or has a notice like a template.
 
-    Term weights fall with the share of all files that have the term. Words that no template has weigh
-    as much as one that no file has, so a long sentence that merely names a licence stays dissimilar.
+    A word that no template has, such as a project's name, weighs no more than "license" does: a few of
+    them change little, while a long sentence that merely names a licence stays dissimilar. Words that tell
+    licences apart must be there. Each wording is compared once, however many files have it.
     """
-    templates = literal_rows(spark, [(i, *t) for i, t in enumerate(TEMPLATES)], StructType.fromDDL("template int, license string, notice string"))
-    words = templates.selectExpr("template", "license", f"explode({_terms('notice')}) as term").groupBy("template", "license", "term").agg(F.count("*").alias("tf"))
-    vocabulary = sorted({w for row in templates.selectExpr(f"{_terms('notice')} as w").collect() for w in row["w"]})
-    known = F.array(*map(F.lit, vocabulary))
-    seen = files.select(F.explode(F.array_intersect(F.split(F.lower("text"), WORD_BREAK), known)).alias("term"))
-    total = files.count()
-    weight = written(spark, spark.range(1).select(F.explode(known).alias("term")).join(
-        seen.groupBy("term").agg(F.count("*").alias("files")), "term", "left").select(
-        "term", F.log((F.lit(total) + 1) / (F.coalesce("files", F.lit(0)) + 1)).alias("idf")), "licenses")
-    most = F.log(F.lit(total + 1.0))
-
-    goal = words.join(weight, "term").withColumn("goal", F.expr("tf * idf")).select("template", "license", "term", "goal")
+    templates = literal_rows(spark, [(i, *t) for i, t in enumerate(TEMPLATES)], StructType.fromDDL("template int, license string, needed string, notice string"))
+    words = templates.selectExpr("template", "license", "split(needed, ' ') as needed", f"explode({_terms('notice')}) as term").groupBy(
+        "template", "license", "needed", "term").agg(F.count("*").alias("tf"))
+    weight = written(spark, term_weights(files, words.select("term").distinct()), "licenses")
+    most = weight.filter("term = 'license'").first()["idf"]
+
+    goal = words.join(weight, "term").withColumn("goal", F.expr("tf * idf"))
     goal = goal.join(goal.groupBy("template").agg(F.sqrt(F.sum(F.expr("goal * goal"))).alias("goal_norm")), "template")
-    lines = files.filter(F.col("text").rlike(MARKER)).select("path", F.posexplode(F.split("text", "\n")).alias("line", "notice")).filter(F.col("notice").rlike(MARKER))
-    terms = lines.selectExpr("path", "line", f"explode({_terms('notice')}) as term").groupBy("path", "line", "term").agg(F.count("*").alias("tf"))
-    terms = terms.join(weight, "term", "left").withColumn("own", F.col("tf") * F.coalesce("idf", most))
-    norms = terms.groupBy("path", "line").agg(F.sqrt(F.sum(F.expr("own * own"))).alias("norm"))
-    scores = terms.join(goal, "term").groupBy("path", "line", "template", "license").agg(
-        F.sum(F.expr("own * goal")).alias("dot"), F.first("goal_norm").alias("goal_norm")).join(norms, ["path", "line"])
-    return scores.withColumn("similarity", F.expr("round(dot / (norm * goal_norm), 6)")).filter(F.col("similarity") >= least).groupBy("path").agg(
-        F.max_by("license", F.struct("similarity", F.expr("-line"), F.expr("-template"))).alias("license"), F.max("similarity").alias("similarity"))
+    marked = files.filter(F.col("text").rlike(MARKER))
+    found = written(spark, notices(marked).withColumn("wording", F.sha2("notice", 256)), "licenses")
+    terms = found.groupBy("wording").agg(F.first("notice").alias("notice")).select("wording", F.explode(F.split("notice", " ")).alias("term")).groupBy(
+        "wording", "term").agg(F.count("*").alias("tf"))
+    terms = written(spark, terms.join(weight, "term").selectExpr("wording", "term", f"tf * if(known, idf, least(idf, {most}D)) as own"), "licenses")
+    norms = terms.groupBy("wording").agg(F.sqrt(F.sum(F.expr("own * own"))).alias("norm"))
+    scores = terms.join(goal, "term").groupBy("wording", "template", "license").agg(
+        F.sum(F.expr("own * goal")).alias("dot"), F.first("goal_norm").alias("goal_norm"),
+        F.expr("count_if(array_contains(needed, term)) = first(size(needed)) as named")).filter("named").join(norms, "wording")
+    best = scores.withColumn("similarity", F.expr("round(dot / (norm * goal_norm), 6)")).filter(F.col("similarity") >= least).groupBy("wording").agg(
+        F.max_by(F.struct("license", "similarity"), F.struct("similarity", F.expr("-template"))).alias("best"))
+    declared = marked.select("path", F.lit(-1).alias("place"), F.regexp_extract("text", DECLARED, 1).alias("license"), F.lit(1.0).alias("similarity")).filter("license <> ''")
+    return found.join(best, "wording").select("path", "place", "best.*").union(declared).groupBy("path").agg(
+        F.max_by(F.struct("license", "similarity"), F.expr("struct(place = -1, similarity, -place, license)")).alias("best")).select("path", "best.*")
 
 
 def scan_licenses(spark: SparkSession, files: DataFrame, least: float = 0.7) -> DataFrame:
     """All columns of ``files`` (path, text, ...) but the text, with the licence of every file.
 
-    ``license`` is that of the file's own notice, whose TF-IDF cosine to a template is ``least`` or more;
-    else that of the licence file (LICENSE or COPYING) in the nearest directory above. ``found_in`` is the
+    ``license`` is the SPDX identifier that the file declares, whatever it is, with similarity 1; else that of
+    its own notice or licence text, whose TF-IDF cosine to a template is ``least`` or more; else that of the licence file (LICENSE or COPYING) in the nearest directory above. ``found_in`` is the
     path it comes from and ``similarity`` the notice's. All three are null where there is none. Of several
     licence files in a directory the most similar counts, then the first by path. A null text has no
     notice, and a null path no licence. Rows with equal paths share the best notice among them.
     """
     tree = files.select("path", "text").filter("path is not null")
     own = written(spark, notice_matches(spark, tree, least), "licenses")
-    folder, name = "regexp_extract(path, '^(.*)/[^/]*$', 1)", "regexp_extract(path, '([^/]*)$', 1)"
-    above = own.filter(F.expr(name).rlike(LICENSE_FILE)).withColumn("folder", F.expr(folder)).groupBy("folder").agg(
+    above = own.filter(F.expr(NAME).rlike(LICENSE_FILE)).withColumn("folder", F.expr(FOLDER)).groupBy("folder").agg(
         F.min(F.struct(F.expr("-similarity as worse"), "path", "license", "similarity")).alias("best"))
-    folders = tree.select(F.expr(folder).alias("home")).distinct().withColumn("parts", F.split("home", "/")).select(
+    folders = tree.select(F.expr(FOLDER).alias("home")).distinct().withColumn("parts", F.split("home", "/")).select(
         "home", F.explode(F.expr("array_distinct(transform(sequence(0, size(parts)), n -> array_join(slice(parts, 1, n), '/')))")).alias("folder"))
     nearest = written(spark, folders.join(above, "folder").groupBy("home").agg(F.max_by("best", F.length("folder")).alias("best")), "licenses")
     kept = [c for c in files.columns if c not in ("text", "license", "similarity", "found_in")]
-    return (files.select(*[f"`{c}`" for c in kept]).withColumn("_home", F.expr(folder)).join(own.toDF("path", "_license", "_similarity"), "path", "left")
+    return (files.select(*[f"`{c}`" for c in kept]).withColumn("_home", F.expr(FOLDER)).join(own.toDF("path", "_license", "_similarity"), "path", "left")
             .join(nearest.toDF("_home", "_best"), "_home", "left").select(
                 *[f"`{c}`" for c in kept], F.expr("coalesce(_license, _best.license) as license"),
                 F.expr("coalesce(_similarity, _best.similarity) as similarity"),
