@@ -16,8 +16,12 @@ FOLDER, NAME = "regexp_extract(path, '^(.*)/[^/]*$', 1)", "regexp_extract(path,
 DECLARED = r"(?i)SPDX-License-Identifier:[ \t]*([a-z0-9(][a-z0-9.+() -]*[a-z0-9+)])"
 
 
+def _split(text: str) -> str:
+    return f"split(lower({text}), '[^a-z0-9]+')"
+
+
 def _terms(text: str) -> str:
-    return f"filter(split(lower({text}), '[^a-z0-9]+'), w -> w <> '')"
+    return f"filter({_split(text)}, w -> w <> '')"
 
 
 def notices(marked: DataFrame) -> DataFrame:
@@ -40,7 +44,7 @@ def term_weights(files: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     Weights fall with the share of all files that have the word.
     """
-    seen = files.select(F.explode(F.expr(f"array_distinct({_terms('text')})")).alias("term")).groupBy("term").agg(F.count("*").alias("files"))
+    seen = files.select(F.explode(F.expr(f"array_distinct({_split('text')})")).alias("term")).groupBy("term").agg(F.count("*").alias("files")).filter("term <> ''")
     return seen.join(vocabulary.withColumn("known", F.lit(True)), "term", "full").select(
         "term", F.expr(f"ln({files.count() + 1} / (coalesce(files, 0) + 1)) + 1").alias("idf"), F.expr("known is not null").alias("known"))
 
