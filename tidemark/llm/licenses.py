@@ -84,7 +84,8 @@ def scan_licenses(spark: SparkSession, files: DataFrame, least: float = 0.7) ->
     """All columns of ``files`` (path, text, ...) but the text, with the licence of every file.
 
     ``license`` is the SPDX identifier that the file declares, whatever it is, with similarity 1; else that of
-    its own notice or licence text, whose TF-IDF cosine to a template is ``least`` or more; else that of the licence file (LICENSE or COPYING) in the nearest directory above. ``found_in`` is the
+    its own notice or licence text, whose TF-IDF cosine to a template is ``least`` or more; else that of the
+    licence file (LICENSE or COPYING) in the nearest directory above. ``found_in`` is the
     path it comes from and ``similarity`` the notice's. All three are null where there is none. Of several
     licence files in a directory the most similar counts, then the first by path. A null text has no
     notice, and a null path no licence. Rows with equal paths share the best notice among them.
