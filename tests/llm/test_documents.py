@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from tidemark.llm import pieces as pieces_module
+from tidemark.llm import repeated_passages as passages_module
 from tidemark.llm.components import components
 from tidemark.llm.decontamination import Items, find_benchmark_passages, search
 from tidemark.llm.language import identify_languages
@@ -80,7 +81,10 @@ def test_near_duplicates_match_all_pairs(spark, docs, texts, size):
                 len(sets[row.doc_id]), group[row.doc_id], group[row.doc_id] == row.doc_id)
 
 
-def test_repeated_passages_match_string_counts(spark, docs, texts):
+@pytest.mark.parametrize("sorted_runs", [passages_module.SORTED_RUNS, 1])
+def test_repeated_passages_match_string_counts(spark, docs, texts, monkeypatch, sorted_runs):
+    """With few and with very many different runs around an anchor."""
+    monkeypatch.setattr(passages_module, "SORTED_RUNS", sorted_runs)
     rows = [(t or "").encode() for t in texts] + [texts[4].encode(), texts[0].encode()]
     seen = Counter(b[i:i + 200] for b in rows for i in range(len(b) - 199))
 

@@ -145,7 +145,7 @@ def _string_prints(length: int):
                 at = np.arange(row["n"])
                 value = (prefix[at + length] - prefix[at]) * down[at]
                 yield pa.record_batch({
-                    "anchor": np.full(len(at), row["anchor"]), "shift": row["shift"] - at, "print": mix(value).view(np.int64),
+                    "anchor": np.full(len(at), row["anchor"]), "shift": (row["shift"] - at).astype(np.int32), "print": mix(value).view(np.int64),
                     "k1": np.full(len(at), row["k1"]), "k2": np.full(len(at), row["k2"], np.int32), "start": row["start"] + at})
     return run
 
