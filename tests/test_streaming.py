@@ -118,6 +118,37 @@ def test_downgrade_stream_revises_alerts_for_out_of_order_subscriptions(spark):
     assert got == want == [("C", 2, d("2024-03-01"), 2, 1, -1)]
 
 
+class _State:
+    """The state of one group, as a stream hands it to its function."""
+
+    exists, hasTimedOut, value = False, False, None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.exists, self.value = True, value
+
+    def setTimeoutTimestamp(self, _):
+        pass
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+
+def test_one_call_takes_the_subscriptions_of_many_customers():
+    """Customers share a call and its state, and none is compared with another's subscription."""
+    def rows(first, start, fee):
+        return pd.DataFrame({"customer_id": [f"C{i}" for i in range(500)] + [None], "subscription_id": range(first, first + 501),
+                             "plan_id": fee, "start_day": start, "fee_cents": fee, "fee_rank": fee})
+    state = _State()
+    assert not list(downgrades.update((0,), iter([rows(0, 10, 3)]), state))
+    found = pd.concat(downgrades.update((0,), iter([rows(1000, 20, 1), rows(1000, 20, 1)]), state))
+    assert len(found) == 501 and set(found["steps"]) == {-2} and list(found["subscription_id"] - 1000) == [
+        500 if pd.isna(c) else int(c[1:]) for c in found["customer_id"]]
+
+
 STATUSES = st.lists(st.sampled_from(["active", "churned", "suspended", None]), min_size=1, max_size=8)
 
 
