@@ -16,6 +16,7 @@ from tidemark.operators import alerts, analytics, cleaning
 from tidemark.plans.storage import TableStore
 from tidemark.session import new_work_dir
 from tidemark.streaming import changes, churn, downgrades, tickets, usage_alerts
+from tidemark.streaming.state import unpacked
 
 
 def _plans(spark):
@@ -149,6 +150,19 @@ def test_one_call_takes_the_subscriptions_of_many_customers():
         500 if pd.isna(c) else int(c[1:]) for c in found["customer_id"]]
 
 
+def test_one_call_takes_the_usage_of_many_subscriptions():
+    """Each subscription has its own alert, and of one with very many rows only those up to its alert are kept."""
+    def rows(ids, subs, gb):
+        return pd.DataFrame({"subscription_id": subs, "customer_id": "C", "limit_h": 1000, "usage_id": ids, "day": 19730, "data_th": gb})
+    state, alert = _State(), usage_alerts.make_alert_function(80)
+    busy, others = rows(range(9000), 7, 4000), rows(range(9000, 9300), range(100, 400), 5000)
+    first = pd.concat(alert((d("2024-01-01"), 0), iter([busy[:5000], busy[5000:], others]), state))
+    assert first[["subscription_id", "usage_id", "cumulative_th"]].values.tolist() == [[7, 1, 8000]]
+    assert len(unpacked(state.get[0])) == 302
+    then = pd.concat(alert((d("2024-01-01"), 0), iter([busy, others.assign(usage_id=others["usage_id"] + 1000)]), state))
+    assert list(then["subscription_id"]) == list(range(100, 400)) and set(then["cumulative_th"]) == {10000}
+
+
 STATUSES = st.lists(st.sampled_from(["active", "churned", "suspended", None]), min_size=1, max_size=8)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: A checkpoint holds its keys in this many groups, so another number needs a new checkpoint.
-GROUPS = 2048
+GROUPS = 512
 STATE_SCHEMA = T.StructType([T.StructField("rows", T.BinaryType())])
 
 
