@@ -67,3 +67,9 @@ def test_utilisation_matches_exact_decimal_arithmetic(spark, pairs):
     df = spark.createDataFrame(pairs, "u decimal(8,3), l decimal(6,2)")
     got = [r[0] for r in df.select(utilization_pct("u", "l")).collect()]
     assert got == [exact_pct(u, l) for u, l in pairs]
+
+
+def test_usage_alerts_find_the_crossing_without_sorting_for_an_aggregate(spark):
+    """Such aggregates stand in one task with the joins and the window, and each holds all its rows in memory."""
+    plan = physical_plan(alert_jobs.usage_alerts(spark, data_dir("sf0.01")))
+    assert "Window" in plan and "SortAggregate" not in plan

@@ -36,30 +36,23 @@ def usage_alerts(rows: DataFrame, pct: int = 80, block_bits: int = 20) -> DataFr
     ``2**block_bits``, as ids are unique) are ordered individually.
     """
     group = ["subscription_id", "month"]
-    reached = F.col("_cum") * 100 >= F.col("data_limit_gb") * pct
+    # Data is never negative, so the sum passes the limit at one block and one row only.
+    passes = (F.col("_cum") * 100 >= F.col("data_limit_gb") * pct) & (F.col("_before") * 100 < F.col("data_limit_gb") * pct)
     blocks = (rows.withColumn("_block", F.shiftright("usage_id", block_bits))
-              .groupBy(*group, "customer_id", "data_limit_gb", "usage_date", "_block")
-              .agg(F.sum("data_used_gb").alias("_gb")))
+              .groupBy(*group, "data_limit_gb", "usage_date", "_block").agg(F.sum("data_used_gb").alias("_gb")))
     w = (Window.partitionBy(*group).orderBy("usage_date", "_block")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    crossing = (blocks.withColumn("_cum", F.sum("_gb").over(w)).filter(reached)
-                .groupBy(*group).agg(F.min_by(F.struct("usage_date", "_block", (F.col("_cum") - F.col("_gb"))
-                                                       .alias("_before")),
-                                              F.struct("usage_date", "_block")).alias("_x"))
-                .select(*group, F.col("_x.usage_date").alias("_d"), F.col("_x._block").alias("_b"),
-                        F.col("_x._before").alias("_before")))
+    crossing = (blocks.withColumn("_cum", F.sum("_gb").over(w)).withColumn("_before", F.col("_cum") - F.col("_gb")).filter(passes)
+                .select(*group, F.col("usage_date").alias("_d"), F.col("_block").alias("_b"), F.col("_before").alias("_start")))
     inside = (rows.withColumn("_block", F.shiftright("usage_id", block_bits))
               .join(crossing, [*group], "inner")
               .filter((F.col("usage_date") == F.col("_d")) & (F.col("_block") == F.col("_b"))))
     w2 = (Window.partitionBy(*group).orderBy("usage_id")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    hit = (inside.withColumn("_cum", F.col("_before") + F.sum("data_used_gb").over(w2)).filter(reached)
-           .groupBy(*group).agg(F.min_by(F.struct(*[c for c in rows.columns if c not in group], "_cum"),
-                                         F.col("usage_id")).alias("_r")))
-    return hit.select("subscription_id", F.col("_r.customer_id").alias("customer_id"), "month",
-                      F.col("_r.usage_id").alias("usage_id"), F.col("_r.usage_date").alias("usage_date"),
-                      F.col("_r._cum").cast("decimal(18,3)").alias("cumulative_gb"),
-                      F.col("_r.data_limit_gb").alias("data_limit_gb"))
+    hit = (inside.withColumn("_cum", F.col("_start") + F.sum("data_used_gb").over(w2))
+           .withColumn("_before", F.col("_cum") - F.col("data_used_gb")).filter(passes))
+    return hit.select("subscription_id", "customer_id", "month", "usage_id", "usage_date",
+                      F.col("_cum").cast("decimal(18,3)").alias("cumulative_gb"), "data_limit_gb")
 
 
 def ticket_alerts(tickets: DataFrame, n: int = 2, days: int = 30) -> DataFrame:
