@@ -182,6 +182,17 @@ def test_churn_does_not_depend_on_batches_or_repeats(statuses, sizes, repeated):
     assert got == want
 
 
+def test_churn_of_many_customers_in_one_call():
+    """Customers are told apart, also from one batch to the next."""
+    rows = pd.DataFrame({"customer_id": [f"C{i}" for i in range(300)], "changed_at": "2024-01-01 00:00:00", "status": ["active", "churned", None] * 100})
+    found, last = churn.turns_to_churned(rows, None, ("customer_id",))
+    assert sorted(found["customer_id"]) == sorted(rows["customer_id"][1::3]) and set(found["previous_status"]) == {None}
+    later = pd.concat([rows, rows.assign(changed_at="2024-02-01 00:00:00", status="churned")])
+    found, last = churn.turns_to_churned(later, last, ("customer_id",))
+    assert sorted(found["customer_id"]) == sorted([*rows["customer_id"][::3], *rows["customer_id"][2::3]])
+    assert len(last) == 300 and set(last["status"]) == {"churned"}
+
+
 def test_churn_stream_with_one_file_a_batch(spark):
     work = new_work_dir(spark, "test-churn")
     rows = [("a", None, "active", " A@X.org "), ("a", "2024-01-01T00:00:00", "Churned", " A@X.org "), ("a", "2024-01-01T00:00:00", "Churned", " A@X.org "),
