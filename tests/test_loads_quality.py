@@ -333,3 +333,19 @@ def test_refreshed_facts_equal_a_rebuild_and_keep_other_months(spark, monkeypatc
     assert {p for p in after if after[p] != before[p]} == {"202403"}
     assert bag(store.read("fact_service_usage").select(*now.fact_service_usage.columns)) == bag(now.fact_service_usage)
     assert all((r["added"], r["changed"]) == (0, 0) for r in refresh.refresh_facts(now, store).collect())
+
+
+def test_contract_finds_broken_keys_on_the_keys_alone(spark):
+    """Rows meet only the keys that repeat or lack a parent, so their number and size don't matter (rows made up for the test)."""
+    usage = rows_of(spark, "service_usage", [
+        {"usage_id": i, "customer_id": customer, "subscription_id": 1, "usage_date": d("2024-01-01")}
+        for i, customer in ((1, "C1"), (2, "C1"), (2, "C1"), (3, "gone"), (4, "gone"))])
+    parents = {"customers": rows_of(spark, "customers", [{"customer_id": "C1"}]),
+               "customer_subscriptions": rows_of(spark, "customer_subscriptions", [{"subscription_id": 1}])}
+    kept = {}
+    flagged, _ = quality.contract_flags("service_usage", usage, parents, lambda name, keys: kept.setdefault(name, keys))
+    assert {name: [r[0] for r in keys.collect()] for name, keys in kept.items()} == {
+        "usage_id": [2], "customer_id_without_customers": ["gone"], "subscription_id_without_customer_subscriptions": []}
+    broken = [(r["usage_id"], [x for x in r["_rules"] if not x.startswith("not_null")]) for r in flagged.orderBy("usage_id").collect()]
+    assert broken == [(1, []), (2, ["primary_key:usage_id"]), (2, ["primary_key:usage_id"]),
+                      (3, ["foreign_key:customer_id"]), (4, ["foreign_key:customer_id"])]

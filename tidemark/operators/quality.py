@@ -243,18 +243,20 @@ def enforce(report: DataFrame, name_cols: list[str], waived: tuple[str, ...] = (
 CHECKED_ENUMS = {k: v for k, v in schemas.ACCEPTED_VALUES.items() if k != ("billing_events", "payment_method")}
 
 
-def contract_flags(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, list[tuple]]:
+def contract_flags(table: str, df: DataFrame, parents: dict[str, DataFrame],
+                   keep: Callable[[str, DataFrame], DataFrame] = lambda name, keys: keys) -> tuple[DataFrame, list[tuple]]:
     """Mark every rule each row of a source table breaks.
 
     Returns the rows with a ``_rules`` array of broken ``rule:column`` names and the list of
-    (rule, column) pairs checked. Duplicate keys come from one grouping of the key joined
-    back; references are anti-joined against the distinct parent keys.
+    (rule, column) pairs checked. Keys that repeat, and references without a parent, are found on the
+    key columns alone and joined back. ``keep`` gets each such list of keys, may write it, and returns
+    what is joined: of a written list Spark knows the size, and the rows stay where they are if it is short.
     """
     pk = schemas.PRIMARY_KEYS[table]
     rules: list[tuple[str, str, Column]] = []
     dup = (df.filter(F.col(pk).isNotNull()).groupBy(pk).agg(F.count(F.lit(1)).alias("_n"))
            .filter("_n > 1").select(F.col(pk).alias("_dup_key"), F.lit(True).alias("_dup")))
-    rows = df.join(dup, F.col(pk) == F.col("_dup_key"), "left")
+    rows = df.join(keep(pk, dup), F.col(pk) == F.col("_dup_key"), "left")
     rules.append(("primary_key", pk, F.col(pk).isNull() | F.coalesce(F.col("_dup"), F.lit(False))))
     for c in schemas.NOT_NULL[table]:
         rules.append(("not_null", c, F.col(c).isNull()))
@@ -269,10 +271,9 @@ def contract_flags(table: str, df: DataFrame, parents: dict[str, DataFrame]) ->
     for i, (child, c, parent, field) in enumerate(schemas.FOREIGN_KEYS):
         if child != table:
             continue
-        keys = (parents[parent].select(F.col(field).alias(f"_fk{i}")).filter(F.col(f"_fk{i}").isNotNull())
-                .distinct().withColumn(f"_fk{i}_hit", F.lit(True)))
-        rows = rows.join(keys, F.col(c) == F.col(f"_fk{i}"), "left")
-        rules.append(("foreign_key", c, F.col(c).isNotNull() & F.col(f"_fk{i}_hit").isNull()))
+        orphans = relationships(df.select(F.col(c).alias(f"_fk{i}")).distinct(), f"_fk{i}", parents[parent], field)
+        rows = rows.join(keep(f"{c}_without_{parent}", orphans), F.col(c) == F.col(f"_fk{i}"), "left")
+        rules.append(("foreign_key", c, F.col(f"_fk{i}").isNotNull()))
     broken = F.filter(F.array(*[F.when(cond, F.lit(f"{r}:{c}")) for r, c, cond in rules]), lambda x: x.isNotNull())
     flagged = rows.select(*df.columns, broken.alias("_rules"))
     return flagged, [(r, c) for r, c, _ in rules]

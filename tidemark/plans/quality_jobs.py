@@ -24,16 +24,20 @@ def validate_sources(src: SourceTables, out_dir: str | None = None) -> DataFrame
     """Violations per table, rule and column. With ``out_dir`` every row is written once to
     ``<out_dir>/<table>``, partitioned by ``outcome``: ``outcome=quarantine`` holds violating
     rows with the rules they break, ``outcome=passed`` the rows passed on; the counts are then
-    taken from what was written."""
+    taken from what was written. Each outcome is a write of its own, so no task sorts its rows by outcome.
+    ``<out_dir>/_keys`` keeps the repeated keys and the references without a parent."""
     tables = {n: src.read(n) for n in schemas.SOURCE_SCHEMAS}
     counts = []
     for name, df in tables.items():
-        flagged, checked = quality.contract_flags(name, df, tables)
-        if out_dir is not None:
-            outcome = F.when(F.size("broken_rules") > 0, "quarantine").otherwise("passed")
-            staged = flagged.withColumnRenamed("_rules", "broken_rules").withColumn("outcome", outcome)
-            flagged = write_table(staged, f"{out_dir}/{name}", ["outcome"]).withColumnRenamed(
-                "broken_rules", "_rules")
+        if out_dir is None:
+            flagged, checked = quality.contract_flags(name, df, tables)
+        else:
+            flagged, checked = quality.contract_flags(
+                name, df, tables, lambda keys, found, table=name: write_table(found, f"{out_dir}/_keys/{table}/{keys}"))
+            staged = flagged.withColumnRenamed("_rules", "broken_rules")
+            quarantined, passed = [write_table(staged.filter(rows), f"{out_dir}/{name}/outcome={outcome}") for outcome, rows in (
+                ("quarantine", F.size("broken_rules") > 0), ("passed", F.size("broken_rules") == 0))]
+            flagged = quarantined.union(passed).withColumnRenamed("broken_rules", "_rules")
         counts.append(quality.contract_counts(name, flagged, checked))
     out = counts[0]
     for c in counts[1:]:
