@@ -16,7 +16,7 @@ from tests.helpers import d, rows_of, ts
 from tidemark.functions import moment
 from tidemark.operators import loads, quality
 from tidemark.plans import load_jobs, pipeline, refresh
-from tidemark.plans.storage import TableStore
+from tidemark.plans.storage import TableStore, write_table
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
 from tidemark.sources import SourceTables
@@ -349,3 +349,8 @@ def test_contract_finds_broken_keys_on_the_keys_alone(spark):
     broken = [(r["usage_id"], [x for x in r["_rules"] if not x.startswith("not_null")]) for r in flagged.orderBy("usage_id").collect()]
     assert broken == [(1, []), (2, ["primary_key:usage_id"]), (2, ["primary_key:usage_id"]),
                       (3, ["foreign_key:customer_id"]), (4, ["foreign_key:customer_id"])]
+
+
+def test_tables_are_written_with_zstandard(spark):
+    written = write_table(spark.range(3), f"{new_work_dir(spark, 'test')}/t")
+    assert written.count() == 3 and all(".zstd." in f for f in written.inputFiles())
