@@ -354,3 +354,15 @@ def test_contract_finds_broken_keys_on_the_keys_alone(spark):
 def test_tables_are_written_with_zstandard(spark):
     written = write_table(spark.range(3), f"{new_work_dir(spark, 'test')}/t")
     assert written.count() == 3 and all(".zstd." in f for f in written.inputFiles())
+
+
+def test_fact_rows_get_hashed_keys_after_the_shuffle_by_month(spark):
+    """Long keys of a fact aren't moved between tasks; with and without the shuffle the rows are the same."""
+    w = Warehouse(spark, data_dir("sf0.001"))
+    plain = w.fact_service_usage
+    gathered = Warehouse(spark, data_dir("sf0.001"))
+    gathered.facts_by_month = True
+    plan = gathered.fact_service_usage._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("RebalancePartitions")
+    assert "AS usage_key" in above and "AS usage_key" not in below
+    assert rows(gathered.fact_service_usage) == rows(plain)

@@ -41,6 +41,7 @@ def build_and_publish(w: Warehouse, store: TableStore) -> DataFrame:
         locations[name], scan = store.stage(name, df)
         return scan
 
+    w.facts_by_month = True
     written = w.write_tables(write)
     report = quality.run_tests(written, quality.warehouse_test_suite(calendar_end(w.as_of), w.calendar[0])).persist()
     per_model = {r["model"]: r["failed"] for r in report.groupBy("model").agg(

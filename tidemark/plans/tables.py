@@ -20,6 +20,12 @@ def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
     return warehouse_for(spark, source_dir)
 
 
+def _facts(spark: SparkSession, source_dir: str) -> Warehouse:
+    w = _wh(spark, source_dir)
+    w.facts_by_month = True
+    return w
+
+
 def clean_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """One cleaned row per customer."""
     return _wh(spark, source_dir).stg_customers
@@ -48,11 +54,10 @@ def clean_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_fact(df: DataFrame, path: str, customer_col: str = "customer_key") -> DataFrame:
     """Write a fact partitioned by month of its date key, customers clustered within files.
 
-    Rows are brought together by month, so that a month has few files; adaptive execution splits
-    months that are too large for one task.
+    ``df`` comes with each month's rows together (``by_month`` of the fact), so that a month has few files.
     """
     staged = df.withColumn("month_key", (F.col("date_key") / 100).cast("int"))
-    written = write_table(staged.hint("rebalance", "month_key").sortWithinPartitions("month_key", customer_col), path, ["month_key"])
+    written = write_table(staged.sortWithinPartitions("month_key", customer_col), path, ["month_key"])
     return written.select(*df.columns)
 
 
@@ -78,13 +83,13 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_service_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """The weekly usage fact, written partitioned by month."""
-    return write_fact(_wh(spark, source_dir).fact_service_usage,
+    return write_fact(_facts(spark, source_dir).fact_service_usage,
                       f"{new_work_dir(spark, 'fact')}/fact_service_usage")
 
 
 def fact_billing_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """The billing fact, written partitioned by month."""
-    return write_fact(_wh(spark, source_dir).fact_billing_events,
+    return write_fact(_facts(spark, source_dir).fact_billing_events,
                       f"{new_work_dir(spark, 'fact')}/fact_billing_events")
 
 
