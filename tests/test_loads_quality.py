@@ -366,3 +366,11 @@ def test_fact_rows_get_hashed_keys_after_the_shuffle_by_month(spark):
     above, below = plan.split("RebalancePartitions")
     assert "AS usage_key" in above and "AS usage_key" not in below
     assert rows(gathered.fact_service_usage) == rows(plain)
+
+
+def test_refresh_leaves_other_months_out_before_ids_are_made_unique(spark):
+    w = Warehouse(spark, data_dir("sf0.001"))
+    march = refresh.fact_rows(w, "fact_service_usage", {202403})
+    assert rows(march) == rows(w.fact_service_usage.filter("date_key div 100 = 202403")) != []
+    below = march._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [usage_id")[1]
+    assert "month(usage_date" in below
