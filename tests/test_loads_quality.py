@@ -20,6 +20,7 @@ from tidemark.plans.storage import TableStore, write_table
 from tidemark.plans.warehouse import Warehouse
 from tidemark.session import new_work_dir
 from tidemark.sources import SourceTables
+from tidemark.streaming import ingest
 
 T0 = dt.datetime(2024, 7, 31)
 
@@ -374,3 +375,13 @@ def test_refresh_leaves_other_months_out_before_ids_are_made_unique(spark):
     assert rows(march) == rows(w.fact_service_usage.filter("date_key div 100 = 202403")) != []
     below = march._jdf.queryExecution().optimizedPlan().toString().split("Aggregate [usage_id")[1]
     assert "month(usage_date" in below
+
+
+def test_usage_backlog_lands_in_batches_of_limited_size(spark):
+    """One row a file, made up for the test; a limit of one byte lets one file into each batch."""
+    work = new_work_dir(spark, "test-ingest")
+    rows_of(spark, "service_usage", [{"usage_id": i} for i in (1, 2, 2)]).repartition(3).write.parquet(f"{work}/in")
+    files = len(spark.read.parquet(f"{work}/in").inputFiles())
+    ingest.start_usage_ingest(spark, f"{work}/in", f"{work}/checkpoint", f"{work}/landing", batch_bytes=1).awaitTermination()
+    assert TableStore(spark, f"{work}/landing").batches(ingest.TABLE).count() == files > 1
+    assert sorted(r["usage_id"] for r in ingest.read_landed_usage(spark, f"{work}/landing").collect()) == [1, 2]

@@ -20,13 +20,15 @@ TABLE = "stg_service_usage"
 
 
 def start_usage_ingest(spark: SparkSession, source_dir: str, checkpoint: str, landing: str,
-                       files_per_batch: int | None = None, available_now: bool = True):
+                       files_per_batch: int | None = None, available_now: bool = True, batch_bytes: int = 2 ** 30):
     """Start landing usage files arriving in ``source_dir`` into the table store ``landing``, whose usage table
-    belongs to this stream."""
+    belongs to this stream.
+
+    A batch takes ``files_per_batch`` files or else, so that its tasks don't grow with a backlog, files of ``batch_bytes`` bytes in all.
+    """
     keep_state_on_disk(spark)
-    reader = spark.readStream.schema(SOURCE_SCHEMAS["service_usage"])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", batch_bytes)
+    reader = spark.readStream.schema(SOURCE_SCHEMAS["service_usage"]).option(*limit)
 
     def land(batch: DataFrame, number: int) -> None:
         store = TableStore(batch.sparkSession, landing)
